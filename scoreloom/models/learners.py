@@ -1,30 +1,37 @@
 """The learners, as settings that fit Spark ML stages on rows with a feature vector.
 
-``fit`` returns the stages that follow the preprocessor in a saved pipeline.
+A fit gives the stages that follow the preprocessor in a saved pipeline. Each kind of learner fits a whole grid of its
+settings at once, so that candidates can share work.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, PCAModel, SQLTransformer, VectorSlicer
+from pyspark.ml.feature import PCA, SQLTransformer, VectorSlicer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.models.preprocessor import VECTOR
 from scoreloom.operators.splits import ClassCounts
-from scoreloom.runtime import SEED, for_iterating, shared_folder
+from scoreloom.runtime import SEED, for_iterating, run_together
 from scoreloom.schema import LABEL
 
 logger = logging.getLogger(__name__)
 
+Stages = list[Transformer]
+
 PREDICTION, PROBABILITIES = "_prediction", "_probabilities"
 _CLASSIFIER_COLUMNS = {"predictionCol": PREDICTION, "probabilityCol": PROBABILITIES, "rawPredictionCol": "_margins"}
 
+MAX_SOLVER_ITERATIONS = 1_000
 MAX_ROTATED_WIDTH = 1_000
 MIN_VARIANCE_SHARE = 1e-13
+TREE_SHAPE = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255}
 
 
 @dataclass(frozen=True)
@@ -32,37 +39,32 @@ class Logistic:
     """Minimizes ``c`` times the summed log loss plus half the squared coefficients; the intercept is free."""
 
     name: ClassVar[str] = "logistic"
-    max_iterations: ClassVar[int] = 1_000
-    tolerance: ClassVar[float] = 1e-10
 
     c: float = 1.0
 
-    def fit(self, vectors: DataFrame, classes: ClassCounts, width: int) -> list[Transformer]:
-        """Fit on vectors of ``width`` positions whose labels ``classes`` counts."""
+    @staticmethod
+    def fit_grid(grid: Sequence["Logistic"], vectors: DataFrame, classes: ClassCounts, width: int) -> list[Stages]:
+        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts."""
         if not (classes.has_both and width):
-            return constant(classes.bad / max(classes.rows, 1))
+            return [constant(classes.bad / max(classes.rows, 1))] * len(grid)
         rows = for_iterating(vectors.select(VECTOR, LABEL), classes.rows)
-        stages = _principal_axes(rows, width) if width <= MAX_ROTATED_WIDTH else []
-        for stage in stages:
-            rows = stage.transform(rows)
-        regression = LogisticRegression(
-            featuresCol=stages[-1].getOutputCol() if stages else VECTOR,
-            labelCol=LABEL,
-            regParam=1 / (self.c * classes.rows),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            **_CLASSIFIER_COLUMNS,
-        )
-        return [*stages, regression.fit(rows)]
-
-    def contains(self, other: "Classifier") -> bool:
-        """Whether fitting these settings also yields the other's model."""
-        return other == self
-
-    def extract(self, stages: list[Transformer]) -> list[Transformer]:
-        """This learner's stages out of those of one that ``contains`` it."""
-        return stages
+        rotation = _principal_axes(rows, width) if width <= MAX_ROTATED_WIDTH else []
+        rotated = PipelineModel(rotation).transform(rows)
+
+        def fit(candidate: Logistic) -> Stages:
+            regression = LogisticRegression(
+                featuresCol=rotation[-1].getOutputCol() if rotation else VECTOR,
+                labelCol=LABEL,
+                regParam=1 / (candidate.c * classes.rows),
+                standardization=False,
+                maxIter=MAX_SOLVER_ITERATIONS,
+                # Without the rotation, a small gradient can still be far from the optimum.
+                tol=1e-7 if rotation else 1e-10,
+                **_CLASSIFIER_COLUMNS,
+            )
+            return [*rotation, regression.fit(rotated)]
+
+        return run_together(rows.sparkSession, [partial(fit, candidate) for candidate in grid])
 
 
 @dataclass(frozen=True)
@@ -74,48 +76,32 @@ class Boosted:
     trees: int = 100
     learning_rate: float = 0.1
 
-    def fit(self, vectors: DataFrame, classes: ClassCounts, width: int) -> list[Transformer]:
-        """Fit a classifier by log loss, with the classes weighted to count equally."""
-        if not (classes.has_both and width):
-            return constant(0.5 if classes.has_both else float(classes.bad > 0))
-        rows = vectors.select(VECTOR, LABEL, classes.balancing_weight().alias("weight"))
-        learner = GBTClassifier(labelCol=LABEL, weightCol="weight", **self._settings(rows.sparkSession))
-        return [learner.fit(for_iterating(rows, classes.rows))._set(**_CLASSIFIER_COLUMNS)]
+    @staticmethod
+    def fit_grid(grid: Sequence["Boosted"], vectors: DataFrame, classes: ClassCounts, width: int) -> list[Stages]:
+        """Fit each candidate by log loss, with the classes weighted to count equally.
 
-    def fit_regressor(self, vectors: DataFrame, target: str, row_count: int) -> list[Transformer]:
-        """Fit a regressor by squared error. Without rows it predicts 0."""
+        Only the longest ensemble of each learning rate is grown; the shorter ones are its first trees.
+        """
+        if not (classes.has_both and width):
+            return [constant(0.5 if classes.has_both else float(classes.bad > 0))] * len(grid)
+        rows = for_iterating(vectors.select(VECTOR, LABEL, classes.balancing_weight().alias("weight")), classes.rows)
+        longest = {each.learning_rate: each for each in sorted(grid, key=lambda each: each.trees)}
+        learners = [GBTClassifier(labelCol=LABEL, weightCol="weight", **each._params()) for each in longest.values()]
+        models = run_together(rows.sparkSession, [partial(learner.fit, rows) for learner in learners])
+        by_rate = dict(zip(longest, models, strict=True))
+        return [[_first_trees(rows.sparkSession, by_rate[each.learning_rate], each.trees)] for each in grid]
+
+    def fit_regressors(self, vectors: DataFrame, targets: Sequence[str], row_count: int) -> list[Stages]:
+        """Fit one regressor per target by squared error. Without rows they predict 0."""
         if not row_count:
-            return constant(0.0)
-        learner = GBTRegressor(labelCol=target, predictionCol=PREDICTION, **self._settings(vectors.sparkSession))
-        return [learner.fit(for_iterating(vectors.select(VECTOR, target), row_count))]
-
-    def contains(self, other: "Classifier") -> bool:
-        """Whether fitting these settings also yields the other's model, as its first trees."""
-        return isinstance(other, Boosted) and other.trees <= self.trees and other == replace(self, trees=other.trees)
-
-    def extract(self, stages: list[Transformer]) -> list[Transformer]:
-        """This learner's stages out of those of one that ``contains`` it."""
-        (model,) = stages
-        if not isinstance(model, GBTClassificationModel) or model.getNumTrees == self.trees:
-            return stages
-        # The constructor from trees and weights is public in the JVM, but has no Python wrapper.
-        jvm, whole = SparkSession.builder.getOrCreate()._jvm, model._java_obj
-        first = (jvm.java.util.Arrays.copyOf(part, self.trees) for part in (whole.trees(), whole.treeWeights()))
-        shorter = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, *first))
-        return [shorter._set(featuresCol=VECTOR, **_CLASSIFIER_COLUMNS)]
-
-    def _settings(self, spark: SparkSession) -> dict:
-        # Boosting cuts its growing lineage with checkpoints, but only if the context has a folder for them.
-        shared_folder(spark)
-        return {
-            "featuresCol": VECTOR,
-            "maxIter": self.trees,
-            "stepSize": self.learning_rate,
-            "maxDepth": 5,
-            "minInstancesPerNode": 20,
-            "maxBins": 255,
-            "seed": SEED,
-        }
+            return [constant(0.0)] * len(targets)
+        rows = for_iterating(vectors.select(VECTOR, *targets), row_count)
+        learners = [GBTRegressor(labelCol=target, predictionCol=PREDICTION, **self._params()) for target in targets]
+        models = run_together(rows.sparkSession, [partial(learner.fit, rows) for learner in learners])
+        return [[model] for model in models]
+
+    def _params(self) -> dict:
+        return {"featuresCol": VECTOR, "maxIter": self.trees, "stepSize": self.learning_rate, "seed": SEED, **TREE_SHAPE}
 
 
 Classifier = Logistic | Boosted
@@ -124,13 +110,13 @@ LOGISTIC_GRID = tuple(Logistic(c) for c in (0.01, 0.1, 1.0, 10.0))
 BOOSTED_GRID = tuple(Boosted(trees, rate) for rate in (0.05, 0.1) for trees in (100, 200))
 
 
-def constant(value: float) -> list[Transformer]:
+def constant(value: float) -> Stages:
     """The stages of a model that always predicts the same, for training data with nothing to learn from."""
     logger.warning("The training rows have nothing to learn from; the model always predicts %s.", value)
     return [SQLTransformer(statement=f"SELECT *, double({value}) AS {PREDICTION} FROM __THIS__")]
 
 
-def logistic_coefficients(stages: list[Transformer]) -> tuple[float, list[float]] | None:
+def logistic_coefficients(stages: Stages) -> tuple[float, list[float]] | None:
     """The intercept and the coefficient of each vector position of ``Logistic`` stages; None for a constant."""
     *rotation, regression = stages
     if isinstance(regression, SQLTransformer):
@@ -142,12 +128,20 @@ def logistic_coefficients(stages: list[Transformer]) -> tuple[float, list[float]
     return regression.intercept, coefficients.tolist()
 
 
-def _principal_axes(rows: DataFrame, width: int) -> list[PCAModel | VectorSlicer]:
+def _principal_axes(rows: DataFrame, width: int) -> Stages:
     """Stages that rotate vectors onto the uncorrelated axes along which they vary.
 
     One-hot blocks and related amounts are nearly collinear, which costs the solver hundreds of passes. A rotation
-    changes neither the penalty nor the optimum, and on large inputs leaves about twenty.
+    changes neither the penalty nor the optimum, and leaves a few dozen once the data outweighs the penalty.
     """
     axes = PCA(k=width, inputCol=VECTOR, outputCol="_rotated").fit(rows)
     varying = [axis for axis, share in enumerate(axes.explainedVariance) if share > MIN_VARIANCE_SHARE]
     return [axes, VectorSlicer(inputCol="_rotated", outputCol="_varying", indices=varying)] if varying else []
+
+
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
+    """The JVM model has a public constructor from trees and weights, for which Python has no wrapper."""
+    whole = model._java_obj
+    constructor = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    shorter = GBTClassificationModel(constructor(model.uid, whole.trees()[:trees], whole.treeWeights()[:trees]))
+    return shorter._set(featuresCol=VECTOR, maxIter=trees, stepSize=model.getStepSize(), **_CLASSIFIER_COLUMNS)

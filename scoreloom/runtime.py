@@ -90,13 +90,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def for_iterating(rows: DataFrame, row_count: int) -> DataFrame:
-    """Partition the input of a learner that makes hundreds of passes over it.
+    """Checkpoint the input of a learner that makes hundreds of passes over it.
 
-    Every pass pays for every task, so small inputs get few of them and large inputs get at least one per core.
+    Every pass pays for every task and ships the input's plan and column metadata to each. So both are dropped here,
+    small inputs get few tasks, and large inputs get at least one per core.
     """
+    shared_folder(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, row_count // MIN_ROWS_PER_TASK), row_count // MAX_ROWS_PER_TASK)
-    return rows.repartition(tasks)
+    for name in rows.columns:
+        rows = rows.withMetadata(name, {})
+    return rows.repartition(tasks).checkpoint()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
