@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep the match iterative, so a long field cannot overflow the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'

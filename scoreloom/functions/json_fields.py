@@ -1,32 +1,31 @@
 """Strict reading of JSON objects, keeping the difference between strings, numbers and other values."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import parse_decimal
+from scoreloom.schema import ddl
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Integers too long for 64 bits are parsed as decimals without a fraction.
 _TEXT_TYPES = r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
 
 
-def parse_enclosed(text: Column) -> Column:
-    """Parse ``[text, seal]`` as a variant, for ``enclosed_member`` and ``holds_one_object``.
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """A struct whose ``members`` holds each of the object's top-level ``keys`` as a variant, and a ``seal``.
 
-    Spark's parser stops after the first value and ignores what follows. The seal, a hash of the text, ends up as the
-    second element only if the text is exactly one value.
+    Spark's parser stops after the first value and ignores what follows. So the text is enclosed together with its own
+    hash, which is read back as the seal only if the text is exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-
-
-def holds_one_object(text: Column, enclosed: Column) -> Column:
-    """Whether the text is one well-formed JSON object and nothing else. Never null."""
-    sealed = F.try_variant_get(enclosed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return sealed & text.rlike(r"\A\s*\{")
+    enclosed = F.concat(F.lit('{"members":'), text, F.lit(',"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.from_json(enclosed, f"members struct<{ddl(dict.fromkeys(keys, 'variant'))}>, seal bigint", _STRICT_JSON)
 
 
-def enclosed_member(enclosed: Column, key: str) -> Column:
-    """The object's top-level member with exactly this key, as a variant."""
-    return F.try_variant_get(enclosed, f"$[0].{key}", "variant")
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether the text, as ``parse_object`` read it, is one well-formed JSON object and nothing else. Never null."""
+    return parsed["seal"].eqNullSafe(F.xxhash64(text)) & parsed["members"].isNotNull()
 
 
 def is_given(member: Column) -> Column:

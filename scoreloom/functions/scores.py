@@ -40,6 +40,7 @@ class ScoreScale:
 CODED_SCALE = ScoreScale(base_odds=1 / 19)
 # The conventional scale puts 600 at a 5% risk.
 DOCUMENTED_SCALE = ScoreScale(base_odds=19)
+SCALES = {"coded": CODED_SCALE, "documented": DOCUMENTED_SCALE}
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -31,7 +31,8 @@ _CLASSIFIER_COLUMNS = {"predictionCol": PREDICTION, "probabilityCol": PROBABILIT
 MAX_SOLVER_ITERATIONS = 1_000
 MAX_ROTATED_WIDTH = 1_000
 MIN_VARIANCE_SHARE = 1e-13
-TREE_SHAPE = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255}
+# Every task carries the trees grown since the last checkpoint, so checkpoints come more often than Spark's default.
+_TREE_PARAMS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255, "checkpointInterval": 4, "seed": SEED}
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class Boosted:
         return [[model] for model in models]
 
     def _params(self) -> dict:
-        return {"featuresCol": VECTOR, "maxIter": self.trees, "stepSize": self.learning_rate, "seed": SEED, **TREE_SHAPE}
+        return {"featuresCol": VECTOR, "maxIter": self.trees, "stepSize": self.learning_rate, **_TREE_PARAMS}
 
 
 Classifier = Logistic | Boosted

@@ -5,7 +5,7 @@ filled with their median and standardized; and the ``categoricalCols``, filled w
 one-hot encoded. A feature without any value at fitting is left out, and an absent column counts as all null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
 
@@ -83,10 +83,9 @@ class Preprocessor(Estimator, HasLabelCol, HasOutputCol, DefaultParamsReadable,
     def count(self, rows: DataFrame, fold: str | None = None) -> ValueCounts:
         """The value counts from which every encoding is learned."""
         weighed, scaled, categories = self._roles()
-        types = {**dict.fromkeys([*weighed, *scaled], "double"), **dict.fromkeys(categories, "string")}
         numbers = {**woe.binning_values(weighed), **{name: F.col(name) for name in scaled}}
         label = self.getLabelCol() if weighed else None
-        return count_values(ensure_columns(rows, types), numbers, categories, label, fold)
+        return count_values(_with_features(rows, numbers, categories), numbers, categories, label, fold)
 
     def fit_counts(self, counts: ValueCounts) -> "PreprocessorModel":
         """Fit from counts that hold at least this stage's features, so that other fits can share the scan."""
@@ -156,8 +155,8 @@ class PreprocessorModel(Model, HasOutputCol, MLReadable, MLWritable):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector's content as plain columns: ``<feature>_woe``, ``<feature>_z`` and ``<category>_slot``."""
-        types = {**dict.fromkeys([*self.selected, *self.scalings], "double"), **dict.fromkeys(self.vocabularies, "string")}
-        weighed = woe.with_numeric_weights(ensure_columns(rows, types), self.selected)
+        complete = _with_features(rows, [*self.selected, *self.scalings], self.vocabularies)
+        weighed = woe.with_numeric_weights(complete, self.selected)
         scaled = weighed.withColumns({f"{name}_z": scaling.apply(name) for name, scaling in self.scalings.items()})
         return with_slots(scaled, self.vocabularies, self.numeric_width, fill_missing=True)
 
@@ -166,7 +165,8 @@ class PreprocessorModel(Model, HasOutputCol, MLReadable, MLWritable):
         numeric = [*((name, f"{name}_woe") for name in self.selected), *((name, f"{name}_z") for name in self.scalings)]
         cells = [(slot, name, None, F.col(column)) for slot, (name, column) in enumerate(numeric)]
         for name, vocabulary in self.vocabularies.items():
-            cells.append((F.col(f"{name}_slot"), name, F.coalesce(F.col(name).cast("string"), F.lit(vocabulary.mode)), 1.0))
+            category = F.coalesce(F.col(name).cast("string"), F.lit(vocabulary.mode))
+            cells.append((F.col(f"{name}_slot"), name, category, 1.0))
         entry = "struct<slot: int, feature: string, category: string, encoded: double>"
         array = F.array(*(F.struct(*map(F.lit, cell)).cast(entry) for cell in cells)).cast(f"array<{entry}>")
         return self.encode(rows).select(key, F.inline(array)).where(F.col("slot").isNotNull())
@@ -191,12 +191,12 @@ class PreprocessorModel(Model, HasOutputCol, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # An unseen value takes one more index, whose indicator the encoder drops. The declared number of values
         # spares the encoder a pass over the data.
-        indexes = [
-            F.coalesce(F.col(f"{name}_slot") - first_slot, F.lit(self.vocabularies[name].size)).alias(
-                f"_{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": self.vocabularies[name].size + 1}}
-            )
-            for name, first_slot in self._first_slots().items()
-        ]
+        indexes = []
+        for name, first_slot in self._first_slots().items():
+            unseen = self.vocabularies[name].size
+            index = F.coalesce(F.col(f"{name}_slot") - first_slot, F.lit(unseen))
+            declared = {"ml_attr": {"type": "nominal", "num_vals": unseen + 1}}
+            indexes.append(index.alias(f"_{name}_index", metadata=declared))
         encoded = self.encode(dataset).select("*", *indexes)
         indicators = [f"_{name}_indicators" for name in self.vocabularies]
         if indicators:
@@ -223,6 +223,10 @@ class PreprocessorModel(Model, HasOutputCol, MLReadable, MLWritable):
         return _ModelReader()
 
 
+def _with_features(rows: DataFrame, numbers: Iterable[str], categories: Iterable[str]) -> DataFrame:
+    return ensure_columns(rows, dict.fromkeys(numbers, "double") | dict.fromkeys(categories, "string"))
+
+
 class _ModelWriter(MLWriter):
     def __init__(self, model: PreprocessorModel):
         super().__init__()
@@ -249,7 +253,8 @@ class _ModelReader(MLReader):
 
         def vocabulary(name: str, fields: dict) -> Vocabulary:
             if fields["values"] is None:
-                fields["table"] = self.sparkSession.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabularies/{name}")
+                reader = self.sparkSession.read.schema(VOCABULARY_SCHEMA)
+                fields["table"] = reader.parquet(f"{path}/vocabularies/{name}")
             return Vocabulary(**fields)
 
         model = PreprocessorModel(

@@ -16,13 +16,18 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for a left, inner, semi or anti join, safe against hot and null keys.
 
-    A table within Spark's broadcast threshold is joined as it is, and ``rows`` is not shuffled. A larger one is
-    shuffled, and the rows of each hot key are spread over many tasks that each get a copy of the key's table row.
-    Which keys count as hot changes only the balance, never the result. They are looked for in ``key_source``, a
-    cheaper frame with the same keys, if one is given.
+    The plan follows from the sizes that Spark knows, measured against its broadcast threshold:
+
+    * A small table is joined as it is, and ``rows`` is not shuffled.
+    * Few rows, such as a micro-batch, first cut the table down to their keys, so the rest of it is not shuffled.
+    * Otherwise both are shuffled, and the rows of each hot key are spread over many tasks that each get a copy of the
+      key's table row. Which keys count as hot changes only the balance, never the result. They are looked for in
+      ``key_source``, a cheaper frame with the same keys, if one is given.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
+    if fits_broadcast(rows):
+        return rows.join(table.join(rows.select(key), key, "left_semi"), key, how)
 
     is_hot = F.col(key).isin(hot_keys(rows if key_source is None else key_source, key))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

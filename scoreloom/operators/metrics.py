@@ -47,7 +47,8 @@ def roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     ties = _blocks(scored, group, F.col("probability"))
     ranges = _merge_blocks(in_ordered_pieces(ties, *group, "block"), [*group, PIECE], "block")
-    return _merge_blocks(ranges, group, PIECE).select(*group, "positives", "negatives", _share_of_pairs("wins", "roc_auc"))
+    groups = _merge_blocks(ranges, group, PIECE)
+    return groups.select(*group, "positives", "negatives", _share_of_pairs("wins", "roc_auc"))
 
 
 def approximate_roc_auc(scored: DataFrame, group: Sequence[str], tolerance: float = AUC_TOLERANCE) -> DataFrame:
@@ -80,10 +81,11 @@ def regression_metrics(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     error = F.col("predicted") - F.col("actual")
     mse = F.avg(error * error)
     explained = F.when(varies(F.col("actual")), 1 - F.try_divide(mse, F.var_pop("actual")))
+    r2 = F.coalesce(explained, (mse == 0).cast("double"))
     return (
         pairs.where(finite("actual").isNotNull() & finite("predicted").isNotNull())
         .groupBy(*group)
-        .agg(F.count("*").alias("pairs"), mse.alias("mse"), F.coalesce(explained, (mse == 0).cast("double")).alias("r2"))
+        .agg(F.count("*").alias("pairs"), mse.alias("mse"), r2.alias("r2"))
     )
 
 

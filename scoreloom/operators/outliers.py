@@ -93,7 +93,8 @@ def box_report(counts: ValueCounts, fences: Mapping[str, Fences]) -> DataFrame:
 
 def fence_columns(counts: ValueCounts, fences: Mapping[str, Fences], *fields: str) -> dict[str, Column]:
     """The named fields of each row's fences, for a table with the ``series`` numbers of ``counts``."""
-    return {name: counts.constant({key: getattr(each, name) for key, each in fences.items()}, "double") for name in fields}
+    values = {name: {key: getattr(each, name) for key, each in fences.items()} for name in fields}
+    return {name: counts.constant(by_key, "double") for name, by_key in values.items()}
 
 
 def _tails(counts: ValueCounts, fences: Mapping[str, Fences]) -> DataFrame:

@@ -87,7 +87,9 @@ def histogram(counts: ValueCounts, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """
     values = counts.table.where(F.col("number").isNotNull())
     extremes = counts.collect(values.groupBy("series").agg(F.min("number"), F.max("number")))
-    ranges = {key: [low, high] if low < high else [low - 0.5, high + 0.5] for key, ((_, low, high),) in extremes.items()}
+    ranges = {
+        key: [low, high] if low < high else [low - 0.5, high + 0.5] for key, ((_, low, high),) in extremes.items()
+    }
     low, high = (F.get(counts.constant(ranges, "array<double>"), end) for end in (0, 1))
 
     index = F.least(F.floor(F.try_divide(bins * (F.col("number") - low), high - low)), F.lit(bins - 1)).cast("int")
@@ -134,12 +136,11 @@ def approximate_cardinality(rows: DataFrame) -> DataFrame:
     hashes = cleaned.select(*(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns))
     # Sketches are merged in two steps, as one task could not take in one from every input split.
     mergers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partial = hashes.groupBy(F.pmod(F.spark_partition_id(), F.lit(mergers)).alias("_merger")).agg(
-        *(
-            F.struct(F.count(name).alias("filled"), F.hll_sketch_agg(name, SKETCH_PRECISION).alias("sketch")).alias(name)
-            for name in rows.columns
-        )
-    )
+    sketches = [
+        F.struct(F.count(name).alias("filled"), F.hll_sketch_agg(name, SKETCH_PRECISION).alias("sketch")).alias(name)
+        for name in rows.columns
+    ]
+    partial = hashes.groupBy(F.pmod(F.spark_partition_id(), F.lit(mergers)).alias("_merger")).agg(*sketches)
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -12,25 +12,26 @@ from scoreloom.schema import CATEGORIES, CUSTOMER, CUSTOMER_STATS, FEATURES, MON
 REQUEST, BODY, REASON = "request_id", "body_json", "reject_reason"
 REQUEST_FIELDS = (CUSTOMER, *MONEY, TIME, *CATEGORIES)
 UNKNOWN_CUSTOMER = "unknown_customer"
+_TEXT_MEMBERS = (CUSTOMER, TIME_TEXT, *CATEGORIES)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and the eleven request fields, which are all null on a rejected request.
 
     The reason is the first that applies of 'malformed', 'no_customer', 'bad_amount' (not a number above 0),
-    'bad_value' (given, but not a number) and 'bad_time'. The value and the categories are optional. If a body repeats
-    a key, the last one counts; Spark offers that choice only as a session setting.
+    'bad_value' (given, but not a number) and 'bad_time'. The value and the categories are optional. Keys match
+    exactly, unknown ones are ignored, and of a repeated key the last counts.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, enclosed = F.col(BODY), F.col("_enclosed")
-    members = {name: json_fields.enclosed_member(enclosed, SOURCE_NAMES[name]) for name in SOURCE_NAMES}
+    body, parsed = F.col(BODY), F.col("_parsed")
+    members = {name: parsed["members"][SOURCE_NAMES[name]] for name in (*MONEY, *_TEXT_MEMBERS)}
     read = {
-        "_is_object": json_fields.holds_one_object(body, enclosed),
+        "_is_object": json_fields.is_one_object(body, parsed),
         "_has_value": json_fields.is_given(members["txn_value"]),
         **{name: json_fields.member_number(members[name]) for name in MONEY},
-        **{name: json_fields.member_text(members[name]) for name in (CUSTOMER, TIME_TEXT, *CATEGORIES)},
+        **{name: json_fields.member_text(members[name]) for name in _TEXT_MEMBERS},
     }
-    fields = requests.withColumn("_enclosed", json_fields.parse_enclosed(body)).withColumns(read)
+    keys = [SOURCE_NAMES[name] for name in members]
+    fields = requests.withColumn("_parsed", json_fields.parse_object(body, keys)).withColumns(read)
     fields = fields.withColumn(TIME, parse_time(F.col(TIME_TEXT))).withColumn(
         REASON,
         F.when(~F.col("_is_object"), "malformed")
@@ -40,8 +41,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.col(TIME).isNull(), "bad_time"),
     )
     # Filters are not pushed through a generator. Without one, every later filter would parse each body many times.
-    parsed = F.struct(REASON, *(F.when(is_accepted(), F.col(name)).alias(name) for name in REQUEST_FIELDS))
-    return fields.select(*requests.columns, F.inline(F.array(parsed)))
+    outcome = F.struct(REASON, *(F.when(is_accepted(), F.col(name)).alias(name) for name in REQUEST_FIELDS))
+    return fields.select(*requests.columns, F.inline(F.array(outcome)))
 
 
 def screen_requests(requests: DataFrame, history: DataFrame) -> DataFrame:

@@ -49,30 +49,46 @@ def fit_z_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     return {name: Scaling(mean, scale or 1.0) for name, (mean, scale) in fitted.items() if mean is not None}
 
 
+def fit_weighted_z_scores(values: ValueCounts) -> dict[Hashable, Scaling]:
+    """As ``fit_z_scores``, for values that each stand for many rows."""
+    present = values.table.where(F.col("number").isNotNull())
+    mean = F.sum(F.col("rows") * F.col("number")) / F.sum("rows")
+    means = values.collect(present.groupBy("series").agg(mean.alias("mean")))
+    return _fit_scalings(values, {key: row["mean"] for key, (row,) in means.items()}, fills={})
+
+
 def fit_filled_z_scores(counts: ValueCounts) -> dict[Hashable, Scaling]:
     """Scalings of each series as it is after filling with its median."""
     medians = fit_medians(counts)
     filled = counts.table.withColumn("number", F.coalesce("number", counts.constant(medians, "double")))
-    fitted = counts.collect(weighted_moments(ValueCounts(filled, counts.series), medians))
-    return {key: Scaling(row["mean"], row["variance"] ** 0.5 or 1.0, medians[key]) for key, (row,) in fitted.items()}
+    return _fit_scalings(ValueCounts(filled, counts.series), medians, fills=medians)
 
 
-def weighted_moments(counts: ValueCounts, medians: Mapping[Hashable, float]) -> DataFrame:
+def weighted_moments(counts: ValueCounts, centres: Mapping[Hashable, float]) -> DataFrame:
     """Per series with a value: ``size``, ``mean``, population ``variance``, ``low`` and ``high``.
 
-    Sums are taken around the median. It is within one deviation of the mean, so no precision is lost to cancellation,
-    and a constant series has a variance of exactly 0.
+    Sums are taken around a centre such as the median. It is within one deviation of the mean, so no precision is lost
+    to cancellation. A constant series has a variance of exactly 0.
     """
-    gap = F.col("number") - counts.constant(medians, "double")
+    number, centre = F.col("number"), counts.constant(centres, "double")
+    gap = number - centre
     mean_gap = F.sum(F.col("rows") * gap) / F.sum("rows")
+    variance = F.sum(F.col("rows") * gap * gap) / F.sum("rows") - mean_gap * mean_gap
     return (
-        counts.table.where(F.col("number").isNotNull())
+        counts.table.where(number.isNotNull())
         .groupBy("series")
         .agg(
             F.sum("rows").alias("size"),
-            (counts.constant(medians, "double") + mean_gap).alias("mean"),
-            (F.sum(F.col("rows") * gap * gap) / F.sum("rows") - mean_gap * mean_gap).alias("variance"),
-            F.min("number").alias("low"),
-            F.max("number").alias("high"),
+            (centre + mean_gap).alias("mean"),
+            F.when(varies(number), variance).otherwise(0.0).alias("variance"),
+            F.min(number).alias("low"),
+            F.max(number).alias("high"),
         )
     )
+
+
+def _fit_scalings(
+    counts: ValueCounts, centres: Mapping[Hashable, float], fills: Mapping[Hashable, float]
+) -> dict[Hashable, Scaling]:
+    fitted = counts.collect(weighted_moments(counts, centres))
+    return {key: Scaling(row["mean"], row["variance"] ** 0.5 or 1.0, fills.get(key)) for key, (row,) in fitted.items()}

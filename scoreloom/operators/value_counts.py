@@ -33,6 +33,18 @@ class ValueCounts:
         kept = {key: self.series[key] for key in keys}
         return ValueCounts(self.table.where(self.constant(dict.fromkeys(kept, True), "boolean")), kept)
 
+    def union(self, other: "ValueCounts") -> "ValueCounts":
+        """These series followed by those of ``other``, which has other keys."""
+        shift = max(self.series.values(), default=-1) + 1
+        table = self.table.unionByName(other.table.withColumn("series", F.col("series") + shift))
+        return ValueCounts(table, {**self.series, **{key: at + shift for key, at in other.series.items()}})
+
+    def counted(self, reused: bool = True) -> "ValueCounts":
+        """One entry per distinct value, stored for several passes unless ``reused`` is false."""
+        values = self.table.groupBy(*self.table.drop("rows", "bad").columns)
+        counts = values.agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad"))
+        return ValueCounts(materialize(counts) if reused else counts, self.series)
+
     def constant(self, values: Mapping[Hashable, object], data_type: str) -> Column:
         """For each row, the value given for its series, or null."""
         by_number = [None] * (max(self.series.values(), default=-1) + 1)
@@ -63,19 +75,25 @@ class ValueCounts:
 
 
 def list_values(
-    rows: DataFrame, numbers: Columns = (), texts: Columns = (), label: str | None = None, fold: str | None = None
+    rows: DataFrame,
+    numbers: Columns = (),
+    texts: Columns = (),
+    label: str | None = None,
+    fold: str | None = None,
+    weight: str | None = None,
 ) -> ValueCounts:
-    """Every cell of the given columns as an entry of its own. Nothing is computed yet."""
+    """Every cell of the given columns as an entry of its own, standing for ``weight`` rows. Nothing is computed yet."""
     numbers, texts = _as_mapping(numbers), _as_mapping(texts)
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = [(finite(value), no_text) for value in numbers.values()]
     cells += [(no_number, value.cast("string")) for value in texts.values()]
     stacked = [part for series, cell in enumerate(cells) for part in (F.lit(series), *cell)]
+    size = F.col(weight) if weight else F.lit(1)
     table = rows.select(
         *([F.col(fold).alias("fold")] if fold else []),
         F.stack(F.lit(len(cells)), *stacked).alias("series", "number", "text"),
-        F.lit(1).alias("rows"),
-        (F.col(label).eqNullSafe(1).cast("int") if label else F.lit(0)).alias("bad"),
+        size.alias("rows"),
+        (F.when(F.col(label) == 1, size).otherwise(0) if label else F.lit(0)).alias("bad"),
     )
     return ValueCounts(table, {key: series for series, key in enumerate([*numbers, *texts])})
 
@@ -92,11 +110,7 @@ def count_values(
 
     The counts are stored for several passes unless ``reused`` is false. With ``fold``, each fold is counted apart.
     """
-    cells = list_values(rows, numbers, texts, label, fold)
-    counts = cells.table.groupBy(*cells.table.drop("rows", "bad").columns).agg(
-        F.sum("rows").alias("rows"), F.sum("bad").alias("bad")
-    )
-    return ValueCounts(materialize(counts) if reused else counts, cells.series)
+    return list_values(rows, numbers, texts, label, fold).counted(reused)
 
 
 def _as_mapping(columns: Columns) -> Mapping[Hashable, Column]:

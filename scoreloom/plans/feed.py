@@ -10,7 +10,8 @@ from scoreloom.operators.features import amount_statistics, clean_transactions,
 from scoreloom.operators.joins import lookup_join, with_known_size
 from scoreloom.operators.rfm import MEASURES, measure_rfm
 from scoreloom.operators.segments import Segmentation
-from scoreloom.schema import CUSTOMER, CUSTOMER_STATS, TRANSACTION
+from scoreloom.runtime import materialize
+from scoreloom.schema import CUSTOMER, TRANSACTION
 from scoreloom.sources.ledger import BATCH, StoredLedger, delivered_ids, newest_versions
 from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
@@ -72,9 +73,9 @@ def changed_customers(ledger: StoredLedger, after_version: int) -> DataFrame:
     """
     columns = [TRANSACTION, CUSTOMER, "amount"]
     opening, deliveries = ledger.opening().select(*columns), ledger.deliveries()
-    versions = opening.union(deliveries.select(*columns))
-    holders = lookup_join(versions, delivered_ids(ledger.deliveries(after_version)), TRANSACTION, "left_semi")
-    affected = with_known_size(holders.select(CUSTOMER).where(F.col(CUSTOMER).isNotNull()).distinct())
+    arrived, versions = ledger.deliveries(after_version), opening.union(deliveries.select(*columns))
+    earlier_holders = lookup_join(versions, delivered_ids(arrived), TRANSACTION, "left_semi")
+    affected = materialize(arrived.select(CUSTOMER).union(earlier_holders.select(CUSTOMER)).dropna().distinct())
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, affected, CUSTOMER, "left_semi")
@@ -90,11 +91,11 @@ def changed_customers(ledger: StoredLedger, after_version: int) -> DataFrame:
     def has(*roles: str) -> Column:
         return F.count_if(F.col("role").isin(*roles)) > 0
 
-    status = F.when(~has("kept", "replaced"), "new").when(has("replaced", "delivered"), "touched").otherwise("untouched")
+    status = F.when(~has("kept", "replaced"), "new").when(has("replaced", "delivered"), "touched")
     return per_customer(
         rows,
         *amount_statistics(F.when(F.col("role") != "replaced", F.col("amount"))),
-        status.alias(STATUS),
+        status.otherwise("untouched").alias(STATUS),
         (~has("kept", "delivered")).alias("is_gone"),
     )
 

@@ -5,7 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.ranking import with_position
 from scoreloom.runtime import run_together
+from scoreloom.schema import LEDGER_TYPES, ROW_ORDER
 from scoreloom.sources.csv_exports import FILE, LINE, REASON, RECORD, parse_exports, read_export_lines
 from scoreloom.sources.workspace import Workspace
 
@@ -21,6 +23,11 @@ class Ingested(NamedTuple):
         rejected = self.quarantine.select(FILE, RECORD, REASON)
         return rejected.unionByName(self.transactions, allowMissingColumns=True)
 
+    def as_ledger(self) -> DataFrame:
+        """The accepted records as raw transactions, with a ``row_order`` by file name and then position."""
+        numbered = with_position(self.transactions, [], [FILE, RECORD])
+        return numbered.withColumn(ROW_ORDER, F.col("position") + 1).select(*LEDGER_TYPES)
+
 
 def ingest_exports(folder: str, workspace: Workspace) -> Ingested:
     """Replace the workspace's ``ingested`` table by the records that fit, and its ``quarantine`` by the other lines."""

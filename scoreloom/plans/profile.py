@@ -9,7 +9,6 @@ from scoreloom.operators import outliers, profile
 from scoreloom.operators.value_counts import ValueCounts, count_values
 from scoreloom.runtime import run_together
 from scoreloom.schema import ROW_ORDER
-from scoreloom.sources.stored import FULL
 from scoreloom.sources.workspace import Workspace
 
 DESCRIBED_COLUMNS = ("amount", "txn_value", "country_code", "pricing_strategy", "fraud_result")
@@ -30,8 +29,8 @@ def profile_ledger(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
     The report is one commit with a Parquet folder per section, so its sections always describe the same input.
     """
-    sections: dict[str, DataFrame] = {}
-    workspace.table("profile").commit(FULL, lambda folder: sections.update(_write_sections(raw, folder)))
+    with workspace.table("profile").committing() as folder:
+        sections = _write_sections(raw, folder)
 
     coded_fences = sections["iqr_fences"].where(F.col("fence_rule") == "coded").select("column_name", "outlier_count")
     return (
@@ -58,10 +57,8 @@ def profile_ledger(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
 def read_section(workspace: Workspace, section: str) -> DataFrame:
     """One section of the current report."""
-    commits = workspace.table("profile").current()
-    if not commits:
-        raise FileNotFoundError(f"No profile in {workspace.folder}")
-    return workspace.spark.read.parquet(f"{commits[-1].path}/{section}")
+    report = workspace.table("profile").latest()
+    return workspace.spark.read.parquet(f"{report.path}/{section}")
 
 
 def _write_sections(raw: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from scoreloom.models.classifiers import train_classifier
 from scoreloom.models.learners import Logistic
-from scoreloom.models.predictors import Predictors
 from scoreloom.operators.features import clean_transactions, customer_features, customer_history, labelled_customers
 from scoreloom.operators.requests import REASON, REQUEST, accepted_features, rejections, screen_requests
 from scoreloom.operators.scorecard import Scorecard, with_share_below
@@ -30,10 +29,10 @@ def publish_history(raw: DataFrame, workspace: Workspace) -> None:
     workspace.history.replace(customer_history(raw))
 
 
-def load_or_train(
+def train_missing_models(
     raw: DataFrame, labels: DataFrame, workspace: Workspace, settings: TrainingSettings = DEFAULT_SETTINGS
-) -> Predictors:
-    """The workspace's saved models, after training and saving those that it lacks."""
+) -> None:
+    """Train and save what scoring needs and the workspace lacks: an untuned logistic classifier, the regressors."""
     classifier, *regressors = workspace.models.load_for_scoring()
 
     def train_risk() -> None:
@@ -44,7 +43,6 @@ def load_or_train(
     if not all(regressors):
         missing.append(partial(train_loans, raw, workspace, settings))
     run_together(workspace.spark, missing)
-    return workspace.models.predictors()
 
 
 def score_requests(requests: DataFrame, scorer: Scorer, workspace: Workspace) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from scoreloom.models.preprocessor import Preprocessor, PreprocessorModel
 from scoreloom.operators.categories import fit_modes, fit_vocabularies, with_slots
 from scoreloom.operators.columns import ensure_columns
+from scoreloom.operators.enrichment import Enrichment
 from scoreloom.operators.quantiles import approximate_quantiles
-from scoreloom.operators.scaling import fill_missing, fit_medians, fit_z_scores
+from scoreloom.operators.scaling import fill_missing, fit_medians
 from scoreloom.operators.value_counts import count_values, list_values
 from scoreloom.plans.prepare import PREPROCESSOR
 from scoreloom.queries.tables import Tables
@@ -22,9 +23,10 @@ _SLOTS = {f"{name}_slot": "int" for name in CATEGORIES}
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric features of every transaction, each filled with its exact median."""
-    rows = Tables(spark, data_dir).enriched()
-    medians = fit_medians(count_values(rows, NUMERIC_FEATURES))
-    return rows.select(ROW_ORDER, *(fill_missing(name, medians.get(name)).alias(name) for name in NUMERIC_FEATURES))
+    enrichment = Tables(spark, data_dir).enrichment()
+    medians = fit_medians(enrichment.count_features().only(NUMERIC_FEATURES))
+    filled = [fill_missing(name, medians.get(name)).alias(name) for name in NUMERIC_FEATURES]
+    return enrichment.rows().select(ROW_ORDER, *filled)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric features of every transaction as z-scores; nulls stay null."""
-    rows = Tables(spark, data_dir).enriched()
-    scalings = fit_z_scores(rows, NUMERIC_FEATURES)
-    scaled = rows.withColumns({f"{name}_z": scaling.apply(name) for name, scaling in scalings.items()})
+    enrichment = Tables(spark, data_dir).enrichment()
+    scalings = enrichment.fit_z_scores()
+    scaled = enrichment.rows().withColumns({f"{name}_z": scaling.apply(name) for name, scaling in scalings.items()})
     return ensure_columns(scaled, _Z_SCORES).select(ROW_ORDER, *_Z_SCORES)
 
 
@@ -47,24 +49,26 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Tables(spark, data_dir).ledger()
     vocabularies = fit_vocabularies(count_values(rows, texts=CATEGORIES))
     width = sum(vocabulary.size for vocabulary in vocabularies.values())
-    return ensure_columns(with_slots(rows, vocabularies), _SLOTS).select(ROW_ORDER, *_SLOTS, F.lit(width).alias("width"))
+    encoded = ensure_columns(with_slots(rows, vocabularies), _SLOTS)
+    return encoded.select(ROW_ORDER, *_SLOTS, F.lit(width).alias("width"))
 
 
 def preprocessor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the plain preprocessor, and list what the saved copy holds for each position of its vector."""
-    return _saved_preprocessor(Tables(spark, data_dir)).layout(spark)
+    return _saved_preprocessor(spark, Tables(spark, data_dir).enrichment()).layout(spark)
 
 
 def preprocess_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressors' feature matrix: filled z-scores, then the positions of the filled categories."""
-    rows = Tables(spark, data_dir).enriched()
-    return _matrix(Preprocessor().fit(rows), rows, ROW_ORDER)
+    enrichment = Tables(spark, data_dir).enrichment()
+    return _matrix(_fit_preprocessor(enrichment), enrichment.rows(), ROW_ORDER)
 
 
 def preprocess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming requests encoded by the saved plain preprocessor; an unseen category has no position."""
     tables = Tables(spark, data_dir)
-    return _matrix(_saved_preprocessor(tables), tables.request_features(), "request_id")
+    enrichment = tables.enrichment()
+    return _matrix(_saved_preprocessor(spark, enrichment), tables.request_features(enrichment.customers), "request_id")
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +80,13 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("feature", "pct", "value_count", "estimate")
 
 
-def _saved_preprocessor(tables: Tables) -> PreprocessorModel:
-    store = Workspace.fresh(tables.spark, "preprocessor").models
-    store.save(PREPROCESSOR, PipelineModel([Preprocessor().fit(tables.enriched())]))
+def _fit_preprocessor(enrichment: Enrichment) -> PreprocessorModel:
+    return Preprocessor().fit_counts(enrichment.count_features(CATEGORIES))
+
+
+def _saved_preprocessor(spark: SparkSession, enrichment: Enrichment) -> PreprocessorModel:
+    store = Workspace.fresh(spark, "preprocessor").models
+    store.save(PREPROCESSOR, PipelineModel([_fit_preprocessor(enrichment)]))
     return store.load(PREPROCESSOR).stages[0]
 
 

@@ -45,7 +45,8 @@ MODE_FILLED = f"""
 WITH known AS ({vocabulary("FROM payment_txns")})
 SELECT row_order, {", ".join(map(_FILLED.format, CATEGORIES))} FROM payment_txns"""
 
-_Z_SCORE = "if(min({0}) OVER () < max({0}) OVER (), ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER (), {0} * 0) AS {0}_z"
+_Z_SCORE = """if(min({0}) OVER () < max({0}) OVER (),
+    ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER (), {0} * 0) AS {0}_z"""
 Z_SCORES = f"SELECT row_order, {', '.join(map(_Z_SCORE.format, NUMERIC_FEATURES))} FROM ({ENRICHED_TRANSACTIONS})"
 
 _SLOT = "(SELECT position::INT FROM known WHERE feature = '{0}' AND category = {0}) AS {0}_slot"

@@ -54,4 +54,5 @@ def risk_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run against the run it challenged, on the customers that both scored."""
     tables = Tables(spark, data_dir)
-    return run_reports.compare_with_baselines(tables.read("model_runs"), tables.read("past_predictions"), tables.labels())
+    runs, predictions = tables.read("model_runs"), tables.read("past_predictions")
+    return run_reports.compare_with_baselines(runs, predictions, tables.labels())

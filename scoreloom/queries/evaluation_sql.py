@@ -71,7 +71,8 @@ FROM ({_JUDGED}) GROUP BY run_id, risk_band"""
 
 BASELINE_COMPARISON = f"""
 WITH latest AS (
-    SELECT * FROM ({_JUDGED}) QUALIFY row_number() OVER (PARTITION BY run_id, customer_id ORDER BY prediction_id DESC) = 1),
+    SELECT * FROM ({_JUDGED})
+    QUALIFY row_number() OVER (PARTITION BY run_id, customer_id ORDER BY prediction_id DESC) = 1),
 shared AS (
     SELECT r.run_id, c.bad, c.probability AS challenger, b.probability AS baseline,
         c.risk_band <> b.risk_band AS band_changed

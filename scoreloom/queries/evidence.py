@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.models.preprocessor import classifier_preprocessor
 from scoreloom.operators import woe
 from scoreloom.operators.columns import ensure_columns
+from scoreloom.operators.enrichment import as_binned
 from scoreloom.operators.features import customer_features, enrich_with_labels
 from scoreloom.operators.splits import FOLDS, with_stratified_folds
 from scoreloom.operators.value_counts import ValueCounts, count_values, list_values
@@ -49,9 +50,8 @@ def approx_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def iv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features ranked by information value over all labelled transactions, as the CSV report has them."""
     tables = Tables(spark, data_dir)
-    rows = enrich_with_labels(tables.transactions(), tables.labels())
-    counts = count_values(rows, woe.binning_values(NUMERIC_FEATURES), label=LABEL)
-    return publish_iv_report(counts, Workspace.fresh(spark, "iv-report"))
+    counts = tables.enrichment().with_labels(tables.labels()).count_features(label=LABEL)
+    return publish_iv_report(as_binned(counts), Workspace.fresh(spark, "iv-report"))
 
 
 def iv_select_features(spark: SparkSession, data_dir: str) -> DataFrame:

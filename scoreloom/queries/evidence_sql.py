@@ -93,7 +93,9 @@ _REQUEST_NUMBERS = long_form(
 )
 _REQUEST_BINS = f"""
 SELECT request_id, feature, woe
-FROM (SELECT request_id, feature, coalesce(value, fill) AS value FROM ({_REQUEST_NUMBERS}) JOIN features USING (feature))
+FROM (
+    SELECT request_id, feature, coalesce(value, fill) AS value
+    FROM ({_REQUEST_NUMBERS}) JOIN features USING (feature))
 JOIN weighed USING (feature) WHERE {_IN_BIN}"""
 
 REQUEST_BIN_WEIGHTS = f"{_OVER_CUSTOMERS} {_one_column_each(NUMERIC_FEATURES, _REQUEST_BINS)}"

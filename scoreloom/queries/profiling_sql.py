@@ -20,7 +20,8 @@ WHERE value IS NOT NULL WINDOW own AS (PARTITION BY feature)"""
 
 
 def _per_column(select: str, columns, rows: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS column_name, {select.format(name)} FROM ({rows})" for name in columns)
+    selects = (f"SELECT '{name}' AS column_name, {select.format(name)} FROM ({rows})" for name in columns)
+    return " UNION ALL ".join(selects)
 
 
 FIRST_ROWS = f"""

@@ -8,7 +8,7 @@ from scoreloom.models.predictors import RAW_OUTPUTS
 from scoreloom.operators import requests
 from scoreloom.operators.requests import REASON, REQUEST
 from scoreloom.operators.scorecard import Scorecard
-from scoreloom.plans.score import load_or_train, publish_history, score_portfolio, score_requests
+from scoreloom.plans.score import publish_history, score_portfolio, score_requests, train_missing_models
 from scoreloom.queries.tables import Tables
 from scoreloom.runtime import materialize
 from scoreloom.schema import CUSTOMER
@@ -62,8 +62,8 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from saved models, which are trained first because the store starts empty."""
     tables = Tables(spark, data_dir)
     workspace = _workspace_with_history(tables)
-    predictors = load_or_train(tables.ledger(), tables.labels(), workspace)
-    return score_requests(tables.read("score_requests"), predictors, workspace).drop("fallback")
+    train_missing_models(tables.ledger(), tables.labels(), workspace)
+    return score_requests(tables.read("score_requests"), workspace.models.predictors(), workspace).drop("fallback")
 
 
 def score_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's risk score, segment, and label under both choices of the risky segment."""
     segmented, _ = segments.segment_customers(_measures(spark, data_dir))
-    return segments.with_proxy_labels(segmented).select(CUSTOMER, "risk_score", "segment", *segments.LABEL_RULES.values())
+    labelled = segments.with_proxy_labels(segmented)
+    return labelled.select(CUSTOMER, "risk_score", "segment", *segments.LABEL_RULES.values())
 
 
 def prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:

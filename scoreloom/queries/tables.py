@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators import features, requests
+from scoreloom.operators.enrichment import Enrichment
 from scoreloom.operators.run_reports import labelled_predictions
 from scoreloom.sources.inputs import read_table
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy views of one folder of input tables."""
+    """Views of one folder of input tables."""
 
     spark: SparkSession
     data_dir: str
@@ -36,6 +37,10 @@ class Tables:
         """The transactions with all 17 features."""
         return features.enrich(self.transactions())
 
+    def enrichment(self) -> Enrichment:
+        """The transactions and their stored customer statistics, for queries that fit on them before applying."""
+        return Enrichment.of(self.transactions())
+
     def customer_ids(self) -> DataFrame:
         """One row per customer with a transaction."""
         return self.ledger().select("customer_id").where("customer_id IS NOT NULL").distinct()
@@ -44,9 +49,9 @@ class Tables:
         """One row per customer with the 17 features and the label."""
         return features.labelled_customers(self.transactions(), self.labels())
 
-    def request_features(self) -> DataFrame:
-        """Each request that can be scored, once, with its 17 features."""
-        history = features.customer_history(self.ledger())
+    def request_features(self, history: DataFrame | None = None) -> DataFrame:
+        """Each request that can be scored, once, with its 17 features. The history defaults to the ledger's."""
+        history = features.customer_history(self.ledger()) if history is None else history
         return requests.accepted_features(requests.screen_requests(self.read("score_requests").distinct(), history))
 
     def labelled_predictions(self) -> DataFrame:

@@ -18,13 +18,17 @@ T = TypeVar("T")
 
 SEED = 42
 MAX_CONCURRENT_ACTIONS = 12
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 2_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fitting plans many short queries: keep their compiled code, and skip the call-site lookup on every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every request id they have answered, which outgrows the default in-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,6 +69,18 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or anything that matches a glob pattern, exists."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def require_input(spark: SparkSession, pattern: str) -> None:
+    """Raise ``FileNotFoundError`` for a missing input, before a job has written anything."""
+    if not path_exists(spark, pattern):
+        raise FileNotFoundError(f"There is no input at {pattern}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and return a reader of it.
 

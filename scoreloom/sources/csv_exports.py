@@ -12,6 +12,7 @@ from scoreloom.functions.csv_fields import clean_line, split_fields
 from scoreloom.functions.numbers import INTEGER, parse_decimal, parse_integer
 from scoreloom.operators.joins import lookup_join, with_known_size
 from scoreloom.operators.ranking import with_position_as_read
+from scoreloom.runtime import require_input
 from scoreloom.schema import SOURCE_NAMES, TRANSACTION_TYPES
 from scoreloom.sources.csv_tables import file_split
 
@@ -28,8 +29,11 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder holds either one file per export, or one ``file_name=<name>`` folder of consecutive parts per export.
     """
-    text = spark.read.text(folder, lineSep="\n")
-    name = F.col(FILE).cast("string") if FILE in text.columns else F.url_decode(_escape_plus("_metadata.file_name"))
+    require_input(spark, folder)
+    text, name = spark.read.text(folder, lineSep="\n"), F.url_decode(_escape_plus("_metadata.file_name"))
+    if FILE in text.columns:
+        # Without a declared type, a folder for the export '007' would be read as the number 7.
+        text, name = spark.read.schema(f"value string, {FILE} string").text(folder, lineSep="\n"), F.col(FILE)
     lines = text.select(name.alias(FILE), F.col("value").alias(LINE), file_split().alias("split"))
     numbered = with_position_as_read(_non_empty(lines), [FILE], F.col("split"))
     return numbered.select(FILE, F.col("position").alias(RECORD), LINE)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.columns import ensure_columns
 from scoreloom.operators.ranking import with_position_as_read
-from scoreloom.schema import LEDGER_TYPES, ROW_ORDER, SOURCE_NAMES, ddl, quoted
+from scoreloom.schema import LEDGER_TYPES, SOURCE_NAMES, ddl, quoted
 
 # Spark's defaults trim blanks, escape with backslashes, end a record at any line break and drop microseconds.
 CSV_OPTIONS = {
@@ -27,18 +26,20 @@ def file_split() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start")
 
 
-def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw transactions from CSV files that share one header, in source or library column names.
+def with_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from files, from 1 by file path and then position, without a shuffle."""
+    numbered = with_position_as_read(rows, [], file_split())
+    return numbered.select((F.col("position") + 1).alias(name), *map(quoted, rows.columns))
 
-    ``row_order`` numbers the rows in file order unless the files have it. Unknown columns are kept as text, and a
-    record that does not fit is an error; ``csv_exports`` quarantines those instead. Set ``multi_line`` if values hold
-    line breaks, at the price that no file can be split among tasks.
+
+def read_transaction_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Transactions from CSV files that share one header, in source or library column names.
+
+    Unknown columns are kept as text, and a record that does not fit is an error; ``csv_exports`` quarantines those
+    instead. Set ``multi_line`` if values hold line breaks, at the price that no file can be split among tasks.
     """
-    options = {**CSV_OPTIONS, "multiLine": multi_line, "mode": "FAILFAST"}
+    options = {**CSV_OPTIONS, "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false"}
     own_names = {source: name for name, source in SOURCE_NAMES.items()}
-    names = [own_names.get(name, name) for name in spark.read.options(**options).csv(path).columns]
-    rows = spark.read.options(**options).csv(path, ddl({name: LEDGER_TYPES.get(name, "string") for name in names}))
-    if ROW_ORDER not in names:
-        rows = with_position_as_read(rows, [], file_split()).withColumn(ROW_ORDER, F.col("position") + 1)
-    others = [quoted(name) for name in names if name not in LEDGER_TYPES]
-    return ensure_columns(rows, LEDGER_TYPES).select(*LEDGER_TYPES, *others)
+    names = {header: own_names.get(header, header) for header in spark.read.options(**options).csv(path).columns}
+    types = {header: LEDGER_TYPES.get(name, "string") for header, name in names.items()}
+    return spark.read.options(**options).csv(path, ddl(types)).withColumnsRenamed(names)

@@ -1,11 +1,13 @@
 """Readers of the input tables, in batch and as streams. Schemas are declared, never inferred from the data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from scoreloom.runtime import hadoop_path
-from scoreloom.schema import INPUT_TABLES, LEDGER_TYPES, ddl
-from scoreloom.sources.csv_tables import read_ledger_csv
+from scoreloom.operators.columns import ensure_columns
+from scoreloom.runtime import require_input
+from scoreloom.schema import INPUT_TABLES, LEDGER_TYPES, ROW_ORDER, ddl, quoted
+from scoreloom.sources.csv_tables import read_transaction_csv, with_file_order
+
+LEDGER_FORMATS = ("parquet", "csv", "multiline-csv")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -20,6 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files laid out as the named table of ``INPUT_TABLES``."""
+    require_input(spark, path)
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)
 
 
@@ -30,11 +33,27 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Raw transactions from Parquet or CSV: the declared columns, absent ones as null, and then any others."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.globStatus(location):
-        raise FileNotFoundError(f"No transactions at {path}")
-    if file_format == "csv":
-        return read_ledger_csv(spark, path)
-    others = [field for field in spark.read.parquet(path).schema if field.name not in LEDGER_TYPES]
-    return spark.read.schema(StructType([*StructType.fromDDL(ddl(LEDGER_TYPES)), *others])).parquet(path)
+    """Raw transactions in one of the ``LEDGER_FORMATS``: the declared columns, absent ones as null, then any others.
+
+    ``row_order`` numbers the rows in file order unless the files have it.
+    """
+    require_input(spark, path)
+    if file_format == "parquet":
+        stored = dict(spark.read.parquet(path).dtypes)
+        types = {name: LEDGER_TYPES.get(name, data_type) for name, data_type in stored.items()}
+        rows = spark.read.schema(ddl(types)).parquet(path)
+    elif file_format in LEDGER_FORMATS:
+        rows = read_transaction_csv(spark, path, multi_line=file_format == "multiline-csv")
+    else:
+        raise ValueError(f"Transactions are read as one of {LEDGER_FORMATS}, not {file_format!r}")
+    if ROW_ORDER not in rows.columns:
+        rows = with_file_order(rows, ROW_ORDER)
+    others = [quoted(name) for name in rows.columns if name not in LEDGER_TYPES]
+    return ensure_columns(rows, LEDGER_TYPES).select(*LEDGER_TYPES, *others)
+
+
+def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scoring requests from text files with one JSON body per line. They are numbered from 1 in file order."""
+    require_input(spark, path)
+    bodies = with_file_order(spark.read.text(path).withColumnRenamed("value", "body_json"), "request_id")
+    return ensure_columns(bodies, INPUT_TABLES["score_requests"]).select(*INPUT_TABLES["score_requests"])

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from scoreloom.functions.scores import CODED_SCALE, ScoreScale
 from scoreloom.models.predictors import AmountRules, ModelPredictors, Predictors
 from scoreloom.operators.loans import LOAN_TARGETS
 from scoreloom.runtime import run_together
-from scoreloom.sources.stored import FULL, CommitFolder
+from scoreloom.sources.stored import CommitFolder
 
 logger = logging.getLogger(__name__)
 
@@ -29,14 +30,12 @@ class ModelStore:
 
     def save(self, name: str, model: PipelineModel) -> None:
         """Make ``model`` the current one of that name."""
-        self.versions(name).commit(FULL, model.save)
+        with self.versions(name).committing() as folder:
+            model.save(folder)
 
     def load(self, name: str) -> PipelineModel:
         """The current model of that name, from its files alone."""
-        commits = self.versions(name).current()
-        if not commits:
-            raise FileNotFoundError(f"No model named {name!r} in {self.folder}")
-        return PipelineModel.load(commits[-1].path)
+        return PipelineModel.load(self.versions(name).latest().path)
 
     def first_readable(self, *names: str) -> tuple[str, PipelineModel] | None:
         """The first of the named models that loads, with its name. Each one passed over is logged."""
@@ -54,11 +53,11 @@ class ModelStore:
         choices = [CLASSIFIER_PREFERENCE, *((target,) for target in LOAN_TARGETS)]
         return run_together(self.spark, [lambda names=names: self.first_readable(*names) for names in choices])
 
-    def predictors(self) -> Predictors:
+    def predictors(self, scale: ScoreScale = CODED_SCALE) -> Predictors:
         """The three models that answer a request. If any is missing, the amount rules stand in for all three."""
         loaded = self.load_for_scoring()
         if not all(loaded):
             logger.warning("The models in %s are incomplete; falling back to the amount rules.", self.folder)
-            return AmountRules()
+            return AmountRules(scale=scale)
         (name, risk), (_, amount), (_, duration) = loaded
-        return ModelPredictors(name, risk, amount, duration)
+        return ModelPredictors(name, risk, amount, duration, scale)

@@ -6,7 +6,8 @@ is ignored, and nothing is renamed or deleted. Each output is replaced by one wr
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.runtime import hadoop_path
+from scoreloom.runtime import hadoop_path, path_exists
 from scoreloom.sources.csv_tables import OWN_CSV_OPTIONS
 
 MARKER = "_COMMITTED"
@@ -33,7 +34,7 @@ class Progress(NamedTuple):
 
 
 class Commit(NamedTuple):
-    """A finished write. A full commit replaces all earlier ones, and a part adds to them."""
+    """A write. A full commit replaces all earlier ones, and a part adds to them."""
 
     number: int
     kind: str
@@ -50,39 +51,58 @@ class CommitFolder:
 
     def current(self) -> list[Commit]:
         """The commits that make up the content now: the last full one and the parts after it."""
-        file_system, markers = hadoop_path(self.spark, f"{self.folder}/*/{MARKER}")
-        commits = []
-        for marker in file_system.globStatus(markers) or ():
-            if name := _COMMIT_NAME.fullmatch(marker.getPath().getParent().getName()):
-                progress = Progress(name["writer"], int(name["step"])) if name["writer"] else None
-                commits.append(Commit(int(name["number"]), name["kind"], f"{self.folder}/{name[0]}", progress))
-        commits.sort()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
+        return list(self._newest_first())[::-1]
+
+    def latest(self) -> Commit:
+        """The last commit."""
+        for commit in self._newest_first():
+            return commit
+        raise FileNotFoundError(f"Nothing was committed to {self.folder}")
 
     def version(self) -> int:
         """The number of the last commit, or 0 if there is none."""
-        return max((commit.number for commit in self.current()), default=0)
+        return next((commit.number for commit in self._newest_first()), 0)
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return bool(self.current())
+        return self.version() > 0
 
     def last_step(self, writer: str) -> int:
         """The writer's last step in the current content, or -1 if it has none."""
-        made = [commit.progress for commit in self.current() if commit.progress]
-        return max((progress.step for progress in made if progress.writer == writer), default=-1)
-
-    def commit(self, kind: str, write: Callable[[str], None], progress: Progress | None = None) -> None:
-        """Let ``write`` fill a new folder, then publish it."""
-        if progress and progress.step <= self.last_step(progress.writer):
-            return
-        name = "-".join(map(str, (f"{self.version() + 1:08d}", kind, uuid4().hex[:8], *(progress or ()))))
+        made = (commit.progress for commit in self._newest_first() if commit.progress)
+        return next((progress.step for progress in made if progress.writer == writer), -1)
+
+    def superseded(self) -> list[str]:
+        """The sub-folders from before the current content, which a retention job may remove once nothing reads them."""
+        first = min((commit.number for commit in self.current()), default=0)
+        return sorted(commit.path for commit in self._attempts() if commit.number < first)
+
+    @contextmanager
+    def committing(self, kind: str = FULL, progress: Progress | None = None) -> Iterator[str]:
+        """A new folder for the block to fill, which is published unless the block raises."""
+        name = "-".join(map(str, (f"{self.version() + 1:010d}", kind, uuid4().hex[:8], *(progress or ()))))
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A writer's name must be a single word: {progress}")
-        write(f"{self.folder}/{name}")
+        yield f"{self.folder}/{name}"
         file_system, marker = hadoop_path(self.spark, f"{self.folder}/{name}/{MARKER}")
         file_system.create(marker).close()
 
+    def _attempts(self) -> Iterator[Commit]:
+        """All writes, finished or not, from the newest back."""
+        file_system, folders = hadoop_path(self.spark, f"{self.folder}/*")
+        for status in reversed(file_system.globStatus(folders) or ()):
+            if name := _COMMIT_NAME.fullmatch(status.getPath().getName()):
+                progress = Progress(name["writer"], int(name["step"])) if name["writer"] else None
+                yield Commit(int(name["number"]), name["kind"], f"{self.folder}/{name[0]}", progress)
+
+    def _newest_first(self) -> Iterator[Commit]:
+        """Markers are checked only as far as the caller reads, so a long-running stream does not slow down."""
+        for commit in self._attempts():
+            if path_exists(self.spark, f"{commit.path}/{MARKER}"):
+                yield commit
+                if commit.kind == FULL:
+                    return
+
 
 @dataclass(frozen=True)
 class StoredTable(CommitFolder):
@@ -92,12 +112,12 @@ class StoredTable(CommitFolder):
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return a reader of what was written."""
-        self.commit(FULL, self._writer(rows), progress)
+        self._write(rows, FULL, progress)
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` to the content."""
-        self.commit(PART, self._writer(rows), progress)
+        self._write(rows, PART, progress)
 
     def read(self, schema: StructType | str | None = None, after_version: int = 0) -> DataFrame:
         """The current content, or what of it came after a version. Without content, a schema gives no rows."""
@@ -106,8 +126,10 @@ class StoredTable(CommitFolder):
             raise FileNotFoundError(f"Nothing was committed to {self.folder}")
         return self.spark.read.load(paths, self.file_format, schema, **self._options())
 
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.write.format(self.file_format).options(**self._options()).save
+    def _write(self, rows: DataFrame, kind: str, progress: Progress | None) -> None:
+        if progress is None or progress.step > self.last_step(progress.writer):
+            with self.committing(kind, progress) as folder:
+                rows.write.save(folder, self.file_format, **self._options())
 
     def _options(self) -> dict[str, str]:
         return OWN_CSV_OPTIONS if self.file_format == "csv" else {}

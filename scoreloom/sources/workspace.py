@@ -5,15 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.runtime import scratch_folder, small_table
+from scoreloom.runtime import hadoop_path, scratch_folder, small_table
 from scoreloom.schema import CUSTOMER, HISTORY_TYPES, ddl
 from scoreloom.sources.ledger import StoredLedger
 from scoreloom.sources.model_store import ModelStore
 from scoreloom.sources.run_log import RunLog
-from scoreloom.sources.stored import KeyedTable, StoredTable
+from scoreloom.sources.stored import FULL, MARKER, CommitFolder, KeyedTable, StoredTable
 
 logger = logging.getLogger(__name__)
 
+CSV_TABLES = ("processed_csv", "iv_report")
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -27,9 +29,9 @@ class Workspace:
         """An empty workspace in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
-    def table(self, name: str, file_format: str = "parquet") -> StoredTable:
+    def table(self, name: str) -> StoredTable:
         """The table of that name."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", file_format)
+        return StoredTable(self.spark, f"{self.folder}/{name}", "csv" if name in CSV_TABLES else "parquet")
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
@@ -40,10 +42,15 @@ class Workspace:
         """Transactions with their features and proxy label."""
         return self.table("processed")
 
+    @property
+    def processed_csv(self) -> StoredTable:
+        """A CSV copy of processed transactions, for tools that read no Parquet."""
+        return self.table("processed_csv")
+
     @property
     def iv_report(self) -> StoredTable:
         """The numeric features ranked by information value."""
-        return self.table("iv_report", "csv")
+        return self.table("iv_report")
 
     @property
     def segmentation(self) -> StoredTable:
@@ -80,6 +87,15 @@ class Workspace:
         """The metrics and settings of all training runs."""
         return RunLog(self.table("run_log"))
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced tables and models, which the library leaves for a retention job to remove."""
+        outputs = set()
+        for pattern in ("*", "models/*", "ledger/*"):
+            file_system, markers = hadoop_path(self.spark, f"{self.folder}/{pattern}/*-{FULL}-*/{MARKER}")
+            found = file_system.globStatus(markers) or ()
+            outputs.update(marker.getPath().getParent().getParent().toString() for marker in found)
+        return [path for output in sorted(outputs) for path in CommitFolder(self.spark, output).superseded()]
+
     def history_or_empty(self) -> DataFrame:
         """The history for scoring. If it is missing or unreadable, a warning is logged and no customer is known."""
         try:
