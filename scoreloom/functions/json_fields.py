@@ -1,43 +1,47 @@
-"""Strict reading of JSON objects, keeping the difference between strings, numbers and other values."""
+"""Strict reading of JSON objects, keeping the difference between strings and other values."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import parse_decimal
 from scoreloom.schema import ddl
 
+_SEAL = "_seal"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Integers too long for 64 bits are parsed as decimals without a fraction.
-_TEXT_TYPES = r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
+# How Spark spells a member that is neither a string nor an integer, when it is read as text.
+_OTHER_VALUE = r'\A(?:true\z|false\z|[\[{"]|-?[0-9]++[.eE])'
 
 
-def parse_object(text: Column, keys: Iterable[str]) -> Column:
-    """A struct whose ``members`` holds each of the object's top-level ``keys`` as a variant, and a ``seal``.
+def parse_object(body: Column, keys: Iterable[str]) -> Column:
+    """Read the given top-level keys of a body, for the other functions here.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is enclosed together with its own
-    hash, which is read back as the seal only if the text is exactly one value.
+    Spark's parser stops after the first value and ignores what follows. So the body is read as part of an array that
+    ends in its own hash. That seal comes out as the second element only if the body is exactly one value.
     """
-    enclosed = F.concat(F.lit('{"members":'), text, F.lit(',"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    return F.from_json(enclosed, f"members struct<{ddl(dict.fromkeys(keys, 'variant'))}>, seal bigint", _STRICT_JSON)
+    sealed = F.concat(F.lit("["), body, F.lit(f',{{"{_SEAL}":'), _hash(body), F.lit("}]"))
+    return F.from_json(sealed, f"array<struct<{ddl(dict.fromkeys([*keys, _SEAL], 'string'))}>>", _STRICT_JSON)
 
 
-def is_one_object(text: Column, parsed: Column) -> Column:
-    """Whether the text, as ``parse_object`` read it, is one well-formed JSON object and nothing else. Never null."""
-    return parsed["seal"].eqNullSafe(F.xxhash64(text)) & parsed["members"].isNotNull()
+def is_one_object(body: Column, parsed: Column) -> Column:
+    """Whether the body is one well-formed JSON object and nothing else. Never null."""
+    return F.get(parsed, 1)[_SEAL].eqNullSafe(_hash(body)) & F.get(parsed, 0).isNotNull()
 
 
-def is_given(member: Column) -> Column:
-    """Whether a member is present and not JSON null."""
-    return member.isNotNull() & ~F.is_variant_null(member)
+def member(parsed: Column, key: str) -> Column:
+    """A string member's content or any other member's JSON text; null if it is absent or null."""
+    return F.get(parsed, 0)[key]
 
 
-def member_text(member: Column) -> Column:
-    """A string as it is, an integer as its digits, and anything else as null."""
-    return F.when(F.schema_of_variant(member).rlike(_TEXT_TYPES), member.cast("string"))
+def member_text(body: Column, parsed: Column, key: str) -> Column:
+    """A string member as it is, an integer as its digits, and anything else as null.
+
+    Finding a member's type is slow, so it is done only for the rare text that could spell another kind of value.
+    """
+    text = member(parsed, key)
+    is_string = F.schema_of_variant(F.from_json(body, ddl({key: "variant"}))[key]) == "STRING"
+    return F.when(text.rlike(_OTHER_VALUE), F.when(is_string, text)).otherwise(text)
 
 
-def member_number(member: Column) -> Column:
-    """A finite JSON number, or a string that spells one; anything else is null."""
-    return parse_decimal(member.cast("string"))
+def _hash(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")

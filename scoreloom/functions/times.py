@@ -3,33 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
+# In microseconds.
+HOUR = 3_600_000_000
 DAY = 24 * HOUR
 
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-VALID_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_CLOCK}:[0-5][0-9](?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})?\z"
+_LOCAL_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_USUAL_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"
+# Spark's cast does not take offsets this large.
+_FAR_OFFSET = r"[+-](?:1[89]|2[0-3]):[0-5]\d"
 
 
 def parse_time(text: Column) -> Column:
     """The instant that the text names, or null.
 
     Valid text is ``YYYY-MM-DD``, a ``T`` or one space, ``HH:MM:SS``, an optional fraction of up to six digits and an
-    optional ``Z``, ``+HH:MM`` or ``-HH:MM``. No offset means UTC. The fields are read by position because a cast
-    would accept many other spellings and take the missing offset from the session.
+    optional ``Z``, ``+HH:MM`` or ``-HH:MM``. No offset means UTC. A bare cast would accept many other spellings and
+    take the missing offset from the session.
     """
 
-    def field(start: int, unit: int) -> Column:
-        return F.substring(text, start, 2).try_cast("bigint") * unit
+    def in_utc(local: Column) -> Column:
+        return F.concat(local, F.lit("Z")).try_cast("timestamp")
 
-    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")) * DAY
-    clock = field(12, HOUR) + field(15, MINUTE) + field(18, SECOND)
-    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").try_cast("bigint")
-    micros = F.when(F.substring(text, 20, 1) == ".", fraction).otherwise(0)
-    sign, size = F.substring(text, -6, 1), field(-5, HOUR) + field(-2, MINUTE)
-    offset = F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
-    return F.when(text.rlike(VALID_TIME), F.timestamp_micros(midnight + clock + micros - offset))
+    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    return (
+        F.when(text.rlike(rf"{_LOCAL_TIME}{_USUAL_ZONE}\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"{_LOCAL_TIME}\z"), in_utc(text))
+        .when(text.rlike(rf"{_LOCAL_TIME}{_FAR_OFFSET}\z"), in_utc(F.left(text, F.length(text) - 6)) - offset)
+    )
 
 
 def utc_date(instant: Column) -> Column:

@@ -29,6 +29,8 @@ PREDICTION, PROBABILITIES = "_prediction", "_probabilities"
 _CLASSIFIER_COLUMNS = {"predictionCol": PREDICTION, "probabilityCol": PROBABILITIES, "rawPredictionCol": "_margins"}
 
 MAX_SOLVER_ITERATIONS = 1_000
+# Spark's default stops while probabilities are still off in the fourth digit.
+SOLVER_TOLERANCE = 1e-13
 MAX_ROTATED_WIDTH = 1_000
 MIN_VARIANCE_SHARE = 1e-13
 # Every task carries the trees grown since the last checkpoint, so checkpoints come more often than Spark's default.
@@ -59,8 +61,7 @@ class Logistic:
                 regParam=1 / (candidate.c * classes.rows),
                 standardization=False,
                 maxIter=MAX_SOLVER_ITERATIONS,
-                # Without the rotation, a small gradient can still be far from the optimum.
-                tol=1e-7 if rotation else 1e-10,
+                tol=SOLVER_TOLERANCE,
                 **_CLASSIFIER_COLUMNS,
             )
             return [*rotation, regression.fit(rotated)]
@@ -107,6 +108,7 @@ class Boosted:
 
 Classifier = Logistic | Boosted
 
+UNTUNED_BOOSTED = Boosted()
 LOGISTIC_GRID = tuple(Logistic(c) for c in (0.01, 0.1, 1.0, 10.0))
 BOOSTED_GRID = tuple(Boosted(trees, rate) for rate in (0.05, 0.1) for trees in (100, 200))
 

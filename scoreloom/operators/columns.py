@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
@@ -25,6 +25,15 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(quoted(name)) for name in _names_of_type(rows, DoubleType, FloatType)})
 
 
+def computed_once(*columns: Column) -> Column:
+    """Named columns for a ``select``, which later filters read instead of recomputing.
+
+    Spark pushes a filter down by copying the expressions that it uses, which would parse a text many times over. It
+    pushes none through a generator, so the columns come out of one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the columns stored as numbers."""
     return _names_of_type(rows, NumericType)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import json_fields
+from scoreloom.functions.numbers import parse_decimal
 from scoreloom.functions.times import parse_time
+from scoreloom.operators.columns import computed_once
 from scoreloom.operators.features import with_date_parts
 from scoreloom.operators.joins import lookup_join
 from scoreloom.schema import CATEGORIES, CUSTOMER, CUSTOMER_STATS, FEATURES, MONEY, SOURCE_NAMES, TIME, TIME_TEXT
@@ -23,14 +25,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     exactly, unknown ones are ignored, and of a repeated key the last counts.
     """
     body, parsed = F.col(BODY), F.col("_parsed")
-    members = {name: parsed["members"][SOURCE_NAMES[name]] for name in (*MONEY, *_TEXT_MEMBERS)}
+    numbers = {name: json_fields.member(parsed, SOURCE_NAMES[name]) for name in MONEY}
     read = {
         "_is_object": json_fields.is_one_object(body, parsed),
-        "_has_value": json_fields.is_given(members["txn_value"]),
-        **{name: json_fields.member_number(members[name]) for name in MONEY},
-        **{name: json_fields.member_text(members[name]) for name in _TEXT_MEMBERS},
+        "_has_value": numbers["txn_value"].isNotNull(),
+        **{name: parse_decimal(text) for name, text in numbers.items()},
+        **{name: json_fields.member_text(body, parsed, SOURCE_NAMES[name]) for name in _TEXT_MEMBERS},
     }
-    keys = [SOURCE_NAMES[name] for name in members]
+    keys = [SOURCE_NAMES[name] for name in (*MONEY, *_TEXT_MEMBERS)]
     fields = requests.withColumn("_parsed", json_fields.parse_object(body, keys)).withColumns(read)
     fields = fields.withColumn(TIME, parse_time(F.col(TIME_TEXT))).withColumn(
         REASON,
@@ -40,9 +42,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("_has_value") & F.col("txn_value").isNull(), "bad_value")
         .when(F.col(TIME).isNull(), "bad_time"),
     )
-    # Filters are not pushed through a generator. Without one, every later filter would parse each body many times.
-    outcome = F.struct(REASON, *(F.when(is_accepted(), F.col(name)).alias(name) for name in REQUEST_FIELDS))
-    return fields.select(*requests.columns, F.inline(F.array(outcome)))
+    outcome = [F.when(is_accepted(), F.col(name)).alias(name) for name in REQUEST_FIELDS]
+    return fields.select(*requests.columns, computed_once(F.col(REASON), *outcome))
 
 
 def screen_requests(requests: DataFrame, history: DataFrame) -> DataFrame:

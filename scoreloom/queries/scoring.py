@@ -9,6 +9,7 @@ from scoreloom.operators import requests
 from scoreloom.operators.requests import REASON, REQUEST
 from scoreloom.operators.scorecard import Scorecard
 from scoreloom.plans.score import publish_history, score_portfolio, score_requests, train_missing_models
+from scoreloom.plans.train import DEFAULT_SETTINGS, TrainingSettings
 from scoreloom.queries.tables import Tables
 from scoreloom.runtime import materialize
 from scoreloom.schema import CUSTOMER
@@ -58,11 +59,11 @@ def scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn(REASON, scores.response_fault(*raw)).select("prediction_id", REASON, *fields)
 
 
-def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_job(spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Answer all requests from saved models, which are trained first because the store starts empty."""
     tables = Tables(spark, data_dir)
     workspace = _workspace_with_history(tables)
-    train_missing_models(tables.ledger(), tables.labels(), workspace)
+    train_missing_models(tables.ledger(), tables.labels(), workspace, settings)
     return score_requests(tables.read("score_requests"), workspace.models.predictors(), workspace).drop("fallback")
 
 

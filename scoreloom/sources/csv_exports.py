@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.csv_fields import clean_line, split_fields
 from scoreloom.functions.numbers import INTEGER, parse_decimal, parse_integer
+from scoreloom.operators.columns import computed_once
 from scoreloom.operators.joins import lookup_join, with_known_size
 from scoreloom.operators.ranking import with_position_as_read
 from scoreloom.runtime import require_input
@@ -63,11 +64,9 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("bad_shape"), "bad_shape")
     for name, number in numbers.items():
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), "bad_number")
-    return texts.withColumn(REASON, reason).select(
-        *lines.columns,
-        REASON,
-        *(F.when(F.col(REASON).isNull(), numbers.get(name, F.col(name))).alias(name) for name in TRANSACTION_TYPES),
-    )
+    fits = F.col(REASON).isNull()
+    typed = [F.when(fits, numbers.get(name, F.col(name))).alias(name) for name in TRANSACTION_TYPES]
+    return texts.withColumn(REASON, reason).select(*lines.columns, computed_once(F.col(REASON), *typed))
 
 
 def infer_column_types(lines: DataFrame, order: str = RECORD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readers of the input tables, in batch and as streams. Schemas are declared, never inferred from the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scoreloom.operators.columns import ensure_columns
 from scoreloom.runtime import require_input
@@ -39,9 +40,9 @@ def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") ->
     """
     require_input(spark, path)
     if file_format == "parquet":
-        stored = dict(spark.read.parquet(path).dtypes)
-        types = {name: LEDGER_TYPES.get(name, data_type) for name, data_type in stored.items()}
-        rows = spark.read.schema(ddl(types)).parquet(path)
+        declared = {field.name: field for field in StructType.fromDDL(ddl(LEDGER_TYPES))}
+        fields = [declared.get(field.name, field) for field in spark.read.parquet(path).schema]
+        rows = spark.read.schema(StructType(fields)).parquet(path)
     elif file_format in LEDGER_FORMATS:
         rows = read_transaction_csv(spark, path, multi_line=file_format == "multiline-csv")
     else:

@@ -1,6 +1,7 @@
 """Starting a stream whose micro-batches are published to workspace tables exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,8 @@ from scoreloom.runtime import cached
 from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
 
+Publish = Callable[[DataFrame, Progress], None]
+
 
 def stream_writer(stream: DataFrame, workspace: Workspace, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes from the workspace's checkpoint of that name.
@@ -23,16 +26,18 @@ def publish_batches(
     stream: DataFrame,
     workspace: Workspace,
     name: str,
-    publish: Callable[[DataFrame, Progress], None],
+    publish: Publish,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``publish`` with each micro-batch and its progress mark, by which stored tables ignore a replay."""
+    writer = stream_writer(stream, workspace, name, interval).outputMode(output_mode)
+    return writer.foreachBatch(partial(publish_batch, publish, name)).start()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The stream's state advances only when the batch is computed, which a skipped replay would not do.
-            batch.count()
-            publish(batch, Progress(name, batch_id))
 
-    return stream_writer(stream, workspace, name, interval).outputMode(output_mode).foreachBatch(handle).start()
+def publish_batch(publish: Publish, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Compute one micro-batch of the named stream once, however many tables ``publish`` writes from it."""
+    with cached(batch):
+        # The stream's state advances only when the batch is computed, which a skipped replay would not do.
+        batch.count()
+        publish(batch, Progress(name, batch_id))

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.schema import INPUT_TABLES
+from scoreloom.schema import INPUT_TABLES, quoted
 
 
 def sql_table(sql: str, data_dir: str) -> pa.Table:
@@ -30,6 +30,16 @@ def to_frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def tuples(rows: DataFrame, *order: str) -> list[tuple]:
+    """A Spark result as plain tuples, sorted by the given columns or else by all."""
+    return [tuple(row) for row in rows.orderBy(*map(quoted, order or rows.columns)).collect()]
+
+
+def column(rows: DataFrame, name: str, order: str) -> list:
+    """The values of one column, sorted by another."""
+    return [row[name] for row in rows.orderBy(order).collect()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check names, types and rows in any order. Doubles may differ by 1e-9, but null and NaN are told apart."""
     actual, expected = _normalized(actual), _normalized(expected)
