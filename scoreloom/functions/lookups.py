@@ -1,7 +1,7 @@
 """Applying small fitted state (edges, weights, vocabularies) as plain expressions, without a join."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def look_up(results: Mapping[str, object], text: Column, result_type: str) -> Column:
+    """The result given for exactly this text, or null."""
+    return F.from_json(F.lit(json.dumps(results)), f"map<string, {result_type}>")[text]
+
+
 def step_function(column: str, edges: Sequence[float], results: Sequence[float]) -> Column:
     """``results[i]`` where ``edges[i - 1] < value <= edges[i]``, found by binary search; null for a null value.
 

@@ -12,9 +12,11 @@ from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, SQLTransformer, VectorSlicer
+from pyspark.ml.feature import PCA, SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.models.preprocessor import VECTOR
 from scoreloom.operators.splits import ClassCounts
@@ -32,7 +34,7 @@ MAX_SOLVER_ITERATIONS = 1_000
 # Spark's default stops while probabilities are still off in the fourth digit.
 SOLVER_TOLERANCE = 1e-13
 MAX_ROTATED_WIDTH = 1_000
-MIN_VARIANCE_SHARE = 1e-13
+ANCHOR_DISTANCE = 1e12
 # Every task carries the trees grown since the last checkpoint, so checkpoints come more often than Spark's default.
 _TREE_PARAMS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255, "checkpointInterval": 4, "seed": SEED}
 
@@ -47,24 +49,32 @@ class Logistic:
 
     @staticmethod
     def fit_grid(grid: Sequence["Logistic"], vectors: DataFrame, classes: ClassCounts, width: int) -> list[Stages]:
-        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts."""
+        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts.
+
+        One-hot blocks and related amounts are nearly collinear, which would cost the solver hundreds of passes. So
+        the vectors are rotated onto their principal axes, which changes neither the penalty nor the optimum. Together
+        with ``_scale_anchors`` this leaves about twenty passes.
+        """
         if not (classes.has_both and width):
             return [constant(classes.bad / max(classes.rows, 1))] * len(grid)
         rows = for_iterating(vectors.select(VECTOR, LABEL), classes.rows)
-        rotation = _principal_axes(rows, width) if width <= MAX_ROTATED_WIDTH else []
-        rotated = PipelineModel(rotation).transform(rows)
+        rotation = [PCA(k=width, inputCol=VECTOR, outputCol="_rotated").fit(rows)] if width <= MAX_ROTATED_WIDTH else []
+        features = "_rotated" if rotation else VECTOR
+        rotated = PipelineModel(rotation).transform(rows).select(features, LABEL, F.lit(1.0).alias("weight"))
 
         def fit(candidate: Logistic) -> Stages:
             regression = LogisticRegression(
-                featuresCol=rotation[-1].getOutputCol() if rotation else VECTOR,
+                featuresCol=features,
                 labelCol=LABEL,
+                weightCol="weight",
                 regParam=1 / (candidate.c * classes.rows),
                 standardization=False,
                 maxIter=MAX_SOLVER_ITERATIONS,
                 tol=SOLVER_TOLERANCE,
                 **_CLASSIFIER_COLUMNS,
             )
-            return [*rotation, regression.fit(rotated)]
+            anchors = _scale_anchors(rows.sparkSession, width, candidate.c, classes)
+            return [*rotation, regression.fit(rotated.union(anchors))]
 
         return run_together(rows.sparkSession, [partial(fit, candidate) for candidate in grid])
 
@@ -125,21 +135,21 @@ def logistic_coefficients(stages: Stages) -> tuple[float, list[float]] | None:
     if isinstance(regression, SQLTransformer):
         return None
     coefficients = regression.coefficients.toArray()
-    if rotation:
-        axes, kept = rotation
-        coefficients = axes.pc.toArray()[:, kept.getIndices()] @ coefficients
+    for axes in rotation:
+        coefficients = axes.pc.toArray() @ coefficients
     return regression.intercept, coefficients.tolist()
 
 
-def _principal_axes(rows: DataFrame, width: int) -> Stages:
-    """Stages that rotate vectors onto the uncorrelated axes along which they vary.
+def _scale_anchors(spark: SparkSession, width: int, c: float, classes: ClassCounts) -> DataFrame:
+    """Two opposite rows, so far out and so light that they add to every axis' variance but not to the loss.
 
-    One-hot blocks and related amounts are nearly collinear, which costs the solver hundreds of passes. A rotation
-    changes neither the penalty nor the optimum, and leaves a few dozen once the data outweighs the penalty.
+    The solver divides each axis by its deviation, and so overshoots where an axis hardly varies and the penalty
+    outweighs the data. The anchors add the variance that matches the penalty, which evens out the curvature.
     """
-    axes = PCA(k=width, inputCol=VECTOR, outputCol="_rotated").fit(rows)
-    varying = [axis for axis, share in enumerate(axes.explainedVariance) if share > MIN_VARIANCE_SHARE]
-    return [axes, VectorSlicer(inputCol="_rotated", outputCol="_varying", indices=varying)] if varying else []
+    bad_share = classes.bad / classes.rows
+    weight = 1 / (2 * c * bad_share * (1 - bad_share) * ANCHOR_DISTANCE**2)
+    vector = array_to_vector(F.array_repeat(F.col("id") * ANCHOR_DISTANCE, width))
+    return spark.range(-1, 2, 2, numPartitions=1).select(vector, F.lit(0), F.lit(weight))
 
 
 def _first_trees(spark: SparkSession, model: GBTClassificationModel, trees: int) -> GBTClassificationModel:

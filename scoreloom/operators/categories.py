@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.lookups import constant_array
+from scoreloom.functions.lookups import look_up
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.ranking import with_position
 from scoreloom.operators.value_counts import ValueCounts
@@ -29,12 +29,12 @@ class Vocabulary:
     values: list[str] | None = None
     table: DataFrame | None = None
 
-    def with_index(self, rows: DataFrame, value: Column, output: str) -> DataFrame:
-        """Add the value's position in the vocabulary; null for a null or unseen value."""
+    def with_index(self, rows: DataFrame, value: Column, output: str, first: int = 0) -> DataFrame:
+        """Add the value's position in the vocabulary, counted from ``first``; null for a null or unseen value."""
         if self.values is not None:
-            position = F.array_position(constant_array(self.values, "string"), value)
-            return rows.withColumn(output, (F.nullif(position, F.lit(0)) - 1).cast("int"))
-        indexes = self.table.select(F.col("category").alias("_category"), F.col("index").alias(output))
+            indexes = {text: index for index, text in enumerate(self.values, start=first)}
+            return rows.withColumn(output, look_up(indexes, value, "int"))
+        indexes = self.table.select(F.col("category").alias("_category"), (F.col("index") + first).alias(output))
         return lookup_join(rows.withColumn("_category", value), indexes, "_category").drop("_category")
 
     def entries(self, spark: SparkSession) -> DataFrame:
@@ -77,9 +77,8 @@ def with_slots(
     unless ``fill_missing`` replaces it by the most frequent value.
     """
     for name, vocabulary in vocabularies.items():
-        value, slot = F.col(name).cast("string"), f"{name}_slot"
-        rows = vocabulary.with_index(rows, F.coalesce(value, F.lit(vocabulary.mode)) if fill_missing else value, slot)
-        rows = rows.withColumn(slot, F.col(slot) + first_slot)
+        value = F.coalesce(F.col(name).cast("string"), F.lit(vocabulary.mode if fill_missing else None))
+        rows = vocabulary.with_index(rows, value, f"{name}_slot", first_slot)
         first_slot += vocabulary.size
     return rows
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from scoreloom.functions.lookups import constant_array, step_function
+from scoreloom.functions.lookups import constant_array, look_up, step_function
 from scoreloom.functions.numbers import finite
 from scoreloom.functions.scores import CODED_SCALE, HIGHEST_SCORE, ScoreScale, risk_fields
 from scoreloom.schema import FEATURES, NUMERIC_FEATURES
@@ -90,5 +90,4 @@ def _category_log_odds(feature: str, terms: Sequence[Row]) -> Column:
     for term in terms:
         if term["category"] is not None:
             by_category[term["category"]].append(term["log_odds"])
-    position = F.array_position(constant_array(list(by_category), "string"), F.col(feature)).cast("int")
-    return F.get(constant_array([math.fsum(each) for each in by_category.values()], "double"), position - 1)
+    return look_up({text: math.fsum(each) for text, each in by_category.items()}, F.col(feature), "double")
