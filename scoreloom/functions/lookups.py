@@ -1,7 +1,7 @@
 """Applying small fitted state (edges, weights, vocabularies) as plain expressions, without a join."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.schema import quoted
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A literal array. It reaches the JVM as one JSON text, which the optimizer folds into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

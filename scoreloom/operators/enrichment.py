@@ -4,9 +4,11 @@ A customer's statistics are the same on all their rows. So they are counted once
 of rows, and the transactions are shuffled only if the enriched rows themselves are asked for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from scoreloom.operators import features
 from scoreloom.operators.features import SPREAD
 from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from scoreloom.operators.scaling import Scaling, fit_weighted_z_scores, fit_z_scores
-from scoreloom.operators.value_counts import Columns, ValueCounts, list_values
+from scoreloom.operators.value_counts import ValueCounts, list_values
 from scoreloom.runtime import materialize, run_together
 from scoreloom.schema import CUSTOMER, CUSTOMER_STATS, DATE_PARTS, MONEY, NUMERIC_FEATURES
 
+T = TypeVar("T")
+
 TXN_ROWS = "txn_rows"
 _OWN_NUMBERS = (*MONEY, *DATE_PARTS)
 _BINNED_SPREAD = "binned_spread"
@@ -52,28 +57,53 @@ class Enrichment:
         statistics = self.customers.select(CUSTOMER, *CUSTOMER_STATS)
         return features.with_date_parts(lookup_join(self.transactions, statistics, CUSTOMER))
 
-    def count_features(self, categories: Sequence[str] = (), label: str | None = None) -> ValueCounts:
-        """The value counts of the numeric features and of ``categories`` over all transactions; see ``as_binned``."""
+    def list_features(self, categories: Sequence[str] = (), label: str | None = None) -> ValueCounts:
+        """The values of the numeric features and of ``categories`` in all transactions. Nothing is computed yet."""
         own = list_values(features.with_date_parts(self.transactions), _OWN_NUMBERS, categories, label)
-        statistics = {name: F.col(name) for name in CUSTOMER_STATS} | {_BINNED_SPREAD: features.binning_value(SPREAD)}
-        return own.union(self._weighted_values(statistics, label)).counted()
+        return own.union(self._customer_values(label))
+
+    def count_features(self, categories: Sequence[str] = (), label: str | None = None) -> ValueCounts:
+        """As ``list_features``, counted and stored for fits that make several passes."""
+        return self.list_features(categories, label).counted()
 
     def fit_z_scores(self) -> dict[str, Scaling]:
         """The scaling of each numeric feature over its non-missing values in all transactions."""
-        fits = [
+        return self._fit_both(
             partial(fit_z_scores, features.with_date_parts(self.transactions), _OWN_NUMBERS),
             partial(fit_weighted_z_scores, list_values(self.customers, CUSTOMER_STATS, weight=TXN_ROWS)),
-        ]
-        own, shared = run_together(self.transactions.sparkSession, fits)
+        )
+
+    def estimate_quantiles(self, fractions: Sequence[Fraction]) -> dict[str, Quantiles]:
+        """Quantiles of the numeric features from one sketching pass over the transactions.
+
+        Sketches take no weights, so the statistics get exact quantiles from the much smaller table of customers.
+        """
+        own = list_values(features.with_date_parts(self.transactions), _OWN_NUMBERS)
+        shared = list_values(self.customers, _statistics(), weight=TXN_ROWS)
+        return self._fit_both(lambda: approximate_quantiles(own, fractions), lambda: exact_quantiles(shared, fractions))
+
+    def _fit_both(self, fit_own: Callable[[], dict], fit_shared: Callable[[], dict]) -> dict:
+        own, shared = run_together(self.transactions.sparkSession, [fit_own, fit_shared])
         return own | shared
 
-    def _weighted_values(self, statistics: Columns, label: str | None) -> ValueCounts:
+    def _customer_values(self, label: str | None) -> ValueCounts:
         """Rows without a customer have no statistics, and count as that many missing values."""
         anonymous = self.transactions.where(F.col(CUSTOMER).isNull()).agg(F.count("*").alias(TXN_ROWS))
         owners = self.customers.unionByName(anonymous, allowMissingColumns=True)
-        return list_values(owners, statistics, label=label, weight=TXN_ROWS)
+        return list_values(owners, _statistics(), label=label, weight=TXN_ROWS)
+
+
+def binned_features(by_feature: Mapping[str, T]) -> dict[str, T]:
+    """Of what an ``Enrichment`` gave per feature, the numeric ones as they are binned: with the spread rounded."""
+    keys = {name: _BINNED_SPREAD if name == SPREAD else name for name in NUMERIC_FEATURES}
+    return {name: by_feature[key] for name, key in keys.items() if key in by_feature}
+
+
+def as_binned(values: ValueCounts) -> ValueCounts:
+    """The series of ``binned_features`` among an ``Enrichment``'s listed or counted features."""
+    return ValueCounts(values.table, binned_features(values.series)).only(NUMERIC_FEATURES)
 
 
-def as_binned(counts: ValueCounts) -> ValueCounts:
-    """From ``count_features``, the ten numeric features as they are binned, that is with the spread rounded."""
-    return ValueCounts(counts.table, {**counts.series, SPREAD: counts.series[_BINNED_SPREAD]}).only(NUMERIC_FEATURES)
+def _statistics() -> dict[str, Column]:
+    """The spread is listed twice, since it is scaled as it is but binned rounded."""
+    return {name: F.col(name) for name in CUSTOMER_STATS} | {_BINNED_SPREAD: features.binning_value(SPREAD)}

@@ -28,8 +28,12 @@ def as_numbers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
 
 
 def preview(rows: DataFrame, order: str, size: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows along ``order``, with their ``place`` from 1."""
-    first = null_non_finite(rows.orderBy(order).limit(size))
+    """The first rows along ``order``, with their ``place`` from 1.
+
+    Only the order column is scanned whole. The bound found in it lets the second scan skip nearly all row groups.
+    """
+    (bound,) = rows.select(order).orderBy(order).limit(size).agg(F.max(order)).first()
+    first = null_non_finite(rows.where(F.col(order) <= bound).orderBy(order).limit(size))
     return first.select(order, F.row_number().over(Window.orderBy(order)).alias("place"), *rows.drop(order).columns)
 
 

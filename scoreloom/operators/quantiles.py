@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.lookups import count_below
+from scoreloom.functions.lookups import constant_array, count_below
 from scoreloom.operators.value_counts import ValueCounts
 
 HALF = Fraction(1, 2)
@@ -31,9 +31,10 @@ SKETCH_ACCURACY = 5_000
 
 @dataclass(frozen=True)
 class Quantiles:
-    """A series' number of rows, missing ones included, its median, and its values at the requested fractions."""
+    """A series' numbers of present and of missing values, its median, and its values at the requested fractions."""
 
-    rows: int
+    size: int
+    missing: int
     median: float
     values: tuple[float, ...]
 
@@ -95,22 +96,25 @@ def exact_quantiles(
     for key, (middle, *others) in plans.items():
         median = middle.interpolate(found[key])
         values = tuple(pair.interpolate({**found[key], None: median}) for pair in others)
-        quantiles[key] = Quantiles(histograms[key].size + histograms[key].missing, median, values)
+        quantiles[key] = Quantiles(histograms[key].size, histograms[key].missing, median, values)
     return quantiles
 
 
-def approximate_quantiles(values: ValueCounts, fractions: Sequence[float]) -> DataFrame:
-    """Per series of ``list_values``: its exact size and extremes, and one-pass estimates within 0.02% in rank."""
-    return (
-        values.table.where(F.col("number").isNotNull())
-        .groupBy("series")
-        .agg(
-            F.count("number").alias("size"),
-            F.min("number").alias("low"),
-            F.max("number").alias("high"),
-            F.percentile_approx("number", [float(at) for at in fractions], SKETCH_ACCURACY).alias("estimates"),
-        )
+def approximate_quantiles(values: ValueCounts, fractions: Sequence[Fraction]) -> dict[Hashable, Quantiles]:
+    """As ``exact_quantiles``, from one pass over unweighted ``list_values``: within 0.02% in rank, extremes exact."""
+    sketches = values.table.groupBy("series").agg(
+        F.count("number"),
+        F.count_if(F.col("number").isNull()),
+        F.min("number"),
+        F.max("number"),
+        F.percentile_approx("number", constant_array(map(float, (HALF, *fractions)), "double"), SKETCH_ACCURACY),
     )
+    quantiles = {}
+    for key, ((_, size, missing, low, high, estimates),) in values.collect(sketches).items():
+        if size:
+            found = dict(zip((HALF, *fractions), estimates, strict=True)) | {0: low, 1: high}
+            quantiles[key] = Quantiles(size, missing, found[HALF], tuple(found[at] for at in fractions))
+    return quantiles
 
 
 def log_histograms(counts: ValueCounts) -> dict[Hashable, Histogram]:

@@ -6,6 +6,7 @@ and a small table of piece sizes turns positions inside a piece into positions i
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -72,20 +73,20 @@ def with_average_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataF
 
 def with_approximate_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Estimate ``with_average_ranks`` from a quantile sketch per measure, without shuffling the rows."""
-    values = list_values(rows, numbers=measures)
-    sketches = values.collect(approximate_quantiles(values, (np.arange(RANK_GRID) + 0.5) / RANK_GRID))
+    midpoints = [Fraction(2 * step + 1, 2 * RANK_GRID) for step in range(RANK_GRID)]
+    sketches = approximate_quantiles(list_values(rows, numbers=measures), midpoints)
 
     ranked = rows
     for name, measure in measures.items():
         if name not in sketches:
             ranked = ranked.withColumn(name, F.lit(None).cast("double"))
             continue
-        (sketch,) = sketches[name]
-        grid = np.array(sketch["estimates"]) + 0.0
+        # Adding zero turns -0.0 into 0.0, which the bucket search would otherwise tell apart.
+        size, grid = sketches[name].size, np.array(sketches[name].values) + 0.0
         # Each grid value gets a bucket of its own, so that a large group of ties is ranked at its middle.
         starts = np.unique([-math.inf, *grid, *np.nextafter(grid, math.inf)])
         share_below = (grid.searchsorted(starts, "left") + grid.searchsorted(starts, "right")) / (2 * RANK_GRID)
-        estimates = np.clip(share_below * sketch["size"] + 0.5, 1, sketch["size"])
+        estimates = np.clip(share_below * size + 0.5, 1, size)
         buckets = Bucketizer(splits=[*starts, math.inf], inputCol="_value", outputCol="_bucket")
         ranked = (
             buckets.transform(ranked.withColumn("_value", finite(measure) + 0.0))

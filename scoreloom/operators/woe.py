@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.lookups import count_below, step_function
 from scoreloom.operators.features import binning_value
 from scoreloom.operators.joins import lookup_join, with_known_size
-from scoreloom.operators.quantiles import approximate_quantiles, exact_quantiles
+from scoreloom.operators.quantiles import Quantiles, exact_quantiles
 from scoreloom.operators.scaling import fill_missing
 from scoreloom.operators.value_counts import ValueCounts
 from scoreloom.runtime import small_table
@@ -53,19 +53,20 @@ def binning_values(features: Sequence[str]) -> dict[str, Column]:
     return {name: binning_value(name) for name in features}
 
 
+def edge_fractions(bins: int = BINS) -> list[Fraction]:
+    """The quantiles at which bins of equal size begin and end."""
+    return [Fraction(step, bins) for step in range(bins + 1)]
+
+
 def fit_bins(counts: ValueCounts, bins: int = BINS) -> dict[Hashable, Bins]:
     """Exact quantile bins of each median-filled series."""
-    fitted = exact_quantiles(counts, [Fraction(step, bins) for step in range(bins + 1)], fill_missing=True)
-    return {key: Bins(sorted(set(each.values)), each.median, each.rows) for key, each in fitted.items()}
+    fitted = exact_quantiles(counts, edge_fractions(bins), fill_missing=True)
+    return {key: Bins(sorted(set(each.values)), each.median, each.size + each.missing) for key, each in fitted.items()}
 
 
-def fit_approximate_bins(values: ValueCounts, bins: int = BINS) -> dict[Hashable, Bins]:
-    """Bins with exact outer edges and sketched inner edges, from one pass over ``list_values``. Nothing is filled."""
-    sketches = values.collect(approximate_quantiles(values, [step / bins for step in range(1, bins)]))
-    return {
-        key: Bins(sorted({row["low"], *row["estimates"], row["high"]}), None, row["size"])
-        for key, (row,) in sketches.items()
-    }
+def unfilled_bins(quantiles: Mapping[Hashable, Quantiles]) -> dict[Hashable, Bins]:
+    """Bins between given quantiles, such as estimates at ``edge_fractions``. Missing values fall in none."""
+    return {key: Bins(sorted(set(each.values)), None, each.size) for key, each in quantiles.items()}
 
 
 def weigh_bins(counts: ValueCounts, bins: Mapping[Hashable, Bins], min_share: float = MIN_SHARE) -> DataFrame:

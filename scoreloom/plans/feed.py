@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.features import amount_statistics, clean_transactions, customer_history, per_customer
-from scoreloom.operators.joins import lookup_join, with_known_size
+from scoreloom.operators.joins import fits_broadcast, lookup_join, with_known_size
 from scoreloom.operators.rfm import MEASURES, measure_rfm
 from scoreloom.operators.segments import Segmentation
 from scoreloom.runtime import materialize
@@ -71,33 +71,26 @@ def changed_customers(ledger: StoredLedger, after_version: int) -> DataFrame:
     Their statistics are computed afresh, since taking a restated amount back out of a running variance is not exact.
     ``is_gone`` marks those who are left without a transaction.
     """
-    columns = [TRANSACTION, CUSTOMER, "amount"]
-    opening, deliveries = ledger.opening().select(*columns), ledger.deliveries()
-    arrived, versions = ledger.deliveries(after_version), opening.union(deliveries.select(*columns))
-    earlier_holders = lookup_join(versions, delivered_ids(arrived), TRANSACTION, "left_semi")
-    affected = materialize(arrived.select(CUSTOMER).union(earlier_holders.select(CUSTOMER)).dropna().distinct())
-
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, affected, CUSTOMER, "left_semi")
-
-    restated = delivered_ids(deliveries).withColumn("role", F.lit("replaced"))
+    deliveries, arrived = ledger.deliveries(), ledger.deliveries(after_version)
+    current = newest_versions(deliveries).select(CUSTOMER, "amount", F.lit("delivered").alias("role"))
     rows = (
-        lookup_join(of_affected(opening), restated, TRANSACTION, key_source=opening)
-        .fillna({"role": "kept"})
-        .unionByName(of_affected(newest_versions(deliveries).select(*columns)).withColumn("role", F.lit("delivered")))
-        .unionByName(affected, allowMissingColumns=True)
+        _holdings(ledger.opening(), deliveries, arrived)
+        .unionByName(current, allowMissingColumns=True)
+        .unionByName(arrived.select(CUSTOMER, F.lit(True).alias("changed")), allowMissingColumns=True)
     )
 
     def has(*roles: str) -> Column:
         return F.count_if(F.col("role").isin(*roles)) > 0
 
     status = F.when(~has("kept", "replaced"), "new").when(has("replaced", "delivered"), "touched")
-    return per_customer(
+    customers = per_customer(
         rows,
         *amount_statistics(F.when(F.col("role") != "replaced", F.col("amount"))),
         status.otherwise("untouched").alias(STATUS),
         (~has("kept", "delivered")).alias("is_gone"),
+        F.max("changed").alias("changed"),
     )
+    return customers.where("changed").drop("changed")
 
 
 def compare_segments(before: DataFrame, raw_after: DataFrame, workspace: Workspace) -> DataFrame:
@@ -110,3 +103,23 @@ def compare_segments(before: DataFrame, raw_after: DataFrame, workspace: Workspa
     old = placed(before, "old_segment").select(CUSTOMER, "old_segment")
     new = placed(measure_rfm(clean_transactions(raw_after)), "new_segment").select(CUSTOMER, *MEASURES, "new_segment")
     return old.join(new, CUSTOMER, "full")
+
+
+def _holdings(opening: DataFrame, deliveries: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Who held each version of a transaction, whether that has ``changed``, and an opening row's ``role``.
+
+    A small arrival first narrows the ledger to the customers it affects, which takes no shuffle. For a large one that
+    would cost two more shuffles of the ledger, so the others are dropped only after they are aggregated.
+    """
+    versions = opening.select(TRANSACTION, CUSTOMER, "amount", F.lit(True).alias("is_opening")).unionByName(
+        deliveries.select(TRANSACTION, CUSTOMER), allowMissingColumns=True
+    )
+    if fits_broadcast(delivered_ids(arrived)):
+        holders = versions.join(delivered_ids(arrived), TRANSACTION, "left_semi")
+        affected = materialize(arrived.select(CUSTOMER).union(holders.select(CUSTOMER)).dropna().distinct())
+        versions = lookup_join(versions, affected, CUSTOMER, "left_semi")
+
+    ids = deliveries.select(TRANSACTION, F.lit(False).alias("changed")).union(arrived.select(TRANSACTION, F.lit(True)))
+    delivered = ids.dropna().groupBy(TRANSACTION).agg(F.max("changed").alias("changed"))
+    role = F.when(F.col("is_opening"), F.when(F.col("changed").isNull(), "kept").otherwise("replaced"))
+    return lookup_join(versions, delivered, TRANSACTION).select(CUSTOMER, "amount", role.alias("role"), "changed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ranking import with_position
-from scoreloom.runtime import cached, run_together
+from scoreloom.runtime import cached
 from scoreloom.schema import LEDGER_TYPES, ROW_ORDER
 from scoreloom.sources.csv_exports import FILE, LINE, REASON, RECORD, parse_exports, read_export_lines
 from scoreloom.sources.workspace import Workspace
@@ -34,8 +34,7 @@ def ingest_exports(folder: str, workspace: Workspace) -> Ingested:
     fits = F.col(REASON).isNull()
     parsed = parse_exports(read_export_lines(workspace.spark, folder)).withColumn(LINE, F.when(~fits, F.col(LINE)))
     with cached(parsed) as records:
-        writes = [
-            lambda: workspace.table("ingested").replace(records.where(fits).drop(LINE, REASON)),
-            lambda: workspace.table("quarantine").replace(records.where(~fits).select(FILE, RECORD, LINE, REASON)),
-        ]
-        return Ingested(*run_together(workspace.spark, writes))
+        return Ingested(
+            workspace.table("ingested").replace(records.where(fits).drop(LINE, REASON)),
+            workspace.table("quarantine").replace(records.where(~fits).select(FILE, RECORD, LINE, REASON)),
+        )

@@ -60,11 +60,8 @@ def publish_answers(
 ) -> None:
     """Screen distinct requests once, and ``write`` their responses and rejections. Batch and stream share this."""
     with cached(screen_requests(requests, history)) as screened:
-        writes = [
-            lambda: write(workspace.responses, scorer.respond(accepted_features(screened), REQUEST)),
-            lambda: write(workspace.rejects, rejections(screened)),
-        ]
-        run_together(workspace.spark, writes)
+        write(workspace.rejects, rejections(screened))
+        write(workspace.responses, scorer.respond(accepted_features(screened), REQUEST))
 
 
 def read_answers(workspace: Workspace) -> DataFrame:

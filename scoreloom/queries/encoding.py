@@ -1,5 +1,7 @@
 """Filling, scaling and one-hot encoding of transaction features."""
 
+from fractions import Fraction
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,11 @@ from scoreloom.models.preprocessor import Preprocessor, PreprocessorModel
 from scoreloom.operators.categories import fit_modes, fit_vocabularies, with_slots
 from scoreloom.operators.columns import ensure_columns
 from scoreloom.operators.enrichment import Enrichment
-from scoreloom.operators.quantiles import approximate_quantiles
 from scoreloom.operators.scaling import fill_missing, fit_medians
-from scoreloom.operators.value_counts import count_values, list_values
+from scoreloom.operators.value_counts import count_values
 from scoreloom.plans.prepare import PREPROCESSOR
 from scoreloom.queries.tables import Tables
+from scoreloom.runtime import small_table
 from scoreloom.schema import CATEGORIES, NUMERIC_FEATURES, ROW_ORDER
 from scoreloom.sources.workspace import Workspace
 
@@ -72,12 +74,15 @@ def preprocess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass estimates of the deciles and quartiles of the ten numeric features."""
-    values = list_values(Tables(spark, data_dir).enriched(), NUMERIC_FEATURES)
-    sketches = approximate_quantiles(values, [percent / 100 for percent in PERCENTILES])
-    pairs = F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "estimates")).alias("pct", "estimate")
-    long = sketches.select(values.name().alias("feature"), F.col("size").alias("value_count"), pairs)
-    return long.select("feature", "pct", "value_count", "estimate")
+    """Estimates of the deciles and quartiles of the ten numeric features, without shuffling any transaction."""
+    found = Tables(spark, data_dir).enrichment().estimate_quantiles([Fraction(percent, 100) for percent in PERCENTILES])
+    rows = [
+        (name, percent, quantiles.size, estimate)
+        for name, quantiles in found.items()
+        if name in NUMERIC_FEATURES
+        for percent, estimate in zip(PERCENTILES, quantiles.values, strict=True)
+    ]
+    return small_table(spark, rows, "feature string, pct int, value_count bigint, estimate double")
 
 
 def _fit_preprocessor(enrichment: Enrichment) -> PreprocessorModel:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from scoreloom.models.preprocessor import classifier_preprocessor
 from scoreloom.operators import woe
 from scoreloom.operators.columns import ensure_columns
-from scoreloom.operators.enrichment import as_binned
-from scoreloom.operators.features import customer_features, enrich_with_labels
+from scoreloom.operators.drift import population_stability
+from scoreloom.operators.enrichment import as_binned, binned_features
+from scoreloom.operators.features import customer_features
 from scoreloom.operators.splits import FOLDS, with_stratified_folds
-from scoreloom.operators.value_counts import ValueCounts, count_values, list_values
+from scoreloom.operators.value_counts import ValueCounts, count_values
 from scoreloom.plans.prepare import publish_iv_report
 from scoreloom.queries.tables import Tables
 from scoreloom.runtime import materialize, small_table
@@ -41,9 +42,10 @@ def woe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of evidence over all labelled transactions: exact counts between sketched decile edges."""
     tables = Tables(spark, data_dir)
-    rows = enrich_with_labels(tables.transactions(), tables.labels())
-    values = list_values(rows, woe.binning_values(NUMERIC_FEATURES), label=LABEL)
-    bins = woe.weigh_bins(values, woe.fit_approximate_bins(values))
+    enrichment = tables.enrichment()
+    edges = binned_features(enrichment.estimate_quantiles(woe.edge_fractions()))
+    values = as_binned(enrichment.with_labels(tables.labels()).list_features(label=LABEL))
+    bins = woe.weigh_bins(values, woe.unfilled_bins(edges))
     return bins.select("feature", "bin", "lower_edge", "upper_edge", "total", "bad", "woe", "iv")
 
 
@@ -96,5 +98,13 @@ def preprocess_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.entries(customers, CUSTOMER)
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric feature, how far requests have moved from the customers that the weights were learned on."""
+    tables = Tables(spark, data_dir)
+    customers = count_values(customer_features(tables.transactions()), NUMERIC_FEATURES)
+    requests = count_values(tables.request_features(), woe.binning_values(NUMERIC_FEATURES))
+    return population_stability(customers, requests)
+
+
 def _customer_counts(tables: Tables) -> ValueCounts:
     return count_values(tables.customers(), NUMERIC_FEATURES, label=LABEL)

@@ -113,3 +113,16 @@ UNION ALL
 SELECT customer_id, (position + (SELECT count(slot) FROM features))::INT, feature, category, 1
 FROM ({long_form(CUSTOMER_TRAINING_SET, CATEGORIES, "VARCHAR", "customer_id")})
 JOIN ({vocabulary(CUSTOMER_TRAINING_SET)}) USING (feature) WHERE coalesce(value = category, is_fill)"""
+
+REQUEST_DRIFT = f"""{_OVER_CUSTOMERS},
+arriving AS (
+    SELECT feature, value < sorted[1] OR value > sorted[-1] AS is_outside,
+        least(greatest(coalesce(value, fill), sorted[1]), sorted[-1]) AS value
+    FROM ({_REQUEST_NUMBERS}) JOIN series USING (feature)),
+shares AS (
+    SELECT feature, greatest(total / n, 1e-6) AS expected, greatest(avg(({_IN_BIN})::INT), 1e-6) AS seen
+    FROM weighed JOIN features USING (feature) JOIN arriving USING (feature) GROUP BY feature, bin, total, n)
+SELECT feature, count(value) AS arrivals, count(*) FILTER (is_outside) AS out_of_range,
+    (SELECT coalesce(sum((seen - expected) * ln(seen / expected)), 0) FROM shares WHERE shares.feature = f.feature)
+        AS stability_index
+FROM features f LEFT JOIN arriving USING (feature) GROUP BY feature"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators import rfm, segments
+from scoreloom.operators.metrics import classification_metrics
 from scoreloom.plans.feed import compare_segments, merge_feed
 from scoreloom.plans.prepare import prepare
 from scoreloom.queries.tables import Tables
@@ -51,6 +52,15 @@ def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(CUSTOMER, "risk_score", "segment", *segments.LABEL_RULES.values())
 
 
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each choice of the risky segment predicts the known labels, over the customers who have one."""
+    known = Tables(spark, data_dir).labels()
+    rules = {label: rule for rule, label in segments.LABEL_RULES.items()}
+    proxies = proxy_label(spark, data_dir).withColumnsRenamed(rules).join(known, CUSTOMER)
+    verdicts = proxies.unpivot(LABEL, list(segments.LABEL_RULES), "risky_segment", "probability")
+    return classification_metrics(verdicts, ["risky_segment"])
+
+
 def prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job, and return the derived columns of the processed table that it wrote."""
     processed = prepare(read_ledger(spark, table_path(data_dir, "payment_txns")), Workspace.fresh(spark, "prepare"))

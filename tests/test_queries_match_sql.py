@@ -56,6 +56,7 @@ STATEMENTS = {
     evidence.woe_encode_requests: evidence_sql.REQUEST_BIN_WEIGHTS,
     evidence.woe_encode_request_categories: evidence_sql.REQUEST_CATEGORY_WEIGHTS,
     evidence.preprocess_woe: evidence_sql.CLASSIFIER_MATRIX,
+    evidence.request_drift: evidence_sql.REQUEST_DRIFT,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.regression_metrics: evaluation_sql.REGRESSION_METRICS,
