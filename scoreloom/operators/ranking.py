@@ -46,17 +46,25 @@ def with_position_as_read(rows: DataFrame, group: Sequence[str], piece: Column)
 
     ``piece`` names and orders the stretches, such as file splits, that a task reads from start to end.
     """
-    return _across_pieces(rows.withColumns({PIECE: piece, _SERIAL: F.monotonically_increasing_id()}), group, F.lit(1))
+    pieces = rows.withColumns({PIECE: piece, _SERIAL: F.monotonically_increasing_id()})
+    return _across_pieces(pieces, group, first=F.min(_SERIAL), size=F.count("*"))
+
+
+def with_weighted_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """As ``with_position``, where ``position`` is the summed ``weight`` of the earlier rows of the group."""
+    so_far = Window.partitionBy(*group, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = in_ordered_pieces(rows, *group, *order).withColumn(_SERIAL, F.sum(weight).over(so_far) - F.col(weight))
+    return _across_pieces(pieces, group, first=F.lit(0), size=F.sum(weight))
 
 
 def with_average_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Add a rank from 1 upward per measure. Ties share the mean of their positions, and null stays null."""
+    """Add a rank from 1 upward per measure. Ties share the mean of their positions, and null stays null.
+
+    Only distinct values are ranked, and joined back by value. ``rows`` is read more than once, so pass it stored.
+    """
     counts = count_values(rows, numbers=measures, reused=False)
-    pieces = in_ordered_pieces(counts.table.select("series", "number", "rows").dropna(), "series", "number")
-    so_far = Window.partitionBy("series", PIECE).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    values = _across_pieces(
-        pieces.withColumn(_SERIAL, F.sum("rows").over(so_far) - F.col("rows")), ["series"], F.col("rows")
-    )
+    distinct = counts.table.select("series", "number", "rows").dropna()
+    values = with_weighted_position(distinct, ["series"], ["number"], "rows")
     rank = F.col("position") + (F.col("rows") + 1) / 2
 
     ranked = rows
@@ -96,10 +104,10 @@ def with_approximate_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> D
     return ranked
 
 
-def _across_pieces(pieces: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
-    """Turn ``_SERIAL``, which advances by ``weight`` inside a piece, into the weight before each row in its group."""
+def _across_pieces(pieces: DataFrame, group: Sequence[str], first: Column, size: Column) -> DataFrame:
+    """Turn ``_SERIAL``, which starts at ``first`` in a piece and advances by its ``size``, into a group's positions."""
     pieces = materialize(pieces)
-    spans = pieces.groupBy(*group, PIECE).agg(F.min(_SERIAL).alias("first"), F.sum(weight).alias("size"))
+    spans = pieces.groupBy(*group, PIECE).agg(first.alias("first"), size.alias("size"))
     whole = Window.partitionBy(*group)
     earlier = F.sum("size").over(whole.orderBy(PIECE)) - F.col("size")
     shifts = spans.select(

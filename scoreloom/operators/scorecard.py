@@ -1,46 +1,36 @@
 """Additive scorecards: tables of terms that each add to the log odds of default when they match a row."""
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scoreloom.functions.lookups import constant_array, look_up, step_function
-from scoreloom.functions.numbers import finite
+from scoreloom.functions.lookups import constant_array
 from scoreloom.functions.scores import CODED_SCALE, HIGHEST_SCORE, ScoreScale, risk_fields
-from scoreloom.schema import FEATURES, NUMERIC_FEATURES
+from scoreloom.operators.scorecard_terms import PARTS, match_by_expression, match_by_join, usable_terms
+from scoreloom.runtime import materialize
+from scoreloom.schema import FEATURES
 
-INTERCEPT = "intercept"
-MAX_TERMS = 10_000
+MAX_INLINE_TERMS = 500
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The terms of a scorecard by feature, applied as one expression per feature with no join.
+    """A frozen copy of a scorecard's terms: a list if they are few, and else a table that is applied by a join."""
 
-    A numeric term matches if ``above < value <= up_to``, where a null bound is open. A category term matches its
-    exact text, and an intercept always matches. Overlapping terms all count, and a null value matches nothing.
-    """
-
-    terms: dict[str, list[Row]]
+    terms: list[Row] | DataFrame
     scale: ScoreScale = CODED_SCALE
 
     @classmethod
     def from_terms(cls, terms: DataFrame, scale: ScoreScale = CODED_SCALE) -> "Scorecard":
-        """Load a table of terms. Those of unknown features or without finite log odds can never match."""
-        usable = terms.where(F.col("feature").isin(INTERCEPT, *FEATURES) & finite("log_odds").isNotNull())
-        rows = usable.select("feature", "above", "up_to", "category", "log_odds").take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"A scorecard may have at most {MAX_TERMS} terms.")
-        return cls({name: [row for row in rows if row["feature"] == name] for name in (INTERCEPT, *FEATURES)}, scale)
+        """Load a table of terms; ``scorecard_terms`` has the rules by which they match."""
+        usable = usable_terms(terms)
+        first = usable.take(MAX_INLINE_TERMS + 1)
+        return cls(first if len(first) <= MAX_INLINE_TERMS else materialize(usable), scale)
 
     def respond(self, rows: DataFrame, key: str) -> DataFrame:
         """The key, ``probability``, flag, score and band of rows that hold the 17 features."""
-        intercept = math.fsum(term["log_odds"] for term in self.terms[INTERCEPT])
-        log_odds = sum((F.col(name) for name in FEATURES), F.lit(intercept))
+        log_odds = sum(F.col(name) for name in PARTS)
         scored = self._log_odds(rows, key).select(key, (1 / (1 + F.exp(-log_odds))).alias("probability"))
         return scored.withColumns(risk_fields(F.col("probability"), self.scale))
 
@@ -57,12 +47,8 @@ class Scorecard:
         )
 
     def _log_odds(self, rows: DataFrame, key: str) -> DataFrame:
-        """The key, and under each feature's name the summed log odds of its matching terms."""
-        sums = {
-            name: (_numeric_log_odds if name in NUMERIC_FEATURES else _category_log_odds)(name, self.terms[name])
-            for name in FEATURES
-        }
-        return rows.select(key, *(F.coalesce(total, F.lit(0.0)).alias(name) for name, total in sums.items()))
+        match = match_by_join if isinstance(self.terms, DataFrame) else match_by_expression
+        return match(rows, key, self.terms)
 
 
 def with_share_below(scored: DataFrame) -> DataFrame:
@@ -71,23 +57,3 @@ def with_share_below(scored: DataFrame) -> DataFrame:
     total = sum(histogram.values()) or 1
     shares = [sum(n for lower, n in histogram.items() if lower < score) / total for score in range(HIGHEST_SCORE + 1)]
     return scored.withColumn("share_below", F.get(constant_array(shares, "double"), F.col("credit_score")))
-
-
-def _numeric_log_odds(feature: str, terms: Sequence[Row]) -> Column:
-    """The bounds of all terms cut the axis into steps, and a term covers a step if it holds the step's upper end."""
-    bounds = {term[side] for term in terms for side in ("above", "up_to")}
-    edges = sorted(bound for bound in bounds if bound is not None and math.isfinite(bound))
-
-    def holds(term: Row, value: float) -> bool:
-        return (term["above"] is None or term["above"] < value) and (term["up_to"] is None or value <= term["up_to"])
-
-    sums = [math.fsum(term["log_odds"] for term in terms if holds(term, end)) for end in (*edges, math.inf)]
-    return step_function(feature, edges, sums)
-
-
-def _category_log_odds(feature: str, terms: Sequence[Row]) -> Column:
-    by_category = defaultdict(list)
-    for term in terms:
-        if term["category"] is not None:
-            by_category[term["category"]].append(term["log_odds"])
-    return look_up({text: math.fsum(each) for text, each in by_category.items()}, F.col(feature), "double")

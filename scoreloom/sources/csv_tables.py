@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ranking import with_position_as_read
-from scoreloom.schema import LEDGER_TYPES, SOURCE_NAMES, ddl, quoted
+from scoreloom.schema import LEDGER_TYPES, SOURCE_NAMES, quoted
 
 # Spark's defaults trim blanks, escape with backslashes, end a record at any line break and drop microseconds.
 CSV_OPTIONS = {
@@ -19,6 +19,8 @@ CSV_OPTIONS = {
 # A fixed line separator keeps carriage returns inside values. Files that may hold line breaks in values cannot be
 # split, so each is kept small enough for one task.
 OWN_CSV_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "quoteAll": "true", "maxRecordsPerFile": "1000000"}
+# How other tools spell a missing number, in lower case.
+MISSING_NUMBERS = ("", "n/a", "na", "nan", "none", "null")
 
 
 def file_split() -> Column:
@@ -40,6 +42,13 @@ def read_transaction_csv(spark: SparkSession, path: str, multi_line: bool = Fals
     """
     options = {**CSV_OPTIONS, "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false"}
     own_names = {source: name for name, source in SOURCE_NAMES.items()}
-    names = {header: own_names.get(header, header) for header in spark.read.options(**options).csv(path).columns}
-    types = {header: LEDGER_TYPES.get(name, "string") for header, name in names.items()}
-    return spark.read.options(**options).csv(path, ddl(types)).withColumnsRenamed(names)
+    texts = spark.read.options(**options).csv(path).withColumnsRenamed(own_names)
+    numbers = {name: kind for name, kind in LEDGER_TYPES.items() if kind != "string" and name in texts.columns}
+    return texts.withColumns({name: _number(F.col(name), kind) for name, kind in numbers.items()})
+
+
+def _number(text: Column, data_type: str) -> Column:
+    """Tools that hold whole numbers with gaps as floating point write them as ``1.0``."""
+    number = (text if data_type == "double" else F.regexp_replace(text, r"\.0\z", "")).try_cast(data_type)
+    unreadable = F.raise_error(F.format_string(f"Cannot read '%s' as {data_type}", text))
+    return F.when(~F.lower(text).isin(*MISSING_NUMBERS), F.coalesce(number, unreadable))

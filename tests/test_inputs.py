@@ -55,6 +55,16 @@ def test_a_csv_ledger_may_hold_line_breaks(spark, tmp_path):
     assert column(read_ledger(spark, str(path), "multiline-csv"), "memo", ROW_ORDER) == ["two\nlines", 'a "word"']
 
 
+def test_a_csv_ledger_takes_the_usual_marks_for_a_missing_number_but_no_other_words(spark, tmp_path):
+    path = tmp_path / "ledger.csv"
+    path.write_text("Amount,FraudResult,CountryCode\nnan,1.0,NA\nN/A,,\n-2.5,NULL,null\n")
+    ledger = read_ledger(spark, str(path), "csv").select(ROW_ORDER, "amount", "fraud_result", "country_code")
+    assert tuples(ledger) == [(1, None, 1, "NA"), (2, None, None, None), (3, -2.5, None, "null")]
+    path.write_text("Amount\nplenty\n")
+    with pytest.raises(Exception, match="Cannot read 'plenty' as double"):
+        read_ledger(spark, str(path), "csv").collect()
+
+
 def test_csv_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     for name, header in {"a.csv": "Amount,Value", "b.csv": "Value,Amount"}.items():
         Path(tmp_path, name).write_text(f"{header}\n1,2\n")
