@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.lookups import constant_array
 from scoreloom.functions.scores import CODED_SCALE, ScoreScale
 from scoreloom.models.learners import logistic_coefficients
-from scoreloom.operators.scorecard import INTERCEPT
+from scoreloom.operators.scorecard_terms import INTERCEPT
 from scoreloom.runtime import small_table
 
 _TERM_SCHEMA = "feature string, level string, woe double, coefficient double"
