@@ -1,6 +1,6 @@
 """Loan targets: what a customer's positive payments say about the size and length of a loan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import finite
@@ -15,7 +15,7 @@ LOAN_TARGETS = ("loan_amount", "loan_duration")
 def loan_targets(transactions: DataFrame) -> DataFrame:
     """Per customer with a positive amount: the sum of those amounts, and the whole days from the first to the last."""
     return per_customer(
-        transactions.where(finite("amount") > 0),
+        transactions.where(_is_payment()),
         F.sum("amount").alias("loan_amount"),
         whole_days(F.min(TIME), F.max(TIME)).alias("loan_duration"),
     )
@@ -29,4 +29,9 @@ def with_loan_targets(transactions: DataFrame) -> DataFrame:
 def unreadable_payment_times(raw: DataFrame) -> DataFrame:
     """The raw rows with a positive amount whose time text is present but invalid, and so adds to no duration."""
     text = F.col(TIME_TEXT)
-    return raw.where((F.col("amount") > 0) & finite("amount").isNotNull() & (text != "") & parse_time(text).isNull())
+    return raw.where(_is_payment() & (text != "") & parse_time(text).isNull())
+
+
+def _is_payment() -> Column:
+    """The plain comparison reaches the Parquet scan, but alone it would let NaN through."""
+    return (F.col("amount") > 0) & finite("amount").isNotNull()

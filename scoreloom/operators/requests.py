@@ -46,14 +46,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return fields.select(*requests.columns, computed_once(F.col(REASON), *outcome))
 
 
-def screen_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
+def screen_requests(requests: DataFrame, history: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Parse requests and complete their 17 features. A valid one without history is rejected as 'unknown_customer'.
 
-    The statistics are those stored in ``history``; a request's own amount is not folded in.
+    The statistics are those stored in ``history``; a request's own amount is not folded in. Callers whose requests
+    are already distinct save a shuffle by turning off ``drop_copies``.
     """
     known = history.select(CUSTOMER, *CUSTOMER_STATS, F.lit(True).alias("_known"))
     named = requests.select(F.get_json_object(BODY, f"$.{SOURCE_NAMES[CUSTOMER]}").alias(CUSTOMER))
-    joined = lookup_join(parse_requests(requests), known, CUSTOMER, key_source=named)
+    parsed = parse_requests(requests.distinct() if drop_copies else requests)
+    joined = lookup_join(parsed, known, CUSTOMER, key_source=named)
     reason = F.coalesce(REASON, F.when(F.col("_known").isNull(), UNKNOWN_CUSTOMER))
     return with_date_parts(joined.withColumn(REASON, reason).drop("_known"))
 

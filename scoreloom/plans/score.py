@@ -47,19 +47,15 @@ def train_missing_models(
 
 def score_requests(requests: DataFrame, scorer: Scorer, workspace: Workspace) -> DataFrame:
     """Answer requests against the stored history, replacing the response and reject tables. Copies count once."""
-    publish_answers(requests.distinct(), workspace.history_or_empty(), scorer, workspace, StoredTable.replace)
+    publish_answers(screen_requests(requests, workspace.history_or_empty()), scorer, workspace, StoredTable.replace)
     return read_answers(workspace)
 
 
 def publish_answers(
-    requests: DataFrame,
-    history: DataFrame,
-    scorer: Scorer,
-    workspace: Workspace,
-    write: Callable[[StoredTable, DataFrame], object],
+    screened: DataFrame, scorer: Scorer, workspace: Workspace, write: Callable[[StoredTable, DataFrame], object]
 ) -> None:
-    """Screen distinct requests once, and ``write`` their responses and rejections. Batch and stream share this."""
-    with cached(screen_requests(requests, history)) as screened:
+    """Compute screened requests once, and ``write`` their rejections and responses. Batch and stream share this."""
+    with cached(screened):
         write(workspace.rejects, rejections(screened))
         write(workspace.responses, scorer.respond(accepted_features(screened), REQUEST))
 

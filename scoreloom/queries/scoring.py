@@ -33,7 +33,7 @@ def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid requests that cannot be scored because the stored history lacks their customer."""
     tables = Tables(spark, data_dir)
     history = _workspace_with_history(tables).history_or_empty()
-    screened = requests.screen_requests(tables.read("score_requests").distinct(), history)
+    screened = requests.screen_requests(tables.read("score_requests"), history)
     return screened.where(F.col(REASON) == requests.UNKNOWN_CUSTOMER).select(REQUEST, CUSTOMER, "amount")
 
 

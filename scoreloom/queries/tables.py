@@ -52,7 +52,7 @@ class Tables:
     def request_features(self, history: DataFrame | None = None) -> DataFrame:
         """Each request that can be scored, once, with its 17 features. The history defaults to the ledger's."""
         history = features.customer_history(self.ledger()) if history is None else history
-        return requests.accepted_features(requests.screen_requests(self.read("score_requests").distinct(), history))
+        return requests.accepted_features(requests.screen_requests(self.read("score_requests"), history))
 
     def labelled_predictions(self) -> DataFrame:
         """Each logged prediction that can be judged, once, with its customer's label."""

@@ -1,7 +1,7 @@
 """Streams of scoring requests.
 
-A request may be repeated at any later time, so the ids seen are kept in Spark's state store without a watermark. The
-history is looked up per micro-batch, where a busy customer can be spread over tasks, in the version stored at start-up.
+The history is looked up per micro-batch, where a busy customer can be spread over tasks, and always in the version
+that was stored at start-up.
 """
 
 from functools import partial
@@ -16,6 +16,7 @@ from scoreloom.plans.score import Scorer, publish_answers
 from scoreloom.sources.stored import Progress, StoredTable
 from scoreloom.sources.workspace import Workspace
 from scoreloom.streaming.batches import publish_batches
+from scoreloom.streaming.copies import once_per_key
 
 OUTCOMES = "request_outcomes"
 OUTCOME_SCHEMA = "hour_start timestamp, outcome string, requests bigint, total_amount double"
@@ -28,9 +29,10 @@ def answer_requests(
     history = workspace.history_or_empty()
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        publish_answers(batch, history, scorer, workspace, partial(StoredTable.append, progress=progress))
+        screened = screen_requests(batch, history, drop_copies=False)
+        publish_answers(screened, scorer, workspace, partial(StoredTable.append, progress=progress))
 
-    return publish_batches(requests.dropDuplicates([REQUEST]), workspace, "answers", publish, interval)
+    return publish_batches(once_per_key(requests, REQUEST), workspace, "answers", publish, interval)
 
 
 def count_outcomes(requests: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
@@ -38,7 +40,7 @@ def count_outcomes(requests: DataFrame, workspace: Workspace, interval: str | No
     history = workspace.history_or_empty()
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        arrived = screen_requests(batch, history).select(
+        arrived = screen_requests(batch, history, drop_copies=False).select(
             hour_start(F.col("received_at")), F.coalesce(REASON, F.lit("accepted")), F.lit(1), "amount"
         )
         totals = (
@@ -49,7 +51,7 @@ def count_outcomes(requests: DataFrame, workspace: Workspace, interval: str | No
         )
         workspace.table(OUTCOMES).replace(totals, progress)
 
-    return publish_batches(requests.dropDuplicates([REQUEST]), workspace, OUTCOMES, publish, interval)
+    return publish_batches(once_per_key(requests, REQUEST), workspace, OUTCOMES, publish, interval)
 
 
 def read_outcomes(workspace: Workspace) -> DataFrame:

@@ -13,6 +13,7 @@ from scoreloom.sources.ledger import DELIVERY
 from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
 from scoreloom.streaming.batches import publish_batches, stream_writer
+from scoreloom.streaming.copies import once_per_key
 
 ALERTS = "outlier_alerts"
 ALERT_TYPES = {
@@ -59,7 +60,7 @@ def alert_on_outliers(
 ) -> StreamingQuery:
     """Append one alert per delivery whose amount is outside the coded fences. Only alerts are kept as state."""
     judged = deliveries.withColumns(judge_value(finite("amount"), fences)).select(*ALERT_TYPES)
-    alerts = judged.where(F.col("direction").isNotNull()).dropDuplicates([DELIVERY])
+    alerts = once_per_key(judged.where(F.col("direction").isNotNull()), DELIVERY)
     return stream_writer(alerts, workspace, ALERTS, interval).start(f"{workspace.folder}/{ALERTS}", "parquet")
 
 

@@ -16,6 +16,8 @@ pytest.register_assert_rewrite("tests.compare")
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
+    # Tiny inputs never repay the optimizing compiler or a concurrent garbage collector.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,6 +8,7 @@ from scoreloom.queries import features_sql, scoring_sql
 from scoreloom.schema import HISTORY_TYPES
 from scoreloom.sources.inputs import read_stream
 from scoreloom.streaming import batches
+from scoreloom.streaming.copies import thin_out_copies
 from scoreloom.streaming.requests import answer_requests, count_outcomes, read_outcomes
 from scoreloom.streaming.transactions import alert_on_outliers, fit_amount_fences, maintain_history, read_alerts
 from tests.compare import assert_same_rows, sql_frame, sql_table, to_frame, tuples
@@ -79,3 +80,9 @@ def test_a_ledger_without_amounts_raises_no_alerts(tables, workspace, arriving):
     fences = fit_amount_fences(tables.ledger().where("amount IS NULL"))
     alert_on_outliers(arriving("txn_feed"), fences, workspace).awaitTermination()
     assert read_alerts(workspace).isEmpty()
+
+
+def test_a_flood_of_copies_leaves_each_task_as_one_row(spark):
+    huge = 2**62
+    rows = spark.range(0, 3000, 1, 2).selectExpr(f"CASE WHEN id < 3 THEN {huge} + id WHEN id % 2 = 0 THEN 7 END AS key")
+    assert [key for (key,) in tuples(thin_out_copies(rows, "key"))] == [None, None, 7, 7, huge, huge + 1, huge + 2]
