@@ -53,7 +53,7 @@ class Logistic:
 
         One-hot blocks and related amounts are nearly collinear, which would cost the solver hundreds of passes. So
         the vectors are rotated onto their principal axes, which changes neither the penalty nor the optimum. Together
-        with ``_scale_anchors`` this leaves about twenty passes.
+        with ``_scale_anchors`` this leaves about twenty passes, unless the classes can be separated perfectly.
         """
         if not (classes.has_both and width):
             return [constant(classes.bad / max(classes.rows, 1))] * len(grid)
