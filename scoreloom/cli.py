@@ -42,7 +42,7 @@ OPTIONS = {
     "scale": {"choices": tuple(SCALES), "default": "coded", "help": "600 points mean a risk of 95%% or of 5%%"},
     "risky-segment": {"choices": tuple(LABEL_RULES), "default": "most_engaged", "help": "segment to label high risk"},
     "holdout-by": {"choices": (ROW_ORDER, CUSTOMER), "default": ROW_ORDER, "help": "hold out rows or whole customers"},
-    "table": {"required": True, "help": "name of a table in the workspace, such as run_log or responses"},
+    "table": {"required": True, "help": "a table of the workspace, such as run_log or profile/profile_describe"},
     "rows": {"type": int, "default": 50, "help": "number of rows to print"},
 }
 
@@ -137,8 +137,14 @@ def _stream_alerts(args: Namespace, workspace: Workspace) -> None:
 
 def _show(args: Namespace, workspace: Workspace) -> None:
     """Print the first rows of a workspace table."""
-    table = workspace.history if args.table == "history" else workspace.table(args.table)
-    table.read().show(args.rows, truncate=False)
+    name, _, section = args.table.partition("/")
+    readers = {
+        "history": workspace.history.read,
+        "ledger": workspace.ledger.read,
+        "profile": lambda: profile.read_section(workspace, section or "profile_columns"),
+        transaction_streams.ALERTS: lambda: transaction_streams.read_alerts(workspace),
+    }
+    readers.get(name, workspace.table(name).read)().show(args.rows, truncate=False)
 
 
 def _superseded(args: Namespace, workspace: Workspace) -> None:
