@@ -4,7 +4,8 @@ import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -36,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(app_name: str = "scoreloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any session of the caller's own."""
@@ -75,23 +78,67 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, such as a manifest, in place of any earlier one."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def require_input(spark: SparkSession, pattern: str) -> None:
     """Raise ``FileNotFoundError`` for a missing input, before a job has written anything."""
     if not path_exists(spark, pattern):
         raise FileNotFoundError(f"There is no input at {pattern}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that is removed when the enclosing ``scratch_scope``, or the application, ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    if (scope := _scoped_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and temporary folders that the block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table in the shared folder, and return a reader of it.
+    """Compute ``rows`` once into a scratch table in a ``temporary_folder``, and return a reader of it.
 
     This cuts lineage in a way that survives the loss of executors. Later passes read only the columns they need, and
-    Spark learns the table's real size. The scratch table is removed when the application ends.
+    Spark learns the table's real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    return keep_only_result(rows.sparkSession, lambda: rows)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch data that it made on the way."""
+    folder = temporary_folder(spark, "scratch")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -122,7 +169,7 @@ def for_iterating(rows: DataFrame, row_count: int) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that their stages share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

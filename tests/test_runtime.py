@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from scoreloom.runtime import materialize, run_together, shared_folder
+from scoreloom.runtime import keep_only_result, materialize, path_exists, run_together, scratch_scope, shared_folder
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -22,3 +22,24 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_scope_frees_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [materialize(spark.range(3)), *run_together(spark, [lambda: materialize(spark.range(3))])]
+        files = [file for table in inside for file in table.inputFiles()]
+        assert all(path_exists(spark, file) for file in files)
+    assert not any(path_exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
+def test_a_result_outlives_the_scratch_tables_it_came_from(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 1")
+
+    assert keep_only_result(spark, compute).count() == 3
+    assert not any(path_exists(spark, file) for file in steps[0].inputFiles())
