@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import SEED, materialize
+from scoreloom.runtime import SEED, materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 500
+HOT_SHARE_OF_PARTITION = 0.5
 _SALT = "_salt"
 
 
@@ -30,7 +30,7 @@ def lookup_join(
         return rows.join(table.join(rows.select(key), key, "left_semi"), key, how)
 
     is_hot = F.col(key).isin(hot_keys(rows if key_source is None else key_source, key))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -39,10 +39,14 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The busiest keys, estimated from a probe of the key column."""
+    """Every key that would by itself fill half a shuffle partition, going by a probe of the key column.
+
+    There can be only two such keys per partition. A key with few rows is never hot, however small the table.
+    """
     seen = rows.select(key).sample(PROBE_FRACTION, SEED).dropna().groupBy(key).count()
-    busiest = seen.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION).orderBy(F.desc("count"), key)
-    return [row[key] for row in busiest.limit(MAX_HOT_KEYS).collect()]
+    partition_rows = seen.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    least = F.greatest(HOT_SHARE_OF_PARTITION * partition_rows, F.lit(HOT_KEY_ROWS * PROBE_FRACTION))
+    return [row[key] for row in seen.where(F.col("count") >= least).collect()]
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators import joins, sieve
 from scoreloom.operators.joins import hot_keys, lookup_join
 from tests.compare import assert_same_rows
 
@@ -40,3 +41,20 @@ def test_no_task_gets_a_whole_hot_key(rows, table, nothing_is_small, configure):
     per_task = lookup_join(rows, table, "key").groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows"))
     assert hot_keys(rows, "key") == [7]
     assert per_task.agg(F.max("rows")).first()[0] < ROWS / 6
+
+
+def test_every_key_that_would_fill_a_partition_is_hot(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    rows = spark.range(70_000).selectExpr("if(id < 60000, id % 600, id) AS key")
+    assert hot_keys(rows, "key") == []
+    configure("spark.sql.shuffle.partitions", 400)
+    assert sorted(hot_keys(rows, "key")) == list(range(600))
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(sieve.SIEVE_WORDS, 0.62), (1, 0.67)])
+def test_a_sieve_loses_no_row_however_full_it_is(rows, table, nothing_is_small, monkeypatch, words, most_passing):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    passing, others = sieve.Sieve.of(table, "key").split(rows)
+    assert ROWS - others.count() == passing.count() < most_passing * ROWS
+    assert_same_rows(sieve.rows_with_keys(rows, table, "key"), rows.where("key < 4000"))
