@@ -4,28 +4,29 @@ The chain has one logistic model per label. Each sees a document's terms and the
 it. In training those probabilities are out-of-fold predictions, so a later model learns how far the earlier ones can
 be trusted on texts that they have not seen.
 
-Terms are whole words and word beginnings, which let a stem stand for all its inflections. A term's value is the root
-of its density in the whole text, so one stray word weighs little in a long document.
+Terms are whole words and word beginnings, which let a stem stand for all its inflections. A term's value is
+``log(1 + density)`` over the whole text, so neither one stray word nor sheer length makes a document toxic.
 """
 
 import json
 import re
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from scoreloom.llm.memo import WordMemo
 from scoreloom.llm.tasks import map_records
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text, word_slabs
-from scoreloom.runtime import SEED, for_iterating, materialize, read_file, run_together, scratch_scope, write_file
+from scoreloom.runtime import SEED, materialize, read_file, scratch_scope, write_file
 from scoreloom.schema import quoted
 
 TOXIC = "toxic"
@@ -47,14 +48,17 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """How a chain is fitted. ``max_rows`` bounds the sample of labelled documents, which a seeded hash picks."""
+    """How a chain is fitted.
+
+    ``max_rows`` bounds the sample of labelled documents, which a seeded hash picks. Spark chooses the terms and
+    measures the sample; only its sparse matrix of at most ``max_rows`` by ``max_terms`` is collected for the solver.
+    """
 
     max_rows: int = 20_000
     max_terms: int = 512
     min_term_count: int = 3
     folds: int = 3
     penalty: float = 0.1
-    max_iterations: int = 40
     seed: int = SEED
 
 
@@ -99,14 +103,14 @@ class ClassifierChain:
             known = _known_labels(labels, label_cols, id_col)
             sample = materialize(_sample(id_and_text(docs, id_col, text_col), known, seeds, settings))
             terms = _telling_terms(sample, len(names), settings)
-            examples, links = materialize(_examples(sample, terms)), []
-            for place, name in enumerate(names):
-                folds = range(settings.folds) if place + 1 < len(names) else ()
-                link, *held_out = _fit_links(examples, name, place, len(terms) + place, folds, settings)
-                links.append(link)
-                if held_out:
-                    unseen = F.array(*map(_probability, held_out))[F.col("fold")]
-                    examples = materialize(examples.withColumn("features", F.array_append("features", unseen)))
+            rows, flags, folds = _examples(sample, terms, len(names))
+
+        links = []
+        for name, wanted in zip(names, flags.T, strict=True):
+            intercept, weights = fit_logistic(rows, wanted, np.ones(len(wanted), bool), settings.penalty)
+            links.append(Link(name, intercept, weights.tolist()))
+            if len(links) < len(names):
+                rows = rows.with_column(out_of_fold_probabilities(rows, wanted, folds, settings.penalty))
         return cls(terms, tuple(links))
 
     @classmethod
@@ -133,7 +137,7 @@ class ClassifierChain:
             for doc_id, text in rows:
                 features = np.append(_densities(text, self.terms), np.zeros(len(models)))
                 for intercept, weights in models:
-                    features[len(weights)] = 0.5 + np.tanh((intercept + features[: len(weights)] @ weights) / 2) / 2
+                    features[len(weights)] = sigmoid(intercept + features[: len(weights)] @ weights)
                 yield doc_id, *features[len(self.terms) :].tolist()
 
         columns = [quoted(f"{link.label}_probability") for link in self.links]
@@ -142,6 +146,15 @@ class ClassifierChain:
         return scores.withColumn("is_toxic", F.col(columns[-1]) > threshold)
 
 
+def out_of_fold_probabilities(rows: SparseRows, labels: np.ndarray, folds: np.ndarray, penalty: float) -> np.ndarray:
+    """Each row's probability of label 1 from a model that was fitted without the row's fold."""
+    probabilities = np.zeros(len(labels))
+    for fold in np.unique(folds):
+        intercept, weights = fit_logistic(rows, labels, folds != fold, penalty)
+        probabilities[folds == fold] = sigmoid(intercept + rows.times(weights))[folds == fold]
+    return probabilities
+
+
 def _known_labels(labels: DataFrame, label_cols: Sequence[str], id_col: str) -> DataFrame:
     flags = [F.max((F.col(quoted(name)).cast("int") > 0).cast("int")) for name in label_cols]
     known = labels.groupBy(F.col(quoted(id_col)).cast("long").alias(ID)).agg(F.array(*flags).alias("labels"))
@@ -196,37 +209,20 @@ def _telling_terms(sample: DataFrame, n_labels: int, settings: ChainSettings) ->
     return tuple(row["term"] for row in ranked.limit(settings.max_terms).collect())
 
 
-def _examples(sample: DataFrame, terms: tuple[str, ...]) -> DataFrame:
-    def described(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((_densities(text, terms), labels, fold) for text, labels, fold in rows)
-
-    return map_records(sample, described, "features array<double>, labels array<int>, fold int")
-
-
-def _fit_links(
-    examples: DataFrame, name: str, place: int, width: int, folds: Sequence[int], settings: ChainSettings
-) -> list[Link]:
-    """A label's model on all examples, followed by the one without each of the folds."""
-    rows = examples.select("fold", F.col("labels")[place].alias("label"), array_to_vector("features").alias("features"))
-    counts = rows.groupBy("fold", "label").count().collect()
-    rows = for_iterating(rows, sum(count for *_, count in counts))
-
-    def fit(left_out: int) -> Link:
-        clean, toxic = (sum(n for fold, label, n in counts if fold != left_out and label == side) for side in (0, 1))
-        if not (clean and toxic and width):
-            return Link(name, float(np.log((toxic + 0.5) / (clean + 1))), [0.0] * width)
-        learner = LogisticRegression(
-            regParam=settings.penalty / (clean + toxic), standardization=False, maxIter=settings.max_iterations
-        )
-        model = learner.fit(rows.where(F.col("fold") != left_out))
-        return Link(name, model.intercept, model.coefficients.toArray().tolist())
-
-    return run_together(examples.sparkSession, [partial(fit, fold) for fold in (-1, *folds)])
+def _examples(sample: DataFrame, terms: tuple[str, ...], n_labels: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The sample's term values, labels and folds, in an order that does not depend on its partitioning."""
 
+    def described(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text, labels, fold in rows:
+            densities = _densities(text, terms)
+            yield zlib.crc32(text), np.flatnonzero(densities), densities[densities > 0], labels, fold
 
-def _probability(link: Link) -> Column:
-    products = F.zip_with("features", F.lit(np.array(link.weights, float)), lambda value, weight: value * weight)
-    return 1 / (1 + F.exp(-F.aggregate(products, F.lit(link.intercept), lambda total, product: total + product)))
+    schema = "place long, terms array<long>, densities array<double>, labels array<int>, fold int"
+    table = map_records(sample, described, schema).toArrow().sort_by("place")
+    columns, values, flags = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "densities", "labels"))
+    owners = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
+    rows = SparseRows(owners, columns, values, (len(table), len(terms)))
+    return rows, flags.reshape(-1, n_labels), table["fold"].to_numpy()
 
 
 def _words(text: bytes) -> list[str]:
@@ -238,7 +234,7 @@ def _densities(text: bytes, terms: tuple[str, ...]) -> np.ndarray:
     for chunks in word_slabs(text):
         np.add.at(counts, list(chain.from_iterable(filter(None, map(terms_of, chunks)))), 1)
         length += len(chunks)
-    return np.sqrt(counts * (100 / length))
+    return np.log1p(counts * (100 / length))
 
 
 @lru_cache(maxsize=1)
