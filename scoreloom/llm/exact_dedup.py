@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.spread import shuffle_partitions, spread_join
+from scoreloom.llm.spread import spread_join
 from scoreloom.llm.texts import ID, TEXT, ascii_lower, id_and_text
-from scoreloom.runtime import materialize, scratch_scope
+from scoreloom.runtime import materialize, scratch_scope, shuffle_partitions
 
 KEY_BITS = 62
 BUCKET_BYTES = 1 << 18

@@ -1,14 +1,10 @@
 """Joins on keys of which one may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import fits_broadcast
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle of this session feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from scoreloom.runtime import shuffle_partitions
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.files import FileReader, atomic_file, new_output_folder
-from scoreloom.llm.spread import shuffle_partitions, spread_join
+from scoreloom.llm.spread import spread_join
 from scoreloom.llm.tasks import map_records
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text
 from scoreloom.llm.warc_format import GZIP_WINDOW, MAX_RECORD_BYTES, Record, format_record, salvage, sha1_base32
-from scoreloom.runtime import keep_only_result, materialize
+from scoreloom.runtime import keep_only_result, materialize, shuffle_partitions
 from scoreloom.schema import quoted
 
 FILE_BYTES = 1 << 30
