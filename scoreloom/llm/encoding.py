@@ -11,8 +11,6 @@ from tokenizers import Tokenizer
 
 from scoreloom.llm.memo import WordMemo
 
-REMEMBERED_PIECES = 1_300_000
-
 # Byte-level models write printable Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = {byte: byte for byte in range(256)} | {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE)}
@@ -49,7 +47,7 @@ class Encoder:
             and settings["normalizer"] is None
             and not settings["model"].get("dropout")
         )
-        self._ids = WordMemo(self._encode_piece, REMEMBERED_PIECES)
+        self._ids = WordMemo(self._encode_piece)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where in them each text ends."""

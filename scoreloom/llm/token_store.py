@@ -139,7 +139,9 @@ class TokenStore:
                         ids = self._ids(file, offset, n_tokens)
                         yield doc_id, self.shard_starts[shard] + offset, len(ids), ids.astype("<u4").tobytes()
 
-        in_file_order = locations.repartition("shard").sortWithinPartitions("shard", "offset")
+        # Left to itself, Spark would size these tasks by the locations, which are tiny beside what they point to.
+        by_shard = locations.repartition(max(len(self.shard_starts), 1), "shard")
+        in_file_order = by_shard.sortWithinPartitions("shard", "offset")
         return map_records(in_file_order, read, "doc_id long, start long, n_tokens long, token_ids binary")
 
     def _ids(self, file: FileReader, offset: int, n_tokens: int) -> np.ndarray:
