@@ -4,7 +4,7 @@
    there are several times fewer anchors than words.
 2. Spark counts the anchors by name. A name that occurs once clears all its windows: none of them can be a repeat.
 3. The windows of shared names, and those without an anchor, are verified by a 128-bit digest of their words, and the
-   earliest of each digest is found.
+   earliest of each digest is found. A later copy of a whole text holds no earliest window, so it is passed over.
 
 Both groupings only count and take minima, so a passage in a third of all documents is reduced before each shuffle.
 What flows back to a document is its own cleared and earliest windows; every other window of it is a repeat.
@@ -50,7 +50,9 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, id_col: str =
     cleared = names.where(F.col("n") == 1).groupBy(ID).agg(F.collect_list("windows").alias("cleared"))
     screened = corpus.join(materialize(cleared), ID, "left")
 
-    suspects = map_batches(screened, partial(_digests, window=window), "high long, low long, doc_id long, start int")
+    originals = corpus.groupBy(F.sha2(TEXT, 256)).agg(F.min(ID).alias(ID)).select(ID)
+    distinct = screened.join(originals, ID, "left_semi")
+    suspects = map_batches(distinct, partial(_digests, window=window), "high long, low long, doc_id long, start int")
     places = suspects.groupBy("high", "low").agg(F.min(F.struct(ID, "start")).alias("place")).select("place.*")
     earliest = places.groupBy(ID).agg(F.collect_list("start").alias("earliest"))
 
