@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.texts import ID, TEXT, alphanumeric_words, id_and_text, once
+from scoreloom.operators.sieve import Sieve
 from scoreloom.runtime import materialize
 
 RAREST_LISTS = 2
@@ -112,7 +113,8 @@ class PositionalIndex:
             step = F.struct(matched.alias("matched"), (state["used"] + 1).alias("used"))
             return F.when(state["matched"] < F.size("words"), step).otherwise(state)
 
-        found = self.corpus.join(spots, ID).select(ID, F.inline(once(alphanumeric_words(F.col(TEXT)), passages)))
+        texts, _ = Sieve.of(spots, ID).split(self.corpus)
+        found = texts.join(spots, ID).select(ID, F.inline(once(alphanumeric_words(F.col(TEXT)), passages)))
         walk = F.aggregate("found", F.struct(F.lit(0).alias("matched"), F.lit(0).alias("used")), advance)
         return (
             found.join(F.broadcast(phrases), "phrase")
