@@ -16,7 +16,7 @@ from scoreloom.llm.positional_index import PositionalIndex
 from scoreloom.llm.queries import TRAINING_MIX
 from scoreloom.llm.simhash import near_duplicates
 from scoreloom.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_file
-from scoreloom.llm.texts import ID, repeat_documents
+from scoreloom.llm.texts import ID, with_copies
 from scoreloom.llm.token_store import TokenStore
 from scoreloom.llm.toxicity import CATEGORY_SEEDS, ClassifierChain
 from scoreloom.runtime import keep_only_result, scratch_folder, temporary_folder
@@ -27,15 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     def rejected() -> DataFrame:
         chain = ClassifierChain.fit(docs, read_table(spark, sf_dir, "labels"), seeds=CATEGORY_SEEDS)
-        return chain.predict(docs).where("is_toxic").select(ID)
+        return _none_of(chain.predict(docs).where("is_toxic"))
 
-    return _without(docs, keep_only_result(spark, rejected))
+    return with_copies(docs, keep_only_result(spark, rejected))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id. Of repeated rows, too, only one stays."""
-    firsts = keep_only_result(spark, lambda: near_duplicates(docs).select(F.col("component_id").alias(ID)).distinct())
-    return repeat_documents(docs, firsts)
+
+    def surplus() -> DataFrame:
+        return _changes(docs, near_duplicates(docs).select(F.col("component_id").alias(ID)).distinct())
+
+    return with_copies(docs, keep_only_result(spark, surplus))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +46,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     def rejected() -> DataFrame:
         index = PositionalIndex.build(docs, temporary_folder(spark, "postings"))
-        return find_contamination(index, read_table(spark, sf_dir, "benchmark")).where("contaminated").select(ID)
+        return _none_of(find_contamination(index, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
-    return _without(docs, keep_only_result(spark, rejected))
+    return with_copies(docs, keep_only_result(spark, rejected))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix draws it: large sources thin out, small ones repeat, empty texts go."""
-    return repeat_documents(docs, keep_only_result(spark, lambda: mix_sources(docs, TRAINING_MIX).draws.select(ID)))
+    return with_copies(docs, keep_only_result(spark, lambda: _changes(docs, mix_sources(docs, TRAINING_MIX).draws)))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
@@ -80,5 +83,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.dropna(subset=ID).join(rejected, docs[ID] == rejected[ID], "left_anti")
+def _none_of(rejected: DataFrame) -> DataFrame:
+    return rejected.select(ID, F.lit(0).alias("copies")).distinct()
+
+
+def _changes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ids that have another number of rows in ``wanted`` than in ``docs``, with that number as ``copies``."""
+    rows = wanted.select(ID, F.lit(1).alias("is_wanted")).union(docs.select(F.col(ID).cast("long"), F.lit(0)))
+    counts = rows.groupBy(ID).agg(F.sum("is_wanted").alias("copies"), F.sum(1 - F.col("is_wanted")).alias("present"))
+    return counts.where(F.col("copies") != F.col("present")).drop("present")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.operators.sieve import Sieve
 from scoreloom.schema import quoted
 
 ID, TEXT = "doc_id", "text"
@@ -25,12 +26,18 @@ def id_and_text(rows: DataFrame, id_col: str = ID, text_col: str = TEXT, *others
     return rows.select(F.col(quoted(id_col)).cast("long").alias(ID), text.alias(TEXT), *others).dropna(subset=ID)
 
 
-def repeat_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for every row of ``ids``, matched by ``doc_id``. Rows that share an id count once."""
-    uses = ids.groupBy(ID).agg(F.count("*").cast("int").alias("uses"))
-    matched = docs.select(F.col(ID).cast("long").alias(ID), F.struct("*").alias("row")).join(uses, ID)
-    single = matched.withColumn("copy", F.row_number().over(Window.partitionBy(ID).orderBy(ID))).where("copy = 1")
-    return single.select("row", F.explode(F.array_repeat(F.lit(0), "uses"))).select("row.*")
+def with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``docs``, in which each ``doc_id`` that ``changes`` lists has that many ``copies``, perhaps none, of one row.
+
+    The rows of all other ids stay as they are, and are not shuffled. ``changes`` is read twice, so pass it stored.
+    """
+    keyed = docs.select(F.col(ID).cast("long").alias(ID), F.struct("*").alias("row")).dropna(subset=ID)
+    candidates, untouched = Sieve.of(changes, ID).split(keyed)
+    is_first = F.row_number().over(Window.partitionBy(ID).orderBy(ID)) == 1
+    copies = F.when(F.col("copies").isNull(), 1).when(is_first, F.col("copies").cast("int")).otherwise(0)
+    counted = candidates.join(changes, ID, "left").withColumn("copies", copies)
+    repeated = counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
+    return untouched.select("row.*").union(repeated.select("row.*"))
 
 
 def as_bytes(corpus: DataFrame) -> DataFrame:
