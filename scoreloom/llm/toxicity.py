@@ -5,7 +5,9 @@ it. In training those probabilities are out-of-fold predictions, so a later mode
 be trusted on texts that they have not seen.
 
 Terms are whole words and word beginnings, which let a stem stand for all its inflections. A term's value is
-``log(1 + density)`` over the whole text, so neither one stray word nor sheer length makes a document toxic.
+``log(1 + density)`` over the whole text, so neither one stray word nor sheer length makes a document toxic. The
+penalty on a term's weight falls with its log-odds ratio, as in Wang and Manning, "Baselines and Bigrams" (2012), which
+keeps weight off terms that only happen to stand in toxic texts.
 """
 
 import json
@@ -33,8 +35,8 @@ TOXIC = "toxic"
 THRESHOLD = 0.5
 STEM_LENGTHS = range(4, 9)
 WORD_END = "$"
-# Densities are per hundred words, in a text that counts as this many words longer than it is.
-PADDING_WORDS = 40
+# A density is a count per DENSITY_WORDS, in a text that counts as PADDING_WORDS longer than it is.
+DENSITY_WORDS, PADDING_WORDS = 400, 40
 
 # Words that assign a text which is known to be toxic to a category, for label sets that have no categories.
 CATEGORY_SEEDS = {
@@ -58,7 +60,7 @@ class ChainSettings:
     max_terms: int = 512
     min_term_count: int = 3
     folds: int = 3
-    penalty: float = 0.1
+    penalty: float = 0.01
     seed: int = SEED
 
 
@@ -102,13 +104,14 @@ class ClassifierChain:
         with scratch_scope(docs.sparkSession):
             known = _known_labels(labels, label_cols, id_col)
             sample = materialize(_sample(id_and_text(docs, id_col, text_col), known, seeds, settings))
-            terms = _telling_terms(sample, len(names), settings)
+            terms, ratios = _telling_terms(sample, len(names), settings)
             rows, flags, folds = _examples(sample, terms, len(names))
 
-        links = []
+        scales = np.append((ratios / ratios.max(initial=0.0)) ** 2, np.ones(len(names)))
+        rows, links = rows._replace(value=rows.value * scales[rows.column]), []
         for name, wanted in zip(names, flags.T, strict=True):
             intercept, weights = fit_logistic(rows, wanted, np.ones(len(wanted), bool), settings.penalty)
-            links.append(Link(name, intercept, weights.tolist()))
+            links.append(Link(name, intercept, (weights * scales[: len(weights)]).tolist()))
             if len(links) < len(names):
                 rows = rows.with_column(out_of_fold_probabilities(rows, wanted, folds, settings.penalty))
         return cls(terms, tuple(links))
@@ -178,8 +181,8 @@ def _sample(
     return as_bytes(texts.select(TEXT, labels, fold))
 
 
-def _telling_terms(sample: DataFrame, n_labels: int, settings: ChainSettings) -> tuple[str, ...]:
-    """The terms that are most over-represented under any label, by their log-likelihood ratio."""
+def _telling_terms(sample: DataFrame, n_labels: int, settings: ChainSettings) -> tuple[tuple[str, ...], np.ndarray]:
+    """The terms that are most surely over-represented under some label, and their log-odds ratios under that label."""
 
     def vocabularies(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, labels, _ in rows:
@@ -198,15 +201,18 @@ def _telling_terms(sample: DataFrame, n_labels: int, settings: ChainSettings) ->
     def evidence(flag: str) -> Column:
         base, share = (totals[flag] + 0.5) / (totals["n"] + 1), (F.col(flag) + 0.5) / (F.col("n") + 1)
         divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
-        return F.when((F.col(flag) >= settings.min_term_count) & (share > base), F.col("n") * divergence)
+        ratio = F.log(share / (1 - share) * (1 - base) / base)
+        figures = F.struct((F.col("n") * divergence).alias("evidence"), ratio.alias("ratio"))
+        return F.when((F.col(flag) >= settings.min_term_count) & (share > base), figures)
 
     if not totals["n"]:
-        return ()
+        return (), np.empty(0)
     stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array(F.concat("word", F.lit(WORD_END)), *stems))).dropna()
-    strongest = F.array_max(F.array(*map(evidence, flags))).alias("evidence")
-    ranked = terms.groupBy("term").agg(*sums).select("term", strongest).dropna().orderBy(F.desc("evidence"), "term")
-    return tuple(row["term"] for row in ranked.limit(settings.max_terms).collect())
+    strongest = F.array_max(F.array(*map(evidence, flags))).alias("strongest")
+    judged = terms.groupBy("term").agg(*sums).select("term", strongest).dropna()
+    chosen = judged.orderBy(F.desc("strongest"), "term").limit(settings.max_terms).collect()
+    return tuple(term for term, _ in chosen), np.array([figures["ratio"] for _, figures in chosen])
 
 
 def _examples(sample: DataFrame, terms: tuple[str, ...], n_labels: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
@@ -234,7 +240,7 @@ def _densities(text: bytes, terms: tuple[str, ...]) -> np.ndarray:
     for chunks in word_slabs(text):
         np.add.at(counts, list(chain.from_iterable(filter(None, map(terms_of, chunks)))), 1)
         length += len(chunks)
-    return np.log1p(counts * (100 / length))
+    return np.log1p(counts * (DENSITY_WORDS / length))
 
 
 @lru_cache(maxsize=1)

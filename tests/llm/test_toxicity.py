@@ -34,7 +34,7 @@ def test_out_of_fold_probabilities_cannot_memorise_their_rows():
 
 def test_later_links_see_earlier_probabilities(spark):
     chain = ClassifierChain(("rude$",), (Link("first", -2.0, [3.0]), Link("second", -4.0, [0.0, 8.0])))
-    first = sigmoid(np.array([-2 + 3 * np.log(3), -2]))
+    first = sigmoid(np.array([-2 + 3 * np.log(9), -2]))
     found = to_frame(chain.predict(documents(spark, [(1, "RUDE!" + " x" * 9), (2, "prude")])).orderBy("doc_id"))
     assert list(found.first_probability) == approx(first)
     assert list(found.second_probability) == approx(sigmoid(8 * first - 4)) and list(found.is_toxic) == [True, False]
