@@ -129,7 +129,7 @@ def _directory(loads: DataFrame, bucket_bytes: int, depth_limit: int) -> DataFra
 
 
 def _chain(routed: DataFrame) -> DataFrame:
-    """The owner tasks: group each lane of a bucket by key and bytes. In a hot key's lanes, kept rows retain the text."""
+    """The owner tasks: group each lane of a bucket by key and bytes. Kept rows of a hot key retain their text."""
     same_key = ["bucket", "lane", "key"]
     by_bytes = Window.partitionBy(same_key).orderBy(TEXT, F.desc(ID))
     same_text = Window.partitionBy(*same_key, "chain")

@@ -33,15 +33,15 @@ def test_against_a_scan(spark, tmp_path, only_native, nothing_is_small, slop, li
     asked = small_table(spark, [(None,), ([],), *[(list(each),) for each in phrases] * 2], "words array<string>")
     found = PositionalIndex.open(docs, str(tmp_path)).search(asked, slop, lists, block_words)
     expected = [
-        (list(each), key, *span) for each in phrases for key, text in enumerate(texts) for span in scan(text, each, slop)
+        (list(run), key, *span) for run in phrases for key, text in enumerate(texts) for span in scan(text, run, slop)
     ]
     assert tuples(found) == sorted(expected)
 
 
 def test_odd_rows(spark, tmp_path, only_native):
-    rows = [(1, None), (2, ""), *[(3, "A b, c d x")] * 2, (4, "x " * 100_000 + "b c d"), (5, "É"), (6, "é"), (None, "é")]
+    rows = [(1, None), (2, ""), *[(3, "A b, c d x")] * 2, (4, "x " * 100_000 + "b c d"), (5, "É"), (6, "é")]
     items = [*[("first", "a b c d")] * 2, ("second", "B C D"), (None, "é"), ("blank", "?"), ("null", None)]
-    index = PositionalIndex.build(documents(spark, rows), str(tmp_path))
+    index = PositionalIndex.build(documents(spark, [*rows, (None, "é")]), str(tmp_path))
     found = find_contamination(index, documents(spark, items, "item_id string, text string"), window=3)
     assert tuples(found.select("doc_id", "n_words", "n_hit", "items", "spans", "contaminated")) == [
         (1, 0, 0, [], [], False),
