@@ -4,27 +4,30 @@ A numeric term matches if ``above < value <= up_to``, where a null bound is open
 text, and an intercept always matches. Overlapping terms all count, and a null value matches nothing.
 
 Both ways of matching give the key and, under each name in ``PARTS``, the summed log odds of its matching terms.
+Both add exactly and round once, so they agree to the last bit for any finite terms.
 """
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from fractions import Fraction
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreloom.functions.lookups import look_up, step_function
 from scoreloom.functions.numbers import finite
-from scoreloom.operators.joins import lookup_join, with_known_size
-from scoreloom.operators.ranking import with_weighted_position
+from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.ranking import PIECE, in_ordered_pieces
 from scoreloom.runtime import materialize
 from scoreloom.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
 
 INTERCEPT = "intercept"
 PARTS = (INTERCEPT, *FEATURES)
-
-# Running totals are kept in whole units, so that a term cancels exactly where its range ends.
-_UNITS_PER_LOG_ODDS = 2.0**60
+_LARGEST = Fraction(sys.float_info.max)
 
 
 def usable_terms(terms: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def match_by_expression(rows: DataFrame, key: str, terms: Sequence[Row]) -> Data
     """Match a short list of usable terms with one expression per feature, and so without a shuffle."""
     of = {name: [term for term in terms if term["feature"] == name] for name in PARTS}
     sums = {
-        INTERCEPT: F.lit(math.fsum(term["log_odds"] for term in of[INTERCEPT])),
+        INTERCEPT: F.lit(_exact_sum(term["log_odds"] for term in of[INTERCEPT])),
         **{name: _step_sums(name, of[name]) for name in NUMERIC_FEATURES},
         **{name: _category_sums(name, of[name]) for name in CATEGORIES},
     }
@@ -53,12 +56,9 @@ def match_by_join(rows: DataFrame, key: str, terms: DataFrame) -> DataFrame:
     texts = {name: _spelling(name) for name in NUMERIC_FEATURES} | {INTERCEPT: F.lit("")}
     cells = materialize(rows.withColumns(texts).unpivot(key, list(PARTS), "feature", "value").dropna(subset="value"))
 
-    value = F.when(F.col("feature") == INTERCEPT, "").otherwise(F.col("category")).alias("value")
-    exact = terms.where(~_is_numeric()).groupBy("feature", value).agg(F.sum("log_odds").alias("log_odds"))
-    sums = exact.unionByName(_range_sums(cells.where(_is_numeric()), terms.where(_is_numeric())))
-
     cell = F.concat("feature", F.lit("="), "value").alias("cell")
-    matched = lookup_join(cells.select(key, "feature", cell), with_known_size(sums.select(cell, "log_odds")), "cell")
+    sums = materialize(_sweep(_stops(cells.select("feature", "value", cell).distinct(), terms)))
+    matched = lookup_join(cells.select(key, "feature", cell), sums, "cell")
     return matched.groupBy(key).pivot("feature", PARTS).sum("log_odds").fillna(0.0, PARTS)
 
 
@@ -66,11 +66,15 @@ def _is_numeric() -> Column:
     return F.col("feature").isin(*NUMERIC_FEATURES)
 
 
+def _exact_sum(numbers: Iterable[float]) -> float:
+    return float(max(-_LARGEST, min(sum(map(Fraction, numbers)), _LARGEST)))
+
+
 def _step_sums(feature: str, terms: Sequence[Row]) -> Column:
     """The bounds of all terms cut the axis into steps, and a term covers a step if it holds the step's upper end."""
     edges = sorted({term[side] for term in terms for side in ("above", "up_to") if math.isfinite(term[side])})
     sums = [
-        math.fsum(term["log_odds"] for term in terms if term["above"] < end <= term["up_to"])
+        _exact_sum(term["log_odds"] for term in terms if term["above"] < end <= term["up_to"])
         for end in (*edges, math.inf)
     ]
     return step_function(feature, edges, sums)
@@ -81,18 +85,47 @@ def _category_sums(feature: str, terms: Sequence[Row]) -> Column:
     for term in terms:
         if term["category"] is not None:
             by_category[term["category"]].append(term["log_odds"])
-    return look_up({text: math.fsum(each) for text, each in by_category.items()}, F.col(feature), "double")
-
-
-def _range_sums(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    """A sweep along each axis, where a term enters the running total past its lower bound and leaves past its upper."""
-    units = (F.col("log_odds") * _UNITS_PER_LOG_ODDS).cast("decimal(38, 0)")
-    changes = terms.select("feature", F.stack(F.lit(2), "above", units, "up_to", -units).alias("at", "change"))
-    values = cells.select("feature", F.col("value").try_cast("double"), F.lit(0))
-    stops = changes.union(values).groupBy("feature", "at").agg(F.sum("change").alias("change"))
-    total = F.col("position").cast("double") / _UNITS_PER_LOG_ODDS
-    swept = with_weighted_position(stops, ["feature"], ["at"], "change")
-    return swept.select("feature", _spelling("at").alias("value"), total.alias("log_odds"))
+    return look_up({text: _exact_sum(each) for text, each in by_category.items()}, F.col(feature), "double")
+
+
+def _stops(cells: DataFrame, terms: DataFrame) -> DataFrame:
+    """Cells and terms along one axis, ``at``: each term enters before the cells it matches and leaves after them."""
+
+    def at(number: Column, text: Column, turn: Column) -> Column:
+        place = (F.when(_is_numeric(), number + 0.0).alias("number"), F.when(~_is_numeric(), text).alias("text"))
+        return F.struct("feature", *place, turn.alias("turn")).alias("at")
+
+    category = F.when(F.col("feature") == INTERCEPT, "").otherwise(F.col("category"))
+    enters = terms.select(at(F.col("above"), category, F.when(_is_numeric(), 1).otherwise(-1)), "log_odds")
+    leaves = terms.select(at(F.col("up_to"), category, F.lit(1)), -F.col("log_odds"))
+    asked = cells.select(at(F.col("value").try_cast("double"), F.col("value"), F.lit(0)), "cell")
+    return enters.union(leaves).unionByName(asked, allowMissingColumns=True)
+
+
+def _sweep(stops: DataFrame) -> DataFrame:
+    """Each cell's running total, from ordered pieces that are summed in parallel.
+
+    No Spark type holds every sum of doubles exactly, and a term must cancel without a trace, so tasks add fractions.
+    """
+    pieces = materialize(in_ordered_pieces(stops, "at")).select(PIECE, "at.*", "cell", "log_odds").groupBy(PIECE)
+
+    def add_up(piece: pa.Table) -> pa.Table:
+        total = sum(map(Fraction, piece["log_odds"].drop_null().to_pylist()))
+        return pa.table({"piece": piece[PIECE][:1], "total": [str(total)]})
+
+    totals = dict(sorted(pieces.applyInArrow(add_up, "piece int, total string").collect()))
+    before = dict(zip(totals, accumulate(map(Fraction, totals.values()), initial=Fraction(0)), strict=False))
+
+    def walk(piece: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("feature", "number", "text", "turn")]
+        piece = piece.sort_by(order, null_placement="at_start")
+        changes = map(Fraction, piece["log_odds"].drop_null().to_pylist())
+        running = accumulate(changes, initial=before[piece[PIECE][0].as_py()])
+        rounded = pa.array([float(max(-_LARGEST, min(total, _LARGEST))) for total in running])
+        passed = piece["log_odds"].is_valid().to_numpy().cumsum()
+        return pa.table({"cell": piece["cell"], "log_odds": rounded.take(passed)}).drop_null()
+
+    return pieces.applyInArrow(walk, "cell string, log_odds double")
 
 
 def _spelling(number: str) -> Column:

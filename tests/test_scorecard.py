@@ -30,3 +30,19 @@ def test_requests_answered_by_a_join(spark, monkeypatch, request, folder):
     monkeypatch.setattr(scorecard, "MAX_INLINE_TERMS", 0)
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(scoring.scorecard_requests(spark, data_dir), sql_table(scoring_sql.SCORECARD_ANSWERS, data_dir))
+
+
+def test_inert_terms_change_nothing_however_large_the_others(spark):
+    ranges = [(0.0, 2.0, 1e20), (1.0, 9.0, 0.1), (1.0, 3.0, -1e20), *[(4.0, 5.0, 1e308)] * 2, (9.0, 99.0, 5e-324)]
+    terms = [{"feature": "amount", "above": low, "up_to": high, "log_odds": add} for low, high, add in ranges]
+    terms += [{"feature": "channel_id", "category": "", "log_odds": add} for add in (1e20, 0.3, -1e20)]
+    inert = [{"feature": "product_id", "category": f"unused {number}", "log_odds": 1.0} for number in range(501)]
+    values = [(number, number + 0.5, "" if number % 2 else None) for number in range(10)]
+    rows = select_features(small_table(spark, values, "id int, amount double, channel_id string"), "id")
+
+    short, long = (
+        scorecard.Scorecard.from_terms(made_up.frame(spark, "scorecard_terms", each)) for each in (terms, terms + inert)
+    )
+    assert isinstance(short.terms, list) and not isinstance(long.terms, list)
+    assert tuples(long.respond(rows, "id")) == tuples(short.respond(rows, "id"))
+    assert tuples(long.reasons(rows, "id")) == tuples(short.reasons(rows, "id"))
