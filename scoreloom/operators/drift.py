@@ -1,5 +1,9 @@
 """Whether the rows being scored still look like those that the bins and weights were learned from."""
 
+import math
+import sys
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,9 @@ def population_stability(training: ValueCounts, arriving: ValueCounts) -> DataFr
     """Compare two counts of the same series in the training bins; one row per series that has a training value.
 
     ``stability_index`` is 0 for equal shares in every bin, and above 0.25 usually calls for retraining. It is the
-    information value of telling the two groups apart. ``out_of_range`` counts the arriving values outside the
-    training range. The index puts them in the nearest bin, but the classifiers give them no weight at all.
+    information value of telling the two groups apart. Three bins are added to the deciles, so that a flag or a constant
+    can drift too: the training minimum by itself, and all values below and above the training range. ``out_of_range``
+    counts the arrivals in the last two, to which the classifiers give no weight at all.
     """
     bins = woe.fit_bins(training)
     marked = training.table.withColumn("bad", F.lit(0)).unionByName(arriving.table.withColumn("bad", F.col("rows")))
@@ -22,5 +27,11 @@ def population_stability(training: ValueCounts, arriving: ValueCounts) -> DataFr
         F.sum("bad").alias("arrivals"),
         F.sum(F.when(~F.col("number").between(low, high), F.col("bad")).otherwise(0)).alias("out_of_range"),
     )
-    indexes = woe.weigh_bins(both, bins).groupBy("feature").agg(F.sum("iv").alias("stability_index"))
+    weighed = woe.weigh_bins(both, {key: _open_ended(each) for key, each in bins.items()})
+    indexes = weighed.groupBy("feature").agg(F.sum("iv").alias("stability_index"))
     return ranges.join(indexes, "feature", "left").fillna({"stability_index": 0.0})
+
+
+def _open_ended(bins: woe.Bins) -> woe.Bins:
+    just_below = math.nextafter(bins.edges[0], -sys.float_info.max)
+    return replace(bins, edges=[-sys.float_info.max, just_below, *bins.edges, sys.float_info.max])

@@ -9,6 +9,7 @@ import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.lookups import constant_array, count_below
 from scoreloom.operators.value_counts import ValueCounts
+from scoreloom.runtime import run_together
 
 HALF = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), HALF, Fraction(3, 4))
@@ -101,18 +103,22 @@ def exact_quantiles(
 
 
 def approximate_quantiles(values: ValueCounts, fractions: Sequence[Fraction]) -> dict[Hashable, Quantiles]:
-    """As ``exact_quantiles``, from one pass over unweighted ``list_values``: within 0.02% in rank, extremes exact."""
-    sketches = values.table.groupBy("series").agg(
-        F.count("number"),
-        F.count_if(F.col("number").isNull()),
-        F.min("number"),
-        F.max("number"),
-        F.percentile_approx("number", constant_array(map(float, (HALF, *fractions)), "double"), SKETCH_ACCURACY),
+    """As ``exact_quantiles``, for unweighted ``list_values``: within 0.02% in rank, and exact at the extremes.
+
+    ``approxQuantile`` merges the sketches of the input splits as a tree, so no task has to take in all of them.
+    """
+    totals = values.table.groupBy("series").agg(
+        F.count("number"), F.count_if(F.col("number").isNull()), F.min("number"), F.max("number")
     )
-    quantiles = {}
-    for key, ((_, size, missing, low, high, estimates),) in values.collect(sketches).items():
+    by_series = [F.when(F.col("series") == at, F.col("number")).alias(str(at)) for at in values.series.values()]
+    wide, wanted = values.table.select(by_series), (HALF, *fractions)
+    sketch = partial(wide.approxQuantile, wide.columns, [float(at) for at in wanted], 1 / SKETCH_ACCURACY)
+    counted, estimated = run_together(wide.sparkSession, [partial(values.collect, totals), sketch])
+
+    quantiles, estimates = {}, dict(zip(values.series, estimated, strict=True))
+    for key, ((_, size, missing, low, high),) in counted.items():
         if size:
-            found = dict(zip((HALF, *fractions), estimates, strict=True)) | {0: low, 1: high}
+            found = dict(zip(wanted, estimates[key], strict=True)) | {0: low, 1: high}
             quantiles[key] = Quantiles(size, missing, found[HALF], tuple(found[at] for at in fractions))
     return quantiles
 

@@ -128,7 +128,7 @@ def fit_evidence(counts: ValueCounts, bins: int = BINS, min_share: float = MIN_S
 def with_numeric_weights(rows: DataFrame, evidence: Mapping[str, Evidence]) -> DataFrame:
     """Add ``<feature>_woe``, the weight of the value's bin, or 0 outside the fitted range.
 
-    Each new column carries the feature's information value as metadata, for ``informative_columns``.
+    Each new column carries the feature's information value as metadata.
     """
     values, weights = {}, {}
     for name, each in evidence.items():
@@ -149,14 +149,6 @@ def with_category_weights(rows: DataFrame, weighed: DataFrame, features: Sequenc
     return encoded.fillna(0.0, [f"{name}_woe" for name in features])
 
 
-def informative_columns(encoded: DataFrame, threshold: float = IV_THRESHOLD) -> list[str]:
-    """The weight columns whose information value reaches the threshold, in table order. There may be none."""
-    values = {field.name: field.metadata[IV_METADATA] for field in encoded.schema if IV_METADATA in field.metadata}
-    if not values:
-        raise ValueError("No column carries an information value; encode with with_numeric_weights first.")
-    return [name for name, iv in values.items() if iv >= threshold]
-
-
 def informative(evidence: Mapping[str, Evidence], threshold: float = IV_THRESHOLD) -> dict[str, Evidence]:
     """The features whose information value reaches the threshold, in the given order."""
     return {name: each for name, each in evidence.items() if each.iv >= threshold}

@@ -116,12 +116,17 @@ JOIN ({vocabulary(CUSTOMER_TRAINING_SET)}) USING (feature) WHERE coalesce(value
 
 REQUEST_DRIFT = f"""{_OVER_CUSTOMERS},
 arriving AS (
-    SELECT feature, value < sorted[1] OR value > sorted[-1] AS is_outside,
-        least(greatest(coalesce(value, fill), sorted[1]), sorted[-1]) AS value
+    SELECT feature, value < sorted[1] OR value > sorted[-1] AS is_outside, coalesce(value, fill) AS value
     FROM ({_REQUEST_NUMBERS}) JOIN series USING (feature)),
+placed AS (
+    SELECT feature, is_arrival, if(value < list_min(cuts), -1, len([cut FOR cut IN cuts IF cut < value])) AS bin,
+        count(*) OVER (PARTITION BY feature, is_arrival) AS size
+    FROM (SELECT feature, value, false AS is_arrival FROM filled UNION ALL SELECT feature, value, true FROM arriving)
+    JOIN (SELECT feature, list(edge) AS cuts FROM edges GROUP BY feature) USING (feature)),
 shares AS (
-    SELECT feature, greatest(total / n, 1e-6) AS expected, greatest(avg(({_IN_BIN})::INT), 1e-6) AS seen
-    FROM weighed JOIN features USING (feature) JOIN arriving USING (feature) GROUP BY feature, bin, total, n)
+    SELECT feature, greatest(sum(1 / size) FILTER (NOT is_arrival), 1e-6) AS expected,
+        greatest(sum(1 / size) FILTER (is_arrival), 1e-6) AS seen
+    FROM placed WHERE feature IN (SELECT feature FROM arriving) GROUP BY feature, bin)
 SELECT feature, count(value) AS arrivals, count(*) FILTER (is_outside) AS out_of_range,
     (SELECT coalesce(sum((seen - expected) * ln(seen / expected)), 0) FROM shares WHERE shares.feature = f.feature)
         AS stability_index

@@ -42,13 +42,13 @@ def test_an_edge_belongs_to_the_lower_bin_and_outside_values_weigh_nothing(spark
     assert column(woe.with_numeric_weights(rows, {"x": evidence}), "x_woe", "id") == [0, 2, 2, -3, -3, 0, -3]
 
 
-def test_selection_reads_the_information_value_from_the_columns(spark):
+def test_selection_keeps_the_threshold_and_the_columns_carry_their_information_value(spark):
     rows = small_table(spark, [(1.0, 1.0, 1.0)], "weak double, edge double, strong double")
     values = {"weak": 0.019, "edge": 0.02, "strong": 0.4}
     evidence = {name: woe.Evidence([0.0, 2.0], 1.0, 1, [0.1], iv) for name, iv in values.items()}
-    assert woe.informative_columns(woe.with_numeric_weights(rows, evidence)) == ["edge_woe", "strong_woe"]
-    with pytest.raises(ValueError, match="information value"):
-        woe.informative_columns(rows)
+    assert list(woe.informative(evidence)) == ["edge", "strong"]
+    encoded = woe.with_numeric_weights(rows, evidence).schema
+    assert {name: encoded[f"{name}_woe"].metadata[woe.IV_METADATA] for name in values} == values
 
 
 def test_null_categories_count_in_the_totals_only(spark):
