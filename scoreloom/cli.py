@@ -11,10 +11,10 @@ from scoreloom.functions.scores import SCALES
 from scoreloom.operators.features import clean_transactions, labelled_customers
 from scoreloom.operators.scorecard import Scorecard
 from scoreloom.operators.segments import LABEL_RULES
-from scoreloom.plans import feed, ingest, prepare, profile, score, train
+from scoreloom.plans import backtest, feed, ingest, prepare, profile, score, train
 from scoreloom.runtime import build_session
-from scoreloom.schema import CUSTOMER, ROW_ORDER
-from scoreloom.sources import inputs
+from scoreloom.schema import CUSTOMER, ROW_ORDER, USUAL_COLUMNS, RawColumns
+from scoreloom.sources import csv_exports, inputs
 from scoreloom.sources.workspace import Workspace
 from scoreloom.streaming import requests as request_streams
 from scoreloom.streaming import transactions as transaction_streams
@@ -42,7 +42,16 @@ OPTIONS = {
     "scale": {"choices": tuple(SCALES), "default": "coded", "help": "600 points mean a risk of 95%% or of 5%%"},
     "risky-segment": {"choices": tuple(LABEL_RULES), "default": "most_engaged", "help": "segment to label high risk"},
     "holdout-by": {"choices": (ROW_ORDER, CUSTOMER), "default": ROW_ORDER, "help": "hold out rows or whole customers"},
-    "table": {"required": True, "help": "a table of the workspace, such as run_log or profile/profile_describe"},
+    "strict-times": {"action": "store_true", "help": "stop, and save nothing, if a payment has an invalid time"},
+    "time-column": {"default": USUAL_COLUMNS.time, "help": "column of the transactions' time"},
+    "customer-column": {"default": USUAL_COLUMNS.customer, "help": "column of the transactions' customer"},
+    "amount-column": {"default": USUAL_COLUMNS.amount, "help": "column of the transactions' amount"},
+    "train-missing": {
+        "nargs": 2,
+        "metavar": ("TRANSACTIONS", "LABELS"),
+        "help": "Parquet tables from which to first build the history and the models that the workspace lacks",
+    },
+    "table": {"required": True, "help": "a table of the workspace, such as run_log or answers/responses"},
     "rows": {"type": int, "default": 50, "help": "number of rows to print"},
 }
 
@@ -52,6 +61,12 @@ def _ingest(args: Namespace, workspace: Workspace) -> None:
     ingest.ingest_exports(args.exports, workspace)
 
 
+def _describe_exports(args: Namespace, workspace: Workspace) -> None:
+    """Summarize every numeric column of every raw CSV export."""
+    lines = csv_exports.read_export_lines(workspace.spark, args.exports)
+    workspace.table("export_summary").replace(csv_exports.describe_numeric_columns(lines))
+
+
 def _profile(args: Namespace, workspace: Workspace) -> None:
     """Write the exploratory report on raw transactions, and print its summary."""
     raw = _transactions(args, workspace)
@@ -66,7 +81,7 @@ def _prepare(args: Namespace, workspace: Workspace) -> None:
 def _export(args: Namespace, workspace: Workspace) -> None:
     """Write the processed table as CSV, and print the folder of the files."""
     prepare.export_csv(workspace.processed.read(), workspace)
-    print(workspace.processed_csv.latest().path)
+    print(workspace.processed_csv.latest())
 
 
 def _train(args: Namespace, workspace: Workspace) -> None:
@@ -82,7 +97,14 @@ def _train_classifiers(args: Namespace, workspace: Workspace) -> None:
 
 def _train_loans(args: Namespace, workspace: Workspace) -> None:
     """Train and save the loan amount and loan duration regressors."""
-    train.train_loans(_transactions(args, workspace), workspace, holdout_by=args.holdout_by)
+    raw = _transactions(args, workspace)
+    columns = RawColumns(args.time_column, args.customer_column, args.amount_column)
+    train.train_loans(raw, workspace, train.DEFAULT_SETTINGS, args.holdout_by, columns, args.strict_times)
+
+
+def _predict_loans(args: Namespace, workspace: Workspace) -> None:
+    """Predict a loan amount and duration for raw transactions with the saved regressors."""
+    workspace.table("loan_predictions").replace(score.predict_loans(_transactions(args, workspace), workspace))
 
 
 def _history(args: Namespace, workspace: Workspace) -> None:
@@ -91,18 +113,27 @@ def _history(args: Namespace, workspace: Workspace) -> None:
 
 
 def _refresh(args: Namespace, workspace: Workspace) -> None:
-    """Upsert the feed's new batches into the stored ledger, and bring the customer history up to date."""
+    """Upsert the feed's new deliveries into the stored ledger, and bring the customer history up to date."""
     deliveries = inputs.read_parquet(workspace.spark, args.feed, "txn_feed")
     feed.refresh_history(_transactions(args, workspace), deliveries, workspace)
 
 
 def _score(args: Namespace, workspace: Workspace) -> None:
-    """Answer a batch of requests, replacing the response and reject tables."""
+    """Answer a batch of requests, replacing the responses and rejects of the batch before."""
     if args.request_format == "jsonl":
         requests = inputs.read_request_lines(workspace.spark, args.requests)
     else:
         requests = inputs.read_parquet(workspace.spark, args.requests, "score_requests")
-    score.score_requests(requests, _scorer(args, workspace), workspace)
+    if args.train_missing:
+        raw = inputs.read_ledger(workspace.spark, args.train_missing[0])
+        labels = inputs.read_parquet(workspace.spark, args.train_missing[1], "risk_labels")
+        score.train_missing_models(raw, labels, workspace, train.DEFAULT_SETTINGS)
+        if not workspace.history.stored.exists():
+            score.publish_history(raw, workspace)
+    if args.scorecard:
+        score.score_requests(requests, _scorecard(args.scorecard, args.scale, workspace), workspace)
+    else:
+        score.score_requests(requests, workspace.models.predictors(SCALES[args.scale]), workspace)
 
 
 def _score_portfolio(args: Namespace, workspace: Workspace) -> None:
@@ -110,10 +141,27 @@ def _score_portfolio(args: Namespace, workspace: Workspace) -> None:
     score.score_portfolio(_transactions(args, workspace), _scorecard(args.terms, args.scale, workspace), workspace)
 
 
+def _replay(args: Namespace, workspace: Workspace) -> None:
+    """Back-test a scorecard on every past payment, against the history as it stood just before."""
+    backtest.replay_ledger(_transactions(args, workspace), _scorecard(args.terms, args.scale, workspace), workspace)
+
+
+def _migrate_bands(args: Namespace, workspace: Workspace) -> None:
+    """Merge the feed, rescore all customers, and count the moves between risk bands."""
+    deliveries = inputs.read_parquet(workspace.spark, args.feed, "txn_feed")
+    labels = inputs.read_parquet(workspace.spark, args.labels, "risk_labels")
+    backtest.migrate_bands(_transactions(args, workspace), deliveries, labels, workspace, SCALES[args.scale])
+
+
 def _stream_answers(args: Namespace, workspace: Workspace) -> None:
     """Answer arriving requests, each exactly once."""
-    requests, scorer = _stream(args, workspace, "score_requests"), _scorer(args, workspace)
-    request_streams.answer_requests(requests, scorer, workspace, args.interval).awaitTermination()
+    requests = _stream(args, workspace, "score_requests")
+    if args.scorecard:
+        scorecard = _scorecard(args.scorecard, args.scale, workspace)
+        stream = request_streams.answer_requests(requests, scorecard, workspace, args.interval)
+    else:
+        stream = request_streams.answer_with_saved_models(requests, workspace, SCALES[args.scale], args.interval)
+    stream.awaitTermination()
 
 
 def _stream_outcomes(args: Namespace, workspace: Workspace) -> None:
@@ -144,7 +192,7 @@ def _show(args: Namespace, workspace: Workspace) -> None:
         "profile": lambda: profile.read_section(workspace, section or "profile_columns"),
         transaction_streams.ALERTS: lambda: transaction_streams.read_alerts(workspace),
     }
-    readers.get(name, workspace.table(name).read)().show(args.rows, truncate=False)
+    readers.get(name, lambda: workspace.table(name).read_all({section: None})[0])().show(args.rows, truncate=False)
 
 
 def _superseded(args: Namespace, workspace: Workspace) -> None:
@@ -154,19 +202,24 @@ def _superseded(args: Namespace, workspace: Workspace) -> None:
 
 
 _LEDGER = ("transactions", "format")
+_COLUMNS = ("time-column", "customer-column", "amount-column")
 _STREAM = ("inbox", "interval", "files-per-batch")
 COMMANDS = {
     "ingest": (_ingest, "exports"),
+    "describe-exports": (_describe_exports, "exports"),
     "profile": (_profile, *_LEDGER),
     "prepare": (_prepare, *_LEDGER, "risky-segment"),
     "export": (_export,),
     "train": (_train, *_LEDGER),
     "train-classifiers": (_train_classifiers, *_LEDGER, "labels"),
-    "train-loans": (_train_loans, *_LEDGER, "holdout-by"),
+    "train-loans": (_train_loans, *_LEDGER, "holdout-by", "strict-times", *_COLUMNS),
+    "predict-loans": (_predict_loans, *_LEDGER),
     "history": (_history, *_LEDGER),
     "refresh": (_refresh, *_LEDGER, "feed"),
-    "score": (_score, "requests", "request-format", "scorecard", "scale"),
+    "score": (_score, "requests", "request-format", "scorecard", "scale", "train-missing"),
     "score-portfolio": (_score_portfolio, *_LEDGER, "terms", "scale"),
+    "replay": (_replay, *_LEDGER, "terms", "scale"),
+    "migrate-bands": (_migrate_bands, *_LEDGER, "feed", "labels", "scale"),
     "stream-answers": (_stream_answers, *_STREAM, "scorecard", "scale"),
     "stream-outcomes": (_stream_outcomes, *_STREAM),
     "stream-history": (_stream_history, *_STREAM),
@@ -189,12 +242,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status. A missing input is reported in one line, with status 1."""
+    """Run one job and return the exit status. A missing or refused input is reported in one line, with status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.run(args, Workspace(build_session(), args.workspace.rstrip("/")))
-    except FileNotFoundError as error:
+    except (FileNotFoundError, train.UnreadableTimes) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -210,11 +263,5 @@ def _stream(args: Namespace, workspace: Workspace, table: str) -> DataFrame:
     return inputs.read_stream(workspace.spark, args.inbox, table, args.files_per_batch)
 
 
-def _scorer(args: Namespace, workspace: Workspace) -> score.Scorer:
-    if args.scorecard:
-        return _scorecard(args.scorecard, args.scale, workspace)
-    return workspace.models.predictors(SCALES[args.scale])
-
-
 def _scorecard(path: str, scale: str, workspace: Workspace) -> Scorecard:
     return Scorecard.from_terms(inputs.read_parquet(workspace.spark, path, "scorecard_terms"), SCALES[scale])

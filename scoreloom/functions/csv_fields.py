@@ -11,8 +11,8 @@ _FIELD = rf"({_QUOTED}|[^,]*+),"
 
 
 def clean_line(line: Column) -> Column:
-    """The line without a leading byte-order mark and trailing carriage returns."""
-    return F.rtrim(F.ltrim(line, F.lit(BYTE_ORDER_MARK)), F.lit("\r"))
+    """The line without one leading byte-order mark and any trailing carriage returns."""
+    return F.rtrim(F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line), F.lit("\r"))
 
 
 def split_fields(line: Column) -> Column:

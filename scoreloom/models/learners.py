@@ -12,7 +12,7 @@ from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,6 @@ _CLASSIFIER_COLUMNS = {"predictionCol": PREDICTION, "probabilityCol": PROBABILIT
 MAX_SOLVER_ITERATIONS = 1_000
 # Spark's default stops while probabilities are still off in the fourth digit.
 SOLVER_TOLERANCE = 1e-13
-MAX_ROTATED_WIDTH = 1_000
 ANCHOR_DISTANCE = 1e12
 # Every task carries the trees grown since the last checkpoint, so checkpoints come more often than Spark's default.
 _TREE_PARAMS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255, "checkpointInterval": 4, "seed": SEED}
@@ -44,27 +43,21 @@ class Logistic:
     """Minimizes ``c`` times the summed log loss plus half the squared coefficients; the intercept is free."""
 
     name: ClassVar[str] = "logistic"
+    # Whether cross-validation scores a fold even if the other folds hold only one class.
+    scores_untrained_folds: ClassVar[bool] = False
 
     c: float = 1.0
 
     @staticmethod
     def fit_grid(grid: Sequence["Logistic"], vectors: DataFrame, classes: ClassCounts, width: int) -> list[Stages]:
-        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts.
-
-        One-hot blocks and related amounts are nearly collinear, which would cost the solver hundreds of passes. So
-        the vectors are rotated onto their principal axes, which changes neither the penalty nor the optimum. Together
-        with ``_scale_anchors`` this leaves about twenty passes, unless the classes can be separated perfectly.
-        """
+        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts."""
         if not (classes.has_both and width):
             return [constant(classes.bad / max(classes.rows, 1))] * len(grid)
-        rows = for_iterating(vectors.select(VECTOR, LABEL), classes.rows)
-        rotation = [PCA(k=width, inputCol=VECTOR, outputCol="_rotated").fit(rows)] if width <= MAX_ROTATED_WIDTH else []
-        features = "_rotated" if rotation else VECTOR
-        rotated = PipelineModel(rotation).transform(rows).select(features, LABEL, F.lit(1.0).alias("weight"))
+        rows = for_iterating(vectors.select(VECTOR, LABEL, F.lit(1.0).alias("weight")), classes.rows)
 
         def fit(candidate: Logistic) -> Stages:
             regression = LogisticRegression(
-                featuresCol=features,
+                featuresCol=VECTOR,
                 labelCol=LABEL,
                 weightCol="weight",
                 regParam=1 / (candidate.c * classes.rows),
@@ -74,7 +67,7 @@ class Logistic:
                 **_CLASSIFIER_COLUMNS,
             )
             anchors = _scale_anchors(rows.sparkSession, width, candidate.c, classes)
-            return [*rotation, regression.fit(rotated.union(anchors))]
+            return [regression.fit(rows.union(anchors))]
 
         return run_together(rows.sparkSession, [partial(fit, candidate) for candidate in grid])
 
@@ -84,6 +77,7 @@ class Boosted:
     """Gradient-boosted trees of up to 32 leaves with at least 20 rows each."""
 
     name: ClassVar[str] = "boosted"
+    scores_untrained_folds: ClassVar[bool] = True
 
     trees: int = 100
     learning_rate: float = 0.1
@@ -131,13 +125,10 @@ def constant(value: float) -> Stages:
 
 def logistic_coefficients(stages: Stages) -> tuple[float, list[float]] | None:
     """The intercept and the coefficient of each vector position of ``Logistic`` stages; None for a constant."""
-    *rotation, regression = stages
+    (regression,) = stages
     if isinstance(regression, SQLTransformer):
         return None
-    coefficients = regression.coefficients.toArray()
-    for axes in rotation:
-        coefficients = axes.pc.toArray() @ coefficients
-    return regression.intercept, coefficients.tolist()
+    return regression.intercept, regression.coefficients.toArray().tolist()
 
 
 def _scale_anchors(spark: SparkSession, width: int, c: float, classes: ClassCounts) -> DataFrame:

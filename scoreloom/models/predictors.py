@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import finite
-from scoreloom.functions.scores import CODED_SCALE, ScoreScale, clip, response_fields
+from scoreloom.functions.scores import CODED_SCALE, ScoreScale, clip, response_fault, response_fields
+from scoreloom.models.derivation import split_derivation
 from scoreloom.models.learners import PREDICTION, PROBABILITIES
+from scoreloom.operators.requests import REASON
 
 RAW_OUTPUTS = ("probability", "raw_amount", "raw_duration")
 
@@ -33,15 +35,22 @@ class Predictors(ABC):
         """Add the unrounded ``RAW_OUTPUTS``."""
 
     def respond(self, rows: DataFrame, key: str) -> DataFrame:
-        """The key, the unrounded probability, the six response fields, and whether the rules had to stand in."""
-        fields = response_fields(*map(F.col, RAW_OUTPUTS), self.scale)
-        fields["fallback"] = F.lit(isinstance(self, AmountRules))
+        """The key, the unrounded probability, the six response fields, and whether the rules had to stand in.
+
+        ``reject_reason`` is set where the outputs cannot become a response, as when an offer overflows its column.
+        """
+        outputs = [F.col(name) for name in RAW_OUTPUTS]
+        fields = response_fields(*outputs, self.scale)
+        fields |= {"fallback": F.lit(isinstance(self, AmountRules)), REASON: response_fault(*outputs)}
         return self.predict(rows).select(key, "probability", *(value.alias(name) for name, value in fields.items()))
 
 
 @dataclass(frozen=True)
 class ModelPredictors(Predictors):
-    """A classifier, after which the set is named, and the two loan regressors."""
+    """A classifier, after which the set is named, and the two loan regressors.
+
+    Their deriving stages are skipped, since a request's statistics come from the stored history.
+    """
 
     name: str
     risk: PipelineModel
@@ -51,7 +60,7 @@ class ModelPredictors(Predictors):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         for model, output in zip((self.risk, self.amount, self.duration), RAW_OUTPUTS, strict=True):
-            rows = predict(model, rows, output)
+            rows = predict(split_derivation(model)[1], rows, output)
         return rows
 
 

@@ -12,16 +12,33 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import finite, varies
 from scoreloom.functions.times import date_parts, parse_time
 from scoreloom.operators.joins import lookup_join, with_known_size
-from scoreloom.schema import CATEGORIES, CUSTOMER, FEATURES, LABEL, MONEY, ROW_ORDER, TIME, TIME_TEXT
+from scoreloom.schema import (
+    CATEGORIES,
+    CUSTOMER,
+    FEATURES,
+    LABEL,
+    MONEY,
+    ROW_ORDER,
+    TIME,
+    TIME_TEXT,
+    USUAL_COLUMNS,
+    RawColumns,
+    quoted,
+)
 
 SPREAD = "std_txn_amount"
 SPREAD_DECIMALS = 4
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Null the non-finite amounts, and replace the time text by ``txn_time``, which is null for invalid text."""
+def with_usual_names(raw: DataFrame, columns: RawColumns) -> DataFrame:
+    """Copy the time, customer and amount of raw transactions to the names that all jobs know them by."""
+    return raw.withColumns({usual: F.col(quoted(own)) for usual, own in zip(USUAL_COLUMNS, columns, strict=True)})
+
+
+def clean_transactions(raw: DataFrame, time: str = TIME_TEXT) -> DataFrame:
+    """Null the non-finite amounts, and replace the ``time`` text by ``txn_time``, which is null for invalid text."""
     cleaned = {name: finite(name) for name in MONEY if name in raw.columns}
-    return raw.withColumns({**cleaned, TIME_TEXT: parse_time(F.col(TIME_TEXT))}).withColumnRenamed(TIME_TEXT, TIME)
+    return raw.withColumns({**cleaned, time: parse_time(F.col(quoted(time)))}).withColumnRenamed(time, TIME)
 
 
 def with_date_parts(rows: DataFrame, time: str = TIME) -> DataFrame:
@@ -50,14 +67,19 @@ def last_known(columns: Sequence[str], order: str = ROW_ORDER) -> list[Column]:
     return [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in columns]
 
 
-def customer_history(transactions: DataFrame, key: str = CUSTOMER) -> DataFrame:
+def customer_history(transactions: DataFrame, key: str = CUSTOMER, amount: str = "amount") -> DataFrame:
     """The amount statistics of every customer, which scoring looks up. Raw transactions will do as input."""
-    return per_customer(transactions, *amount_statistics(), key=key)
+    return per_customer(transactions, *amount_statistics(amount), key=key)
+
+
+def with_customer_statistics(rows: DataFrame, key: str = CUSTOMER, amount: str = "amount") -> DataFrame:
+    """Add the amount statistics of the row's customer over the whole input."""
+    return lookup_join(rows, customer_history(rows, key, amount), key)
 
 
-def enrich(transactions: DataFrame, key: str = CUSTOMER) -> DataFrame:
-    """Add the date parts, and the amount statistics of the row's customer over the whole input."""
-    return with_date_parts(lookup_join(transactions, customer_history(transactions, key), key))
+def enrich(transactions: DataFrame, key: str = CUSTOMER, amount: str = "amount", time: str = TIME) -> DataFrame:
+    """Add the date parts and the customer statistics."""
+    return with_date_parts(with_customer_statistics(transactions, key, amount), time)
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -6,14 +6,17 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import finite, parse_digits, varies
+from scoreloom.functions.numbers import DECIMAL, finite, parse_decimal, parse_digits, varies
 from scoreloom.functions.scores import clip
 from scoreloom.operators.columns import null_non_finite, numeric_columns, text_columns
+from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.outliers import Fences, fence_columns
-from scoreloom.operators.ranking import with_position
+from scoreloom.operators.ranking import with_position, with_weighted_position
 from scoreloom.operators.scaling import weighted_moments
+from scoreloom.operators.sieve import Sieve
 from scoreloom.operators.value_counts import ValueCounts, count_values
-from scoreloom.runtime import small_table
+from scoreloom.runtime import materialize, shuffle_partitions, small_table
+from scoreloom.schema import quoted
 
 PREVIEW_ROWS = 5
 HISTOGRAM_BINS = 30
@@ -27,6 +30,15 @@ def as_numbers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return {name: parse_digits(F.col(name)) if name in texts else finite(name) for name in columns}
 
 
+def find_numbers(rows: DataFrame) -> dict[str, Column]:
+    """Every column that holds numbers, as doubles: by its type, or because all of its filled text is decimal."""
+    texts = {name: F.nullif(F.col(quoted(name)), F.lit("")) for name in text_columns(rows)}
+    checks = [F.every(F.when(text.isNotNull(), text.rlike(DECIMAL))) for text in texts.values()]
+    is_decimal = dict(zip(texts, rows.agg(*checks).first() if texts else (), strict=True))
+    typed = {name: finite(quoted(name)) for name in numeric_columns(rows)}
+    return typed | {name: parse_decimal(text) for name, text in texts.items() if is_decimal[name]}
+
+
 def preview(rows: DataFrame, order: str, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows along ``order``, with their ``place`` from 1.
 
@@ -34,7 +46,8 @@ def preview(rows: DataFrame, order: str, size: int = PREVIEW_ROWS) -> DataFrame:
     """
     (bound,) = rows.select(order).orderBy(order).limit(size).agg(F.max(order)).first()
     first = null_non_finite(rows.where(F.col(order) <= bound).orderBy(order).limit(size))
-    return first.select(order, F.row_number().over(Window.orderBy(order)).alias("place"), *rows.drop(order).columns)
+    place = F.row_number().over(Window.orderBy(order)).alias("place")
+    return first.select(order, place, *map(quoted, rows.drop(order).columns))
 
 
 def column_overview(rows: DataFrame) -> DataFrame:
@@ -47,7 +60,7 @@ def column_overview(rows: DataFrame) -> DataFrame:
             F.lit(data_type).alias("data_type"),
             F.lit("numeric" if name in numeric else "text").alias("kind"),
             F.count("*").alias("row_count"),
-            F.count(name).alias("non_null_count"),
+            F.count(quoted(name)).alias("non_null_count"),
         )
         for number, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
@@ -72,15 +85,52 @@ def describe(counts: ValueCounts, fences: Mapping[str, Fences]) -> DataFrame:
     )
 
 
+def describe_groups(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """As ``describe``, for any number of series: ``counts`` has the ``rows`` of each group's distinct ``number``s.
+
+    Values are ranked in parallel ranges, so neither a huge group nor very many of them meet in one task.
+    """
+    number, rows, size = F.col("number"), F.col("rows"), F.col("group_size")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("position"), F.col("position") + rows - 1), number))
+
+    def quantile(fraction: float) -> Column:
+        position = fraction * (size - 1)
+        lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), position % 1
+        return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+
+    ranked = with_weighted_position(counts, group, ["number"], "rows").withColumn("series", F.struct(*group))
+    summary = ranked.groupBy("series", "group_size").agg(
+        (F.sum(number * rows) / size).alias("mean"),
+        F.min(number).alias("min_value"),
+        *(quantile(fraction).alias(name) for name, fraction in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items()),
+        F.max(number).alias("max_value"),
+    )
+    summary = materialize(summary.withColumn("key", F.to_json("series")))
+    centred = lookup_join(counts.withColumn("key", F.to_json(F.struct(*group))), summary.select("key", "mean"), "key")
+    squares = centred.groupBy("key").agg(F.sum(rows * (number - F.col("mean")) ** 2).alias("squares"))
+    std = F.when(F.col("min_value") < F.col("max_value"), F.sqrt(F.col("squares") / (size - 1))).when(size > 1, 0.0)
+    figures = (size.alias("value_count"), "mean", std.alias("std"), "min_value", "q1", "median", "q3", "max_value")
+    return summary.join(squares, "key").select("series.*", *figures)
+
+
 def duplicates(rows: DataFrame) -> DataFrame:
-    """One row: how many rows there are, how many differ, how many repeat another, and how many are repeated."""
-    copies = null_non_finite(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    total = F.coalesce(F.sum("_copies"), F.lit(0))
-    return copies.agg(
-        total.alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        (total - F.count("*")).alias("duplicate_rows"),
-        F.count_if(F.col("_copies") > 1).alias("repeated_groups"),
+    """One row: how many rows there are, how many differ, how many repeat another, and how many are repeated.
+
+    Hashes are counted first, and only rows that share one are shuffled whole and compared.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    hashed = null_non_finite(rows).withColumn("_hash", F.xxhash64(*columns))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    candidates, _ = Sieve.of(shared, "_hash").split(hashed)
+    repeated = candidates.groupBy(columns).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    extra = repeated.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("rows"), F.count("*").alias("groups"))
+    return extra.withColumn("row_count", rows.agg(F.count("*")).scalar()).select(
+        "row_count",
+        (F.col("row_count") - F.col("rows")).alias("distinct_rows"),
+        F.col("rows").alias("duplicate_rows"),
+        F.col("groups").alias("repeated_groups"),
     )
 
 
@@ -139,7 +189,7 @@ def approximate_cardinality(rows: DataFrame) -> DataFrame:
     # Sketches skip empty text and take few types, so they are fed hashes.
     hashes = cleaned.select(*(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in rows.columns))
     # Sketches are merged in two steps, as one task could not take in one from every input split.
-    mergers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mergers = shuffle_partitions(rows.sparkSession)
     sketches = [
         F.struct(F.count(name).alias("filled"), F.hll_sketch_agg(name, SKETCH_PRECISION).alias("sketch")).alias(name)
         for name in rows.columns

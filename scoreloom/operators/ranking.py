@@ -110,8 +110,8 @@ def _across_pieces(pieces: DataFrame, group: Sequence[str], first: Column, size:
     spans = pieces.groupBy(*group, PIECE).agg(first.alias("first"), size.alias("size"))
     whole = Window.partitionBy(*group)
     earlier = F.sum("size").over(whole.orderBy(PIECE)) - F.col("size")
-    shifts = spans.select(
-        *group, PIECE, (earlier - F.col("first")).alias("_shift"), F.sum("size").over(whole).alias("group_size")
-    )
-    joined = pieces.join(with_known_size(shifts), [*group, PIECE])
-    return joined.withColumn("position", F.col(_SERIAL) + F.col("_shift")).drop(PIECE, _SERIAL, "_shift")
+    # Unlike nulls, structs that hold a null are equal in a join.
+    span, shift = F.struct(*group, PIECE).alias("_span"), (earlier - F.col("first")).alias("_shift")
+    shifts = spans.select(span, shift, F.sum("size").over(whole).alias("group_size"))
+    joined = pieces.select("*", span).join(with_known_size(shifts), "_span")
+    return joined.withColumn("position", F.col(_SERIAL) + F.col("_shift")).drop(PIECE, _SERIAL, "_span", "_shift")

@@ -9,6 +9,8 @@ from scoreloom.functions.times import parse_time
 from scoreloom.operators.columns import computed_once
 from scoreloom.operators.features import with_date_parts
 from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.sieve import Sieve
+from scoreloom.runtime import materialize
 from scoreloom.schema import CATEGORIES, CUSTOMER, CUSTOMER_STATS, FEATURES, MONEY, SOURCE_NAMES, TIME, TIME_TEXT
 
 REQUEST, BODY, REASON = "request_id", "body_json", "reject_reason"
@@ -50,12 +52,12 @@ def screen_requests(requests: DataFrame, history: DataFrame, drop_copies: bool =
     """Parse requests and complete their 17 features. A valid one without history is rejected as 'unknown_customer'.
 
     The statistics are those stored in ``history``; a request's own amount is not folded in. Callers whose requests
-    are already distinct save a shuffle by turning off ``drop_copies``.
+    are already distinct save a shuffle by turning off ``drop_copies``. Bodies are dropped before any shuffle.
     """
     known = history.select(CUSTOMER, *CUSTOMER_STATS, F.lit(True).alias("_known"))
     named = requests.select(F.get_json_object(BODY, f"$.{SOURCE_NAMES[CUSTOMER]}").alias(CUSTOMER))
-    parsed = parse_requests(requests.distinct() if drop_copies else requests)
-    joined = lookup_join(parsed, known, CUSTOMER, key_source=named)
+    parsed = parse_requests(requests).drop(BODY)
+    joined = lookup_join(parsed.distinct() if drop_copies else parsed, known, CUSTOMER, key_source=named)
     reason = F.coalesce(REASON, F.when(F.col("_known").isNull(), UNKNOWN_CUSTOMER))
     return with_date_parts(joined.withColumn(REASON, reason).drop("_known"))
 
@@ -65,9 +67,11 @@ def accepted_features(screened: DataFrame) -> DataFrame:
     return screened.where(is_accepted()).select(REQUEST, CUSTOMER, *FEATURES)
 
 
-def rejections(screened: DataFrame) -> DataFrame:
-    """The rejected requests as they were received, with their reason."""
-    return screened.where(~is_accepted()).select(REQUEST, "received_at", BODY, REASON)
+def rejections(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The requests to which ``verdicts`` gives a reason, once each and as received. Other bodies are not shuffled."""
+    reasons = materialize(verdicts.where(~is_accepted()).select(REQUEST, REASON))
+    candidates, _ = Sieve.of(reasons, REQUEST).split(requests.select(REQUEST, "received_at", BODY))
+    return candidates.distinct().join(reasons, REQUEST)
 
 
 def is_accepted() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.lookups import constant_array
 from scoreloom.functions.numbers import finite
 from scoreloom.runtime import materialize
+from scoreloom.schema import quoted
 
 Columns = Iterable[str] | Mapping[Hashable, Column]
 
@@ -114,4 +115,4 @@ def count_values(
 
 
 def _as_mapping(columns: Columns) -> Mapping[Hashable, Column]:
-    return columns if isinstance(columns, Mapping) else {name: F.col(name) for name in columns}
+    return columns if isinstance(columns, Mapping) else {name: F.col(quoted(name)) for name in columns}

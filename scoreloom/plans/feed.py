@@ -3,16 +3,16 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.features import amount_statistics, clean_transactions, customer_history, per_customer
-from scoreloom.operators.joins import fits_broadcast, lookup_join, with_known_size
 from scoreloom.operators.rfm import MEASURES, measure_rfm
 from scoreloom.operators.segments import Segmentation
-from scoreloom.runtime import materialize
-from scoreloom.schema import CUSTOMER, TRANSACTION
-from scoreloom.sources.ledger import BATCH, StoredLedger, delivered_ids, newest_versions
+from scoreloom.operators.sieve import rows_with_keys
+from scoreloom.runtime import scratch_scope
+from scoreloom.schema import CUSTOMER
+from scoreloom.sources.ledger import BATCH, OPENING, StoredLedger
 from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
 
@@ -22,19 +22,18 @@ WRITER = "ledger"
 
 
 def pending_increments(feed: DataFrame, ledger: StoredLedger, increments: int = INCREMENTS) -> Iterator[DataFrame]:
-    """The batches of the feed that the ledger lacks, in at most ``increments`` runs of whole batches."""
-    pending = lookup_join(feed, with_known_size(ledger.deliveries().select(BATCH).distinct()), BATCH, "left_anti")
-    first, last = pending.agg(F.min(BATCH), F.max(BATCH)).first()
+    """The batches that hold a delivery which the ledger lacks, in at most ``increments`` runs of whole batches."""
+    first, last = ledger.unapplied(feed).agg(F.min(BATCH), F.max(BATCH)).first()
     if first is not None:
         step = math.ceil((last - first + 1) / increments)
         for start in range(first, last + 1, step):
-            yield pending.where(F.col(BATCH).between(start, start + step - 1))
+            yield feed.where(F.col(BATCH).between(start, start + step - 1))
 
 
 def merge_feed(raw: DataFrame, feed: DataFrame, workspace: Workspace, increments: int = INCREMENTS) -> DataFrame:
     """Upsert the feed into the stored ledger, which ``raw`` opens on the first run, and return the ledger.
 
-    Each increment is atomic. After a stop, or on a replay, only the batches that are still missing are applied.
+    Each increment is atomic. After a stop, or on a replay, only the deliveries that are still missing are applied.
     """
     workspace.ledger.open(raw)
     for increment in pending_increments(feed, workspace.ledger, increments):
@@ -62,35 +61,25 @@ def catch_up_history(workspace: Workspace) -> None:
         history.replace(customer_history(ledger.opening()).withColumn(STATUS, F.lit("untouched")), Progress(WRITER, 0))
     reflected, version = history.stored.last_step(WRITER), ledger.version()
     if reflected < version:
-        history.upsert(changed_customers(ledger, reflected), Progress(WRITER, version), deleted="is_gone")
+        with scratch_scope(workspace.spark):
+            history.upsert(changed_customers(ledger, reflected), Progress(WRITER, version), deleted="is_gone")
 
 
 def changed_customers(ledger: StoredLedger, after_version: int) -> DataFrame:
     """The new history rows of everyone who holds or held a transaction that was delivered after a version.
 
     Their statistics are computed afresh, since taking a restated amount back out of a running variance is not exact.
-    ``is_gone`` marks those who are left without a transaction.
+    No other customer's rows are aggregated. ``is_gone`` marks those who are left without a transaction.
     """
-    deliveries, arrived = ledger.deliveries(), ledger.deliveries(after_version)
-    current = newest_versions(deliveries).select(CUSTOMER, "amount", F.lit("delivered").alias("role"))
-    rows = (
-        _holdings(ledger.opening(), deliveries, arrived)
-        .unionByName(current, allowMissingColumns=True)
-        .unionByName(arrived.select(CUSTOMER, F.lit(True).alias("changed")), allowMissingColumns=True)
-    )
-
-    def has(*roles: str) -> Column:
-        return F.count_if(F.col("role").isin(*roles)) > 0
-
-    status = F.when(~has("kept", "replaced"), "new").when(has("replaced", "delivered"), "touched")
-    customers = per_customer(
-        rows,
-        *amount_statistics(F.when(F.col("role") != "replaced", F.col("amount"))),
+    rows = ledger.all_rows().select(CUSTOMER, "amount", "origin", "outdated")
+    is_opening, is_current = F.col("origin") == OPENING, ~F.col("outdated")
+    status = F.when(~F.some(is_opening), "new").when(F.some(is_opening != is_current), "touched")
+    return per_customer(
+        rows_with_keys(rows, ledger.affected_customers(after_version), CUSTOMER),
+        *amount_statistics(F.when(is_current, F.col("amount"))),
         status.otherwise("untouched").alias(STATUS),
-        (~has("kept", "delivered")).alias("is_gone"),
-        F.max("changed").alias("changed"),
+        (~F.some(is_current)).alias("is_gone"),
     )
-    return customers.where("changed").drop("changed")
 
 
 def compare_segments(before: DataFrame, raw_after: DataFrame, workspace: Workspace) -> DataFrame:
@@ -103,23 +92,3 @@ def compare_segments(before: DataFrame, raw_after: DataFrame, workspace: Workspa
     old = placed(before, "old_segment").select(CUSTOMER, "old_segment")
     new = placed(measure_rfm(clean_transactions(raw_after)), "new_segment").select(CUSTOMER, *MEASURES, "new_segment")
     return old.join(new, CUSTOMER, "full")
-
-
-def _holdings(opening: DataFrame, deliveries: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Who held each version of a transaction, whether that has ``changed``, and an opening row's ``role``.
-
-    A small arrival first narrows the ledger to the customers it affects, which takes no shuffle. For a large one that
-    would cost two more shuffles of the ledger, so the others are dropped only after they are aggregated.
-    """
-    versions = opening.select(TRANSACTION, CUSTOMER, "amount", F.lit(True).alias("is_opening")).unionByName(
-        deliveries.select(TRANSACTION, CUSTOMER), allowMissingColumns=True
-    )
-    if fits_broadcast(delivered_ids(arrived)):
-        holders = versions.join(delivered_ids(arrived), TRANSACTION, "left_semi")
-        affected = materialize(arrived.select(CUSTOMER).union(holders.select(CUSTOMER)).dropna().distinct())
-        versions = lookup_join(versions, affected, CUSTOMER, "left_semi")
-
-    ids = deliveries.select(TRANSACTION, F.lit(False).alias("changed")).union(arrived.select(TRANSACTION, F.lit(True)))
-    delivered = ids.dropna().groupBy(TRANSACTION).agg(F.max("changed").alias("changed"))
-    role = F.when(F.col("is_opening"), F.when(F.col("changed").isNull(), "kept").otherwise("replaced"))
-    return lookup_join(versions, delivered, TRANSACTION).select(CUSTOMER, "amount", role.alias("role"), "changed")

@@ -1,16 +1,21 @@
 """Ingestion: from a folder of raw CSV exports to one typed table and a quarantine."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ranking import with_position
-from scoreloom.runtime import cached
+from scoreloom.runtime import cached, small_table
 from scoreloom.schema import LEDGER_TYPES, ROW_ORDER
-from scoreloom.sources.csv_exports import FILE, LINE, REASON, RECORD, parse_exports, read_export_lines
+from scoreloom.sources.csv_exports import FILE, LINE, REASON, RECORD, hidden_exports, parse_exports, read_export_lines
 from scoreloom.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
+HIDDEN_FILE = "hidden_file"
+
 
 class Ingested(NamedTuple):
     """Readers of the two published tables. Both name each record's file and its position there."""
@@ -30,11 +35,18 @@ class Ingested(NamedTuple):
 
 
 def ingest_exports(folder: str, workspace: Workspace) -> Ingested:
-    """Replace the workspace's ``ingested`` table by the records that fit, and its ``quarantine`` by the other lines."""
+    """Replace the workspace's ``ingested`` table by the records that fit, and its ``quarantine`` by the other lines.
+
+    A file that Spark will not read under its name is logged, and quarantined as one 'hidden_file' row without a line.
+    """
     fits = F.col(REASON).isNull()
     parsed = parse_exports(read_export_lines(workspace.spark, folder)).withColumn(LINE, F.when(~fits, F.col(LINE)))
+    if hidden := hidden_exports(workspace.spark, folder):
+        logger.warning("Rename these exports, which are not read while they begin with '_' or '.': %s", hidden)
+    skipped = small_table(workspace.spark, [(name, HIDDEN_FILE) for name in hidden], f"{FILE} string, {REASON} string")
     with cached(parsed) as records:
+        rejected = records.where(~fits).select(FILE, RECORD, LINE, REASON)
         return Ingested(
             workspace.table("ingested").replace(records.where(fits).drop(LINE, REASON)),
-            workspace.table("quarantine").replace(records.where(~fits).select(FILE, RECORD, LINE, REASON)),
+            workspace.table("quarantine").replace(rejected.unionByName(skipped, allowMissingColumns=True)),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators import outliers, profile
 from scoreloom.operators.value_counts import ValueCounts, count_values
 from scoreloom.runtime import run_together
-from scoreloom.schema import ROW_ORDER
+from scoreloom.schema import LEDGER_TYPES, ROW_ORDER
 from scoreloom.sources.workspace import Workspace
 
 DESCRIBED_COLUMNS = ("amount", "txn_value", "country_code", "pricing_strategy", "fraud_result")
@@ -28,15 +28,17 @@ def profile_ledger(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the workspace's ``profile`` report, and return a summary row per column.
 
     The report is one commit with a Parquet folder per section, so its sections always describe the same input.
+    Numeric columns of the caller's own are described along with the declared ones.
     """
-    with workspace.table("profile").committing() as folder:
+    with workspace.tables("profile").committing() as folder:
         sections = _write_sections(raw, folder)
 
     coded_fences = sections["iqr_fences"].where(F.col("fence_rule") == "coded").select("column_name", "outlier_count")
+    is_measure = F.col("column_name").isin(*PLOTTED_COLUMNS) | ~F.col("column_name").isin(*LEDGER_TYPES)
     return (
         sections["profile_columns"]
         .join(sections["distinct_counts"], "column_name")
-        .join(sections["profile_describe"].where(F.col("column_name").isin(*PLOTTED_COLUMNS)), "column_name", "left")
+        .join(sections["profile_describe"].where(is_measure), "column_name", "left")
         .join(coded_fences, "column_name", "left")
         .withColumn("duplicate_rows", sections["profile_duplicates"].select("duplicate_rows").scalar())
         .select(
@@ -57,16 +59,16 @@ def profile_ledger(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
 def read_section(workspace: Workspace, section: str) -> DataFrame:
     """One section of the current report."""
-    report = workspace.table("profile").latest()
-    return workspace.spark.read.parquet(f"{report.path}/{section}")
+    return workspace.tables("profile").read_all({section: None})[0]
 
 
 def _write_sections(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all sections side by side. Those about distributions share one scan, through its value counts."""
     spark, ledger = raw.sparkSession, raw.drop(ROW_ORDER)
     as_text = {("text", name): F.col(name) for name in COUNTED_COLUMNS}
-    counts = count_values(ledger, profile.as_numbers(ledger, DESCRIBED_COLUMNS), as_text)
-    described, plotted = counts.only(DESCRIBED_COLUMNS), counts.only(PLOTTED_COLUMNS)
+    numbers = profile.as_numbers(ledger, DESCRIBED_COLUMNS) | profile.find_numbers(ledger.drop(*LEDGER_TYPES))
+    counts = count_values(ledger, numbers, as_text)
+    described, plotted = counts.only(numbers), counts.only(PLOTTED_COLUMNS)
     counted = ValueCounts(counts.only(as_text).table, {name: counts.series["text", name] for name in COUNTED_COLUMNS})
     fences = outliers.fit_fences(described)
     plotted_fences = {name: fences[name] for name in PLOTTED_COLUMNS if name in fences}

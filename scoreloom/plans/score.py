@@ -1,27 +1,32 @@
 """Batch scoring: answer every request once, with a response or a reason for rejecting it."""
 
-from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from scoreloom.models.classifiers import train_classifier
+from scoreloom.models.derivation import split_derivation
 from scoreloom.models.learners import Logistic
+from scoreloom.models.predictors import predict
+from scoreloom.models.regressors import PREDICTED
+from scoreloom.operators.columns import ensure_columns
 from scoreloom.operators.features import clean_transactions, customer_features, customer_history, labelled_customers
-from scoreloom.operators.requests import REASON, REQUEST, accepted_features, rejections, screen_requests
+from scoreloom.operators.requests import REASON, REQUEST, accepted_features, is_accepted, rejections, screen_requests
 from scoreloom.operators.scorecard import Scorecard, with_share_below
 from scoreloom.plans.train import DEFAULT_SETTINGS, TrainingSettings, train_loans
-from scoreloom.runtime import cached, materialize, run_together
-from scoreloom.sources.stored import StoredTable
+from scoreloom.runtime import materialize, run_together, scratch_scope
+from scoreloom.sources.stored import StoredTables
 from scoreloom.sources.workspace import Workspace
 
+RESPONSES, REJECTS = "responses", "rejects"
+
 
 class Scorer(Protocol):
     """Whatever answers requests: trained models, the amount rules or a scorecard."""
 
     def respond(self, rows: DataFrame, key: str) -> DataFrame:
-        """The key and the response columns for rows that hold the 17 features."""
+        """The key and the response columns for rows that hold the 17 features, and perhaps a ``reject_reason``."""
 
 
 def publish_history(raw: DataFrame, workspace: Workspace) -> None:
@@ -46,24 +51,41 @@ def train_missing_models(
 
 
 def score_requests(requests: DataFrame, scorer: Scorer, workspace: Workspace) -> DataFrame:
-    """Answer requests against the stored history, replacing the response and reject tables. Copies count once."""
-    publish_answers(screen_requests(requests, workspace.history_or_empty()), scorer, workspace, StoredTable.replace)
-    return read_answers(workspace)
-
-
-def publish_answers(
-    screened: DataFrame, scorer: Scorer, workspace: Workspace, write: Callable[[StoredTable, DataFrame], object]
-) -> None:
-    """Compute screened requests once, and ``write`` their rejections and responses. Batch and stream share this."""
-    with cached(screened):
-        write(workspace.rejects, rejections(screened))
-        write(workspace.responses, scorer.respond(accepted_features(screened), REQUEST))
-
-
-def read_answers(workspace: Workspace) -> DataFrame:
-    """One row per answered request: its reject reason, or else its response."""
-    rejects = workspace.rejects.read(f"{REQUEST} bigint, {REASON} string")
-    return rejects.unionByName(workspace.responses.read(), allowMissingColumns=True)
+    """Answer requests against the stored history, replacing the workspace's ``answers``. Copies count once."""
+    with scratch_scope(workspace.spark):
+        workspace.answers.replace_all(answer_tables(requests, workspace.scoring_history(), scorer))
+    return read_answers(workspace.answers)
+
+
+def answer_tables(
+    requests: DataFrame, history: DataFrame, scorer: Scorer, drop_copies: bool = True
+) -> dict[str, DataFrame]:
+    """The responses and the rejects of some requests, to be published in one commit. Batch and stream share this."""
+    screened = materialize(screen_requests(requests, history, drop_copies))
+    scored = ensure_columns(scorer.respond(accepted_features(screened), REQUEST), {REASON: "string"})
+    scored = materialize(scored)
+    verdicts = screened.select(REQUEST, REASON).union(scored.select(REQUEST, REASON))
+    return {RESPONSES: scored.where(is_accepted()).drop(REASON), REJECTS: rejections(requests, verdicts)}
+
+
+def read_answers(answers: StoredTables) -> DataFrame:
+    """One row per request in a workspace's batch or streamed answers: its reject reason, or else its response."""
+    rejects, responses = answers.read_all({REJECTS: f"{REQUEST} bigint, {REASON} string", RESPONSES: None})
+    return rejects.unionByName(responses, allowMissingColumns=True)
+
+
+def predict_loans(raw: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add to raw transactions the features that the saved loan regressors derive from them, and both predictions.
+
+    Features are derived once, unless the two regressors were saved for different column names.
+    """
+    derived_with = None
+    for target, output in PREDICTED.items():
+        deriving, model = split_derivation(workspace.models.load(target))
+        if derived_with != (names := [stage.explainParams() for stage in deriving.stages]):
+            raw, derived_with = deriving.transform(raw), names
+        raw = predict(model, raw, output)
+    return raw
 
 
 def score_portfolio(raw: DataFrame, scorecard: Scorecard, workspace: Workspace) -> DataFrame:

@@ -9,7 +9,7 @@ from scoreloom.operators.value_counts import ValueCounts, count_values, list_val
 from scoreloom.plans.profile import COUNTED_COLUMNS, DESCRIBED_COLUMNS, PLOTTED_COLUMNS, profile_ledger
 from scoreloom.queries.tables import Tables
 from scoreloom.schema import CUSTOMER, ROW_ORDER
-from scoreloom.sources.csv_exports import infer_column_types
+from scoreloom.sources.csv_exports import describe_numeric_columns, infer_column_types
 from scoreloom.sources.workspace import Workspace
 
 
@@ -90,6 +90,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Tables(spark, data_dir).read("txn_export_lines"), order="line_id")
 
 
+def describe_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of every column of every raw CSV export that holds only numbers, whatever it is called."""
+    return describe_numeric_columns(Tables(spark, data_dir).read("txn_export_lines"), order="line_id")
+
+
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).ledger().drop(ROW_ORDER)
 

@@ -8,6 +8,7 @@ from scoreloom.models.predictors import RAW_OUTPUTS
 from scoreloom.operators import requests
 from scoreloom.operators.requests import REASON, REQUEST
 from scoreloom.operators.scorecard import Scorecard
+from scoreloom.plans.backtest import migrate_bands, replay_ledger
 from scoreloom.plans.score import publish_history, score_portfolio, score_requests, train_missing_models
 from scoreloom.plans.train import DEFAULT_SETTINGS, TrainingSettings
 from scoreloom.queries.tables import Tables
@@ -18,9 +19,9 @@ from scoreloom.sources.workspace import Workspace
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's typed fields or its reject reason. The rejected ones are also written to a reject table."""
-    parsed = requests.parse_requests(Tables(spark, data_dir).read("score_requests").distinct())
-    parsed = materialize(parsed.withColumn(requests.BODY, F.when(~requests.is_accepted(), F.col(requests.BODY))))
-    Workspace.fresh(spark, "validate").rejects.replace(requests.rejections(parsed))
+    received = Tables(spark, data_dir).read("score_requests")
+    parsed = materialize(requests.parse_requests(received).drop(requests.BODY).distinct())
+    Workspace.fresh(spark, "validate").table("rejects").replace(requests.rejections(received, parsed))
     return parsed.select(REQUEST, REASON, *requests.REQUEST_FIELDS)
 
 
@@ -92,6 +93,18 @@ def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scorecard(tables).reasons(tables.request_features(), REQUEST)
 
 
+def replay_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test the scorecard: every past payment, scored against its customer's history as it stood just before."""
+    tables = Tables(spark, data_dir)
+    return replay_ledger(tables.ledger(), _scorecard(tables), Workspace.fresh(spark, "replay"))
+
+
+def band_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's probability, score and band from the saved classifier, before and after the feed is merged."""
+    tables = Tables(spark, data_dir)
+    return migrate_bands(tables.ledger(), tables.read("txn_feed"), tables.labels(), Workspace.fresh(spark, "bands"))
+
+
 def _scorecard(tables: Tables) -> Scorecard:
     return Scorecard.from_terms(tables.read("scorecard_terms"))
 

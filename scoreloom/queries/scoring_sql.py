@@ -7,7 +7,7 @@ from scoreloom.queries.features_sql import (
     FEATURE_LIST,
     VALID_TIME,
 )
-from scoreloom.schema import CATEGORIES, NUMERIC_FEATURES, SOURCE_NAMES
+from scoreloom.schema import CATEGORIES, CUSTOMER_STATS, NUMERIC_FEATURES, SOURCE_NAMES
 
 
 def score_of(probability: str, odds_factor: str = "* 19") -> str:
@@ -115,13 +115,34 @@ LEFT JOIN (SELECT prediction_id, {_RESPONSE} FROM judged WHERE reject_reason IS
 _REASONS = f"SELECT request_id, reject_reason FROM ({SCREENED_REQUESTS})"
 
 FALLBACK_ANSWERS = f"""
-SELECT * FROM ({_REASONS})
-LEFT JOIN (
-    SELECT request_id, {_RESPONSE}, true AS fallback
-    FROM (
-        SELECT request_id, least(greatest(0.01::DOUBLE + amount / 10000, 0.0001), 0.99) AS probability,
-            0.8::DOUBLE * amount AS raw_amount, 0.8::DOUBLE * amount AS raw_duration
-        FROM ({REQUEST_FEATURES}))) USING (request_id)"""
+WITH offered AS (
+    SELECT request_id, least(greatest(0.01::DOUBLE + amount / 10000, 0.0001), 0.99) AS probability,
+        0.8::DOUBLE * amount AS raw_amount, 0.8::DOUBLE * amount AS raw_duration,
+        coalesce(reject_reason, if(try_cast(raw_duration AS BIGINT) IS NULL, 'bad_offer', NULL)) AS reject_reason
+    FROM ({SCREENED_REQUESTS}))
+SELECT * FROM (SELECT request_id, reject_reason FROM offered)
+LEFT JOIN (SELECT request_id, {_RESPONSE}, true AS fallback FROM offered WHERE reject_reason IS NULL)
+    USING (request_id)"""
+
+_PAST_PAYMENTS = f"""
+SELECT row_order, customer_id, txn_time, if(count(*) OVER past = 0, 'unknown_customer', NULL) AS reject_reason,
+    if(reject_reason IS NULL, coalesce(sum(amount) OVER past, 0), NULL) AS total_txn_amount,
+    avg(amount) OVER past AS avg_txn_amount, if(reject_reason IS NULL, count(amount) OVER past, NULL) AS count_txn,
+    if(reject_reason IS NULL, coalesce(stddev_samp(amount) OVER past, 0), NULL) AS std_txn_amount,
+    amount, txn_value, {DATE_PARTS}, {", ".join(CATEGORIES)}
+FROM (
+    SELECT {VALID_TIME} AS txn_time,
+        * REPLACE (if(isfinite(amount), amount, NULL) AS amount, if(isfinite(txn_value), txn_value, NULL) AS txn_value)
+    FROM payment_txns)
+WHERE customer_id IS NOT NULL AND txn_time IS NOT NULL
+WINDOW past AS (PARTITION BY customer_id ORDER BY epoch_us(txn_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY amount > 0"""
+
+REPLAYED_PAYMENTS = f"""
+WITH payments AS MATERIALIZED ({_PAST_PAYMENTS})
+SELECT row_order, customer_id, txn_time, reject_reason, {", ".join(CUSTOMER_STATS)}, scored.* EXCLUDE (row_order)
+FROM payments LEFT JOIN ({_scorecard_results("FROM payments WHERE reject_reason IS NULL", "row_order")}) scored
+    USING (row_order)"""
 
 SCORECARD_ANSWERS = f"""
 SELECT * FROM ({_REASONS}) LEFT JOIN ({_scorecard_results(REQUEST_FEATURES, "request_id")}) USING (request_id)"""

@@ -1,6 +1,7 @@
 """Column roles and the declared schemas of the input tables."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 ROW_ORDER = "row_order"
 TRANSACTION = "transaction_id"
@@ -95,6 +96,17 @@ INPUT_TABLES = {
 }
 
 
+class RawColumns(NamedTuple):
+    """What a table of raw transactions calls the three columns that features are derived from."""
+
+    time: str = TIME_TEXT
+    customer: str = CUSTOMER
+    amount: str = "amount"
+
+
+USUAL_COLUMNS = RawColumns()
+
+
 def quoted(name: str) -> str:
     """A column name in the form that is safe inside SQL text."""
     return "`" + name.replace("`", "``") + "`"

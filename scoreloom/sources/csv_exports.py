@@ -5,6 +5,8 @@ lines of text, one record per line, and each line is matched to the header of it
 among tasks like any text file.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from scoreloom.functions.csv_fields import clean_line, split_fields
 from scoreloom.functions.numbers import INTEGER, parse_decimal, parse_integer
 from scoreloom.operators.columns import computed_once
 from scoreloom.operators.joins import lookup_join, with_known_size
+from scoreloom.operators.profile import describe_groups
 from scoreloom.operators.ranking import with_position_as_read
-from scoreloom.runtime import require_input
+from scoreloom.runtime import hadoop_path, materialize, require_input
 from scoreloom.schema import SOURCE_NAMES, TRANSACTION_TYPES
 from scoreloom.sources.csv_tables import file_split
 
@@ -22,6 +25,7 @@ FILE, LINE, RECORD, REASON = "file_name", "line_text", "record_no", "reject_reas
 # From the narrowest type to the widest.
 INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_BOOKKEEPING_FILE = re.compile(r"_SUCCESS|\..*\.crc")
 _NUMBER_PARSERS = {"double": parse_decimal, "int": parse_integer}
 
 
@@ -34,12 +38,20 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     text, name = spark.read.text(folder, lineSep="\n"), F.url_decode(_escape_plus("_metadata.file_name"))
     if FILE in text.columns:
         # Without a declared type, a folder for the export '007' would be read as the number 7.
-        text, name = spark.read.schema(f"value string, {FILE} string").text(folder, lineSep="\n"), F.col(FILE)
+        text = spark.read.schema(f"value string, {FILE} string").text(folder, lineSep="\n")
+        name = F.coalesce(FILE, F.lit(""))
     lines = text.select(name.alias(FILE), F.col("value").alias(LINE), file_split().alias("split"))
     numbered = with_position_as_read(_non_empty(lines), [FILE], F.col("split"))
     return numbered.select(FILE, F.col("position").alias(RECORD), LINE)
 
 
+def hidden_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the non-empty files that Spark's readers skip, because they begin with an underscore or a dot."""
+    file_system, pattern = hadoop_path(spark, f"{folder.rstrip('/')}/{{[_.]*,{FILE}=*/[_.]*}}")
+    files = (found for found in file_system.globStatus(pattern) or () if found.isFile() and found.getLen())
+    return sorted(name for found in files if not _BOOKKEEPING_FILE.fullmatch(name := found.getPath().getName()))
+
+
 def parse_exports(lines: DataFrame) -> DataFrame:
     """The lines after each header, with ``reject_reason`` and the fourteen typed transaction columns.
 
@@ -74,27 +86,49 @@ def infer_column_types(lines: DataFrame, order: str = RECORD) -> DataFrame:
 
     Every line with as many fields as its header counts, so one odd cell makes a column 'text'.
     """
+    headers, cells = _cells(lines, order)
+    filled = F.count_if(F.col("cell") != "").alias("filled")
+    columns = cells.groupBy(FILE, "index").agg(filled, F.max("kind").alias("kind"))
+    inferred = F.get(F.lit(list(INFERRED_TYPES)), F.col("kind")).alias("inferred_type")
+    return columns.join(headers, FILE).select(*_column_identity(), "filled", inferred)
+
+
+def describe_numeric_columns(lines: DataFrame, order: str = RECORD) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each column that its own file shows to be numeric.
+
+    Those are the columns that ``infer_column_types`` calls 'integer' or 'decimal', whatever their name. Empty cells
+    and numbers too large for a double are skipped.
+    """
+    headers, cells = _cells(lines, order)
+    number = parse_decimal(F.col("cell")).alias("number")
+    column = F.concat_ws(":", "index", FILE).alias("column")
+    counts = materialize(cells.groupBy(FILE, "index", column, "kind", number).agg(F.count("*").alias("rows")))
+
+    widest = counts.groupBy(FILE, "index", "column").agg(F.max("kind").alias("widest"))
+    numeric = materialize(widest.where(F.col("widest").isin(*map(INFERRED_TYPES.index, ("integer", "decimal")))))
+    values = lookup_join(counts.select("column", "number", "rows").dropna(), numeric, "column", "left_semi")
+    figures = describe_groups(values, ["column"])
+    described = numeric.join(figures, "column", "left").fillna(0, "value_count").join(headers, FILE)
+    return described.select(*_column_identity(), *figures.drop("column").columns)
+
+
+def _cells(lines: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """Each file's header, and the ``index``, text and ``kind`` among ``INFERRED_TYPES`` of each cell that fits it."""
     lines = _non_empty(lines)
     headers = with_known_size(_headers(lines, order))
     shapes = headers.select(FILE, "header_at", F.size("header").alias("width"))
     split = lookup_join(lines, shapes, FILE).withColumn("fields", split_fields(F.col(LINE)))
     # The header line takes part as a line of empty cells, so a column without records still gets its row and name.
-    cells = split.select(
-        FILE,
-        (F.col(order) == F.col("header_at")).alias("is_header"),
-        F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))).alias("index", "cell"),
-    )
+    fields = F.when(F.col(order) == F.col("header_at"), F.array_repeat(F.lit(""), "width"))
+    fitting = fields.when(F.size("fields") == F.col("width"), F.col("fields"))
     cell = F.col("cell")
-    is_empty = F.col("is_header") | (cell == "")
-    width = F.when(is_empty, 0).when(cell.rlike(INTEGER), 1).when(cell.rlike(_PLAIN_DECIMAL), 2).otherwise(3)
-    columns = cells.groupBy(FILE, "index").agg(F.count_if(~is_empty).alias("filled"), F.max(width).alias("widest"))
-    return columns.join(headers, FILE).select(
-        FILE,
-        (F.col("index") + 1).alias("column_no"),
-        F.get("header", F.col("index")).alias("column_name"),
-        "filled",
-        F.get(F.lit(list(INFERRED_TYPES)), F.col("widest")).alias("inferred_type"),
-    )
+    kind = F.when(cell == "", 0).when(cell.rlike(INTEGER), 1).when(cell.rlike(_PLAIN_DECIMAL), 2).otherwise(3)
+    return headers, split.select(FILE, F.posexplode(fitting).alias("index", "cell")).withColumn("kind", kind)
+
+
+def _column_identity() -> list[Column]:
+    name = F.get("header", F.col("index")).alias("column_name")
+    return [F.col(FILE), (F.col("index") + 1).alias("column_no"), name]
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:

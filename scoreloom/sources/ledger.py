@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.columns import null_non_finite
 from scoreloom.operators.joins import lookup_join
-from scoreloom.schema import INPUT_TABLES, LEDGER_TYPES, ROW_ORDER, TRANSACTION, TRANSACTION_TYPES, ddl
+from scoreloom.operators.sieve import Sieve, rows_with_keys
+from scoreloom.runtime import materialize, scratch_scope
+from scoreloom.schema import CUSTOMER, ROW_ORDER, TRANSACTION, TRANSACTION_TYPES, ddl
 from scoreloom.sources.stored import StoredTable
 
 DELIVERY, BATCH = "delivery_id", "batch_no"
+OPENING, FEED = "ledger", "feed"
+_STORED_TYPES = {"origin": "string", "origin_id": "bigint", "version": "int", "outdated": "boolean"} | TRANSACTION_TYPES
 
 
 @dataclass(frozen=True)
@@ -19,57 +23,83 @@ class StoredLedger:
 
     Reading resolves them: a transaction's delivery with the highest id replaces all its other rows, and deliveries
     without a transaction id are simply added. The result is the same in whatever order, and however often, the
-    deliveries were applied.
+    deliveries were applied. Once the table is full, they are folded into its first part. Of an outdated row that keeps
+    only the ids, which tell that it was applied and who held it.
     """
 
-    spark: SparkSession
-    folder: str
+    stored: StoredTable
 
     def open(self, transactions: DataFrame) -> None:
         """Store the opening transactions, unless the ledger is open already."""
-        if not self._table("opening").exists():
-            self._table("opening").replace(null_non_finite(transactions.select(*LEDGER_TYPES)))
-
-    def upsert(self, deliveries: DataFrame) -> None:
-        """Apply deliveries as one atomic increment."""
-        self._table("deliveries").append(null_non_finite(deliveries.select(*INPUT_TABLES["txn_feed"])))
+        if not self.stored.exists():
+            self.stored.replace(_as_stored(transactions, OPENING, ROW_ORDER, version=0))
 
     def version(self) -> int:
         """The number of increments applied so far."""
-        return self._table("deliveries").version()
+        return self.stored.version() - 1
+
+    def unapplied(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries whose id the ledger has not seen. Stored ids below the lowest of them are not even read."""
+        (lowest,) = deliveries.agg(F.min(DELIVERY)).first()
+        applied = self._unresolved().where((F.col("origin") == FEED) & (F.col("origin_id") >= lowest))
+        return lookup_join(deliveries, applied.select(F.col("origin_id").alias(DELIVERY)), DELIVERY, "left_anti")
+
+    def upsert(self, deliveries: DataFrame) -> None:
+        """Apply deliveries as one atomic increment. Each id counts once, whatever its batch and whenever it comes."""
+        copy = F.row_number().over(Window.partitionBy(DELIVERY).orderBy(DELIVERY))
+        distinct = self.unapplied(deliveries).withColumn("_copy", copy).where(F.col("_copy") == 1)
+        arriving = _as_stored(distinct, FEED, DELIVERY, self.version() + 1)
+        if self.stored.is_full():
+            self._fold(arriving)
+        else:
+            self.stored.append(arriving)
 
     def opening(self) -> DataFrame:
-        """The opening transactions, replaced ones included."""
-        return self._table("opening").read(ddl(LEDGER_TYPES))
+        """The opening transactions. Those that a fold found outdated have lost all but their ids."""
+        return self._parts()[0].where(F.col("origin") == OPENING)
 
-    def deliveries(self, after_version: int = 0) -> DataFrame:
-        """The deliveries as they were applied, outdated and repeated ones included."""
-        return self._table("deliveries").read(ddl(INPUT_TABLES["txn_feed"]), after_version)
+    def all_rows(self) -> DataFrame:
+        """Every row ever stored, with the ``version`` that brought it and whether it is ``outdated`` now."""
+        return _resolve(*self._parts())
 
     def read(self) -> DataFrame:
         """The current transactions, each with its ``origin`` ('ledger' or 'feed') and its id there."""
-        deliveries = self.deliveries()
-        kept = lookup_join(self.opening(), delivered_ids(deliveries), TRANSACTION, "left_anti")
-
-        def with_origin(rows: DataFrame, origin: str, origin_id: str) -> DataFrame:
-            return rows.select(F.lit(origin).alias("origin"), F.col(origin_id).alias("origin_id"), *TRANSACTION_TYPES)
-
-        return with_origin(kept, "ledger", ROW_ORDER).union(with_origin(newest_versions(deliveries), "feed", DELIVERY))
-
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}")
-
-
-def delivered_ids(deliveries: DataFrame) -> DataFrame:
-    """The distinct transaction ids among deliveries."""
-    return deliveries.select(TRANSACTION).where(F.col(TRANSACTION).isNotNull()).distinct()
-
-
-def newest_versions(deliveries: DataFrame) -> DataFrame:
-    """Per transaction its newest delivery, and once each the deliveries without a transaction id.
-
-    Spark keeps only the first row per key in each task before the shuffle, so a much-restated id is not a hot key.
-    """
-    versions = Window.partitionBy(TRANSACTION, F.when(F.col(TRANSACTION).isNull(), F.col(DELIVERY)))
-    age = F.row_number().over(versions.orderBy(F.desc(DELIVERY)))
-    return deliveries.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self.all_rows().where(~F.col("outdated")).drop("version", "outdated")
+
+    def affected_customers(self, after_version: int) -> DataFrame:
+        """Everyone who holds or held a transaction that was delivered after a version; some are listed repeatedly."""
+        rows = self._unresolved().select("version", TRANSACTION, CUSTOMER)
+        arrived = rows.where(F.col("version") > after_version)
+        return arrived.union(rows_with_keys(rows, arrived, TRANSACTION)).select(CUSTOMER)
+
+    def _fold(self, arriving: DataFrame) -> None:
+        base, recent = self._parts()
+        content = TRANSACTION_TYPES.keys() - {TRANSACTION, CUSTOMER}
+        if_current = {name: F.when(~F.col("outdated"), F.col(name)) for name in content}
+        with scratch_scope(self.stored.spark):
+            self.stored.replace(_resolve(base, recent.union(materialize(arriving))).withColumns(if_current))
+
+    def _unresolved(self) -> DataFrame:
+        return DataFrame.union(*self._parts())
+
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        """The first part, which is resolved within itself, and the deliveries since."""
+        base, *recent = self.stored.current() or [self.stored.latest()]
+        reader = self.stored.spark.read.schema(ddl(_STORED_TYPES))
+        return reader.parquet(base), reader.parquet(*recent)
+
+
+def _as_stored(rows: DataFrame, origin: str, origin_id: str, version: int) -> DataFrame:
+    stamps = {"origin": F.lit(origin), "origin_id": F.col(origin_id), "version": F.lit(version)}
+    return null_non_finite(rows.withColumns({**stamps, "outdated": F.lit(False)}).select(*_STORED_TYPES))
+
+
+def _resolve(base: DataFrame, recent: DataFrame) -> DataFrame:
+    """Mark what the deliveries outdate. Rows of the base whose transaction was not delivered are never shuffled."""
+    candidates, untouched = Sieve.of(recent, TRANSACTION).split(base)
+    contested = candidates.union(recent)
+    delivered = contested.where(F.col("origin") == FEED).dropna(subset=TRANSACTION)
+    newest = materialize(delivered.groupBy(TRANSACTION).agg(F.max("origin_id").alias("newest")))
+    is_beaten = F.col("newest").isNotNull() & ((F.col("origin") == OPENING) | (F.col("origin_id") < F.col("newest")))
+    judged = lookup_join(contested, newest, TRANSACTION).withColumn("outdated", is_beaten)
+    return untouched.union(judged.select(*_STORED_TYPES))

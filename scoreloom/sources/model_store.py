@@ -19,10 +19,14 @@ CLASSIFIER_PREFERENCE = ("boosted", "logistic")
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder of models. Saving replaces a model atomically, so scoring never loads half of one."""
+    """A folder of models. Saving replaces a model atomically, so scoring never loads half of one.
+
+    A ``strict`` store passes over only models that were never saved, and raises if a saved one cannot be read.
+    """
 
     spark: SparkSession
     folder: str
+    strict: bool = False
 
     def versions(self, name: str) -> CommitFolder:
         """The folder of one model's saved versions."""
@@ -35,7 +39,7 @@ class ModelStore:
 
     def load(self, name: str) -> PipelineModel:
         """The current model of that name, from its files alone."""
-        return PipelineModel.load(self.versions(name).latest().path)
+        return PipelineModel.load(self.versions(name).latest())
 
     def first_readable(self, *names: str) -> tuple[str, PipelineModel] | None:
         """The first of the named models that loads, with its name. Each one passed over is logged."""
@@ -45,6 +49,8 @@ class ModelStore:
             except FileNotFoundError as error:
                 logger.info("%s", error)
             except Exception as error:
+                if self.strict:
+                    raise
                 logger.warning("Model %r in %s cannot be read: %s", name, self.folder, error)
         return None
 

@@ -1,29 +1,33 @@
-"""Outputs that survive a stop at any moment, on any file system.
+"""Outputs that survive a stop at any moment.
 
-Overwriting a folder deletes the old content before the new one exists. Here every write goes to a new numbered
-sub-folder and counts only once its marker file is there. Readers see whole commits or nothing, a half-written folder
-is ignored, and nothing is renamed or deleted. Each output is replaced by one writer at a time.
+Overwriting a folder deletes the old content before the new one exists. Here every write goes to a new sub-folder and
+counts only once a numbered manifest lists it. Readers see whole commits or nothing, and no data is moved or deleted.
+The newest manifest names all live parts, whose number is bounded, so neither reading nor writing slows down with age.
+Each output is written by one application at a time.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.runtime import hadoop_path, path_exists
+from scoreloom.runtime import hadoop_path, path_exists, read_file, write_file
 from scoreloom.sources.csv_tables import OWN_CSV_OPTIONS
 
-MARKER = "_COMMITTED"
-FULL, PART = "full", "part"
+MANIFESTS = "_manifests"
 MAX_PARTS = 20
 
-_COMMIT_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{PART})-[0-9a-f]+(-(?P<writer>\w+)-(?P<step>\d+))?")
+_PART_NAME = re.compile(r"(?P<version>\d+)-[0-9a-f]+")
+_publishing = Lock()
 
 
 class Progress(NamedTuple):
@@ -33,13 +37,19 @@ class Progress(NamedTuple):
     step: int
 
 
-class Commit(NamedTuple):
-    """A write. A full commit replaces all earlier ones, and a part adds to them."""
+class Part(NamedTuple):
+    """A sub-folder of the content, and the number of writes that have been merged into it."""
 
-    number: int
-    kind: str
-    path: str
-    progress: Progress | None
+    name: str
+    writes: int
+
+
+class Manifest(NamedTuple):
+    """A version's parts, oldest first, and each writer's last step since the content was last replaced."""
+
+    version: int
+    parts: list[Part]
+    steps: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -49,19 +59,31 @@ class CommitFolder:
     spark: SparkSession
     folder: str
 
-    def current(self) -> list[Commit]:
-        """The commits that make up the content now: the last full one and the parts after it."""
-        return list(self._newest_first())[::-1]
-
-    def latest(self) -> Commit:
-        """The last commit."""
-        for commit in self._newest_first():
-            return commit
-        raise FileNotFoundError(f"Nothing was committed to {self.folder}")
+    def manifest(self) -> Manifest:
+        """The newest manifest. A hint file tells where to start looking; a stale or torn one only costs more probes."""
+        version = 0
+        with suppress(Py4JJavaError, ValueError):
+            version = int(read_file(self.spark, self._manifest_file("hint")))
+        while path_exists(self.spark, self._manifest_file(version + 1)):
+            version += 1
+        if not version:
+            return Manifest(0, [], {})
+        parts, steps = json.loads(read_file(self.spark, self._manifest_file(version)))
+        return Manifest(version, [Part(*part) for part in parts], steps)
+
+    def current(self) -> list[str]:
+        """The sub-folders that make up the content now, oldest first."""
+        return self._paths(self.manifest().parts)
+
+    def latest(self) -> str:
+        """The sub-folder of the last commit."""
+        if not (paths := self.current()):
+            raise FileNotFoundError(f"Nothing was committed to {self.folder}")
+        return paths[-1]
 
     def version(self) -> int:
-        """The number of the last commit, or 0 if there is none."""
-        return next((commit.number for commit in self._newest_first()), 0)
+        """The number of commits so far."""
+        return self.manifest().version
 
     def exists(self) -> bool:
         """Whether anything was committed."""
@@ -69,83 +91,124 @@ class CommitFolder:
 
     def last_step(self, writer: str) -> int:
         """The writer's last step in the current content, or -1 if it has none."""
-        made = (commit.progress for commit in self._newest_first() if commit.progress)
-        return next((progress.step for progress in made if progress.writer == writer), -1)
+        return self.manifest().steps.get(writer, -1)
 
     def superseded(self) -> list[str]:
-        """The sub-folders from before the current content, which a retention job may remove once nothing reads them."""
-        first = min((commit.number for commit in self.current()), default=0)
-        return sorted(commit.path for commit in self._attempts() if commit.number < first)
+        """The replaced, merged and abandoned sub-folders, which a retention job may remove while no job runs."""
+        manifest, (file_system, everything) = self.manifest(), hadoop_path(self.spark, f"{self.folder}/*")
+        names = (_PART_NAME.fullmatch(each.getPath().getName()) for each in file_system.globStatus(everything) or ())
+        older = {f"{self.folder}/{name[0]}" for name in names if name and int(name["version"]) <= manifest.version}
+        return sorted(older - set(self._paths(manifest.parts)))
 
     @contextmanager
-    def committing(self, kind: str = FULL, progress: Progress | None = None) -> Iterator[str]:
-        """A new folder for the block to fill, which is published unless the block raises."""
-        name = "-".join(map(str, (f"{self.version() + 1:010d}", kind, uuid4().hex[:8], *(progress or ()))))
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"A writer's name must be a single word: {progress}")
+    def committing(self, progress: Progress | None = None, merging: Sequence[Part] | None = None) -> Iterator[str]:
+        """A new folder for the block to fill, which is published unless the block raises.
+
+        It takes the place of the whole content or, if ``merging`` is given, of just those parts.
+        """
+        name = f"{self.version() + 1:010d}-{uuid4().hex[:8]}"
         yield f"{self.folder}/{name}"
-        file_system, marker = hadoop_path(self.spark, f"{self.folder}/{name}/{MARKER}")
-        file_system.create(marker).close()
-
-    def _attempts(self) -> Iterator[Commit]:
-        """All writes, finished or not, from the newest back."""
-        file_system, folders = hadoop_path(self.spark, f"{self.folder}/*")
-        for status in reversed(file_system.globStatus(folders) or ()):
-            if name := _COMMIT_NAME.fullmatch(status.getPath().getName()):
-                progress = Progress(name["writer"], int(name["step"])) if name["writer"] else None
-                yield Commit(int(name["number"]), name["kind"], f"{self.folder}/{name[0]}", progress)
-
-    def _newest_first(self) -> Iterator[Commit]:
-        """Markers are checked only as far as the caller reads, so a long-running stream does not slow down."""
-        for commit in self._attempts():
-            if path_exists(self.spark, f"{commit.path}/{MARKER}"):
-                yield commit
-                if commit.kind == FULL:
-                    return
+        with _publishing:
+            version, parts, steps = self.manifest()
+            if merging is None:
+                parts, steps, merging = [], {}, []
+            if not set(merging) <= set(parts):
+                raise RuntimeError(f"Another writer has replaced the parts of {self.folder} that were being merged")
+            parts = [*(part for part in parts if part not in merging), Part(name, 1 + _writes(merging))]
+            self._publish(Manifest(version + 1, parts, steps | dict([progress] if progress else [])))
+
+    def _publish(self, manifest: Manifest) -> None:
+        draft = self._manifest_file(f"draft-{uuid4().hex}")
+        write_file(self.spark, draft, json.dumps([manifest.parts, manifest.steps]).encode())
+        file_system, final = hadoop_path(self.spark, self._manifest_file(manifest.version))
+        if file_system.exists(final) or not file_system.rename(hadoop_path(self.spark, draft)[1], final):
+            raise RuntimeError(f"Another application has just committed to {self.folder}")
+        write_file(self.spark, self._manifest_file("hint"), str(manifest.version).encode())
+
+    def _manifest_file(self, name: int | str) -> str:
+        return f"{self.folder}/{MANIFESTS}/{name}"
+
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self.folder}/{part.name}" for part in parts]
 
 
 @dataclass(frozen=True)
-class StoredTable(CommitFolder):
-    """A Parquet or CSV table that is replaced or appended to atomically."""
+class StoredTables(CommitFolder):
+    """Parquet or CSV tables, by name, that are always replaced or appended to together, in one commit."""
 
     file_format: str = "parquet"
+    max_parts: int = MAX_PARTS
+
+    def replace_all(self, tables: Mapping[str, DataFrame], progress: Progress | None = None) -> None:
+        """Make the given rows the whole content."""
+        self._commit(tables, progress, merging=None)
+
+    def append_all(self, tables: Mapping[str, DataFrame], progress: Progress | None = None) -> None:
+        """Add rows to every table.
+
+        At ``max_parts``, the new part absorbs the youngest ones, as far back as it outweighs the next. Large old parts
+        are thus rewritten ever more rarely.
+        """
+        parts, merging = self.manifest().parts, []
+        while len(parts) >= self.max_parts or (merging and parts and parts[-1].writes <= _writes(merging)):
+            merging.append(parts.pop())
+        self._commit(tables, progress, merging)
+
+    def read_all(self, schemas: Mapping[str, StructType | str | None]) -> list[DataFrame]:
+        """The named tables, all as of one version. Without content, a table whose schema is given has no rows."""
+        paths = self.current()
+        if not paths and None in schemas.values():
+            raise FileNotFoundError(f"Nothing was committed to {self.folder}")
+        return [self._load(paths, name, schema) for name, schema in schemas.items()]
+
+    def _commit(self, tables: Mapping[str, DataFrame], progress: Progress | None, merging: list[Part] | None) -> None:
+        if progress and progress.step <= self.last_step(progress.writer):
+            return
+        with self.committing(progress, merging) as folder:
+            for name, rows in tables.items():
+                if merging:
+                    rows = rows.unionByName(self._load(self._paths(merging), name), allowMissingColumns=True)
+                rows.write.save(f"{folder}/{name}", self.file_format, **self._options())
+
+    def _load(self, paths: Sequence[str], name: str, schema: StructType | str | None = None) -> DataFrame:
+        return self.spark.read.load([f"{path}/{name}" for path in paths], self.file_format, schema, **self._options())
+
+    def _options(self) -> dict[str, str]:
+        return OWN_CSV_OPTIONS if self.file_format == "csv" else {}
+
+
+@dataclass(frozen=True)
+class StoredTable(StoredTables):
+    """A single table, which fills each commit's folder itself."""
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return a reader of what was written."""
-        self._write(rows, FULL, progress)
+        self.replace_all({"": rows}, progress)
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` to the content."""
-        self._write(rows, PART, progress)
+        self.append_all({"": rows}, progress)
 
-    def read(self, schema: StructType | str | None = None, after_version: int = 0) -> DataFrame:
-        """The current content, or what of it came after a version. Without content, a schema gives no rows."""
-        paths = [commit.path for commit in self.current() if commit.number > after_version]
-        if not paths and schema is None:
-            raise FileNotFoundError(f"Nothing was committed to {self.folder}")
-        return self.spark.read.load(paths, self.file_format, schema, **self._options())
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current content. Without content, a schema gives no rows."""
+        return self.read_all({"": schema})[0]
 
-    def _write(self, rows: DataFrame, kind: str, progress: Progress | None) -> None:
-        if progress is None or progress.step > self.last_step(progress.writer):
-            with self.committing(kind, progress) as folder:
-                rows.write.save(folder, self.file_format, **self._options())
-
-    def _options(self) -> dict[str, str]:
-        return OWN_CSV_OPTIONS if self.file_format == "csv" else {}
+    def is_full(self) -> bool:
+        """Whether the next append would have to merge parts."""
+        return len(self.current()) >= self.max_parts
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which an upsert writes only the changed rows.
 
-    Readers take each key's newest row. After ``max_parts`` upserts the table is rewritten whole, which bounds both the
-    cost of reading and the number of rows per key.
+    Readers take each key's newest row. Once the stored table is full it is rewritten whole, which bounds both the cost
+    of reading and the number of rows per key.
     """
 
     stored: StoredTable
     key: Sequence[str]
-    max_parts: int = MAX_PARTS
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -154,15 +217,16 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, progress: Progress | None = None, deleted: str | None = None) -> None:
         """Insert or replace rows, and remove those whose ``deleted`` column is true."""
         stamped = self._stamp(changes, deleted)
-        if len(self.stored.current()) <= self.max_parts:
-            self.stored.append(stamped, progress)
-        else:
+        if self.stored.is_full():
             self.stored.replace(self._live(self.stored.read(stamped.schema).union(stamped)), progress)
+        else:
+            self.stored.append(stamped, progress)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self.stored.read()
-        live = self._live(rows) if len(self.stored.current()) > 1 else rows.where(~F.col("_deleted"))
+        paths = self.stored.current() or [self.stored.latest()]
+        rows = self.stored.spark.read.parquet(*paths)
+        live = self._live(rows) if len(paths) > 1 else rows.where(~F.col("_deleted"))
         return live.drop("_version", "_deleted")
 
     def _live(self, versions: DataFrame) -> DataFrame:
@@ -172,3 +236,7 @@ class KeyedTable:
     def _stamp(self, rows: DataFrame, deleted: str | None) -> DataFrame:
         marked = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.withColumn("_deleted", F.lit(False))
         return marked.withColumn("_version", F.lit(self.stored.version() + 1))
+
+
+def _writes(parts: Sequence[Part]) -> int:
+    return sum(part.writes for part in parts)

@@ -10,7 +10,7 @@ from scoreloom.schema import CUSTOMER, HISTORY_TYPES, ddl
 from scoreloom.sources.ledger import StoredLedger
 from scoreloom.sources.model_store import ModelStore
 from scoreloom.sources.run_log import RunLog
-from scoreloom.sources.stored import FULL, MARKER, CommitFolder, KeyedTable, StoredTable
+from scoreloom.sources.stored import MANIFESTS, CommitFolder, KeyedTable, StoredTable, StoredTables
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,10 @@ class Workspace:
         """The table of that name."""
         return StoredTable(self.spark, f"{self.folder}/{name}", "csv" if name in CSV_TABLES else "parquet")
 
+    def tables(self, name: str) -> StoredTables:
+        """The group of tables of that name, which are always published together."""
+        return StoredTables(self.spark, f"{self.folder}/{name}")
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
         return f"{self.folder}/checkpoints/{stream}"
@@ -58,14 +62,14 @@ class Workspace:
         return self.table("segmentation")
 
     @property
-    def responses(self) -> StoredTable:
-        """The answers to accepted requests."""
-        return self.table("responses")
+    def answers(self) -> StoredTables:
+        """The ``responses`` and ``rejects`` of the last batch of requests."""
+        return self.tables("answers")
 
     @property
-    def rejects(self) -> StoredTable:
-        """Rejected requests with their body and reason."""
-        return self.table("rejects")
+    def streamed_answers(self) -> StoredTables:
+        """The ``responses`` and ``rejects`` of the request stream, which no batch job touches."""
+        return self.tables("streamed_answers")
 
     @property
     def history(self) -> KeyedTable:
@@ -75,7 +79,7 @@ class Workspace:
     @property
     def ledger(self) -> StoredLedger:
         """The transactions as the feed has updated them."""
-        return StoredLedger(self.spark, f"{self.folder}/ledger")
+        return StoredLedger(self.table("ledger"))
 
     @property
     def models(self) -> ModelStore:
@@ -90,16 +94,19 @@ class Workspace:
     def superseded(self) -> list[str]:
         """The folders of replaced tables and models, which the library leaves for a retention job to remove."""
         outputs = set()
-        for pattern in ("*", "models/*", "ledger/*"):
-            file_system, markers = hadoop_path(self.spark, f"{self.folder}/{pattern}/*-{FULL}-*/{MARKER}")
-            found = file_system.globStatus(markers) or ()
-            outputs.update(marker.getPath().getParent().getParent().toString() for marker in found)
+        for pattern in ("*", "models/*"):
+            file_system, manifests = hadoop_path(self.spark, f"{self.folder}/{pattern}/{MANIFESTS}")
+            outputs.update(found.getPath().getParent().toString() for found in file_system.globStatus(manifests) or ())
         return [path for output in sorted(outputs) for path in CommitFolder(self.spark, output).superseded()]
 
+    def scoring_history(self) -> DataFrame:
+        """The history as it stands now. If it cannot be read this raises, as answers without it would all be wrong."""
+        return self.history.read().select(*HISTORY_TYPES)
+
     def history_or_empty(self) -> DataFrame:
-        """The history for scoring. If it is missing or unreadable, a warning is logged and no customer is known."""
+        """The history for a report. If it is missing or unreadable, a warning is logged and no customer is known."""
         try:
-            return self.history.read().select(*HISTORY_TYPES)
+            return self.scoring_history()
         except Exception as error:
             logger.warning("The customer history cannot be read, so every customer is unknown: %s", error)
             return small_table(self.spark, [], ddl(HISTORY_TYPES))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scoreloom.runtime import cached
+from scoreloom.runtime import cached, scratch_scope
 from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
 
@@ -36,8 +36,8 @@ def publish_batches(
 
 
 def publish_batch(publish: Publish, name: str, batch: DataFrame, batch_id: int) -> None:
-    """Compute one micro-batch of the named stream once, however many tables ``publish`` writes from it."""
-    with cached(batch):
+    """Compute one micro-batch of the named stream once for ``publish``, and free its scratch tables afterwards."""
+    with cached(batch), scratch_scope(batch.sparkSession):
         # The stream's state advances only when the batch is computed, which a skipped replay would not do.
         batch.count()
         publish(batch, Progress(name, batch_id))

@@ -1,19 +1,21 @@
 """Streams of scoring requests.
 
 The history is looked up per micro-batch, where a busy customer can be spread over tasks, and always in the version
-that was stored at start-up.
+that was stored at start-up. A stream answers each request for good, so one that cannot read its history or a saved
+model fails before its first batch.
 """
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreloom.functions.scores import CODED_SCALE, ScoreScale
 from scoreloom.functions.times import hour_start
 from scoreloom.operators.requests import REASON, REQUEST, screen_requests
-from scoreloom.plans.score import Scorer, publish_answers
-from scoreloom.sources.stored import Progress, StoredTable
+from scoreloom.plans.score import Scorer, answer_tables
+from scoreloom.sources.stored import Progress
 from scoreloom.sources.workspace import Workspace
 from scoreloom.streaming.batches import publish_batches
 from scoreloom.streaming.copies import once_per_key
@@ -25,19 +27,25 @@ OUTCOME_SCHEMA = "hour_start timestamp, outcome string, requests bigint, total_a
 def answer_requests(
     requests: DataFrame, scorer: Scorer, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer each arriving request once, as batch scoring would, by appending to the response and reject tables."""
-    history = workspace.history_or_empty()
+    """Answer each arriving request once, as batch scoring would, by appending to ``streamed_answers``."""
+    history = workspace.scoring_history()
 
     def publish(batch: DataFrame, progress: Progress) -> None:
-        screened = screen_requests(batch, history, drop_copies=False)
-        publish_answers(screened, scorer, workspace, partial(StoredTable.append, progress=progress))
+        workspace.streamed_answers.append_all(answer_tables(batch, history, scorer, drop_copies=False), progress)
 
     return publish_batches(once_per_key(requests, REQUEST), workspace, "answers", publish, interval)
 
 
+def answer_with_saved_models(
+    requests: DataFrame, workspace: Workspace, scale: ScoreScale = CODED_SCALE, interval: str | None = None
+) -> StreamingQuery:
+    """As ``answer_requests``, with the workspace's models. The amount rules stand in only if one was never saved."""
+    return answer_requests(requests, replace(workspace.models, strict=True).predictors(scale), workspace, interval)
+
+
 def count_outcomes(requests: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Keep a table of how many requests were accepted, or rejected for each reason, in each UTC hour of receipt."""
-    history = workspace.history_or_empty()
+    history = workspace.scoring_history()
 
     def publish(batch: DataFrame, progress: Progress) -> None:
         arrived = screen_requests(batch, history, drop_copies=False).select(

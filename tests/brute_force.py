@@ -70,6 +70,18 @@ def export_column_types(lines: pd.DataFrame) -> list[tuple]:
     return columns
 
 
+def export_summaries(lines: pd.DataFrame) -> list[tuple]:
+    """Each numeric column of raw CSV exports: file, position, name and the eight figures of its finite values."""
+    files, summaries = _split_exports(lines), []
+    for name, number, column, _, kind in export_column_types(lines):
+        if kind in ("integer", "decimal"):
+            header, *rows = files[name]
+            values = pd.Series([float(row[number - 1] or "nan") for row in rows if len(row) == len(header)])
+            figures = values[np.isfinite(values)].describe()
+            summaries.append((name, number, column, *(None if np.isnan(each) else each for each in figures)))
+    return summaries
+
+
 def _split_exports(lines: pd.DataFrame) -> dict[str, list[list[str]]]:
     files = lines.sort_values("line_id").groupby("file_name")["line_text"]
     cleaned = {name: [line.removeprefix("\ufeff").rstrip("\r") for line in texts] for name, texts in files}

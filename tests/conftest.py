@@ -24,8 +24,9 @@ SESSION_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("scoreloom-tests", SESSION_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("scoreloom-tests", SESSION_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -58,6 +59,8 @@ def nothing_is_small(configure) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -58,6 +58,7 @@ ODD_BODIES = [
     '{"CustomerId": "c1", "Amount": 0}',
     '{"CustomerId": "c1", "Amount": "1e3", "TransactionStartTime": "yesterday"}',
     '{"CustomerId": "C1", "Amount": "12.5", "TransactionStartTime": "1999-12-31 23:00:00-05:00"}',
+    '{"CustomerId": "c2", "Amount": 2e19, "TransactionStartTime": "2025-04-01T10:00:00Z"}',
     '{"CustomerId": "c1 ", "Amount": 1e12, "TransactionStartTime": "2025-04-01T10:00:00Z"}',
 ]
 
@@ -153,6 +154,7 @@ def _export_lines(draw: random.Random) -> list[dict]:
     files = {
         "march + april%20.csv": lines_of(list(SOURCE_NAMES), csv.QUOTE_MINIMAL),
         "007": lines_of(["memo", "BranchCode", "amount", "customer_id"], csv.QUOTE_ALL),
+        "marks.csv": ["Memo,Fee,Fee", "\ufeff\ufeffone mark stays,1,1e999", "b,2.5,", "c,2.5,-1e999", "d,-4,"],
         "header only.csv": ["Amount,Memo"],
         "broken.csv": [
             *("", "\r", "\ufeffCustomerId,Amount,FraudResult\r", "c1,1e3,0\r", "", "c1,1e3,0", "c2,,", "c3,12"),

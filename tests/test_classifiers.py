@@ -19,8 +19,8 @@ from scoreloom.plans.train import TrainingSettings
 from scoreloom.queries import evidence_sql, features_sql, training
 from scoreloom.runtime import materialize
 from scoreloom.schema import CUSTOMER, LABEL
-from tests import brute_force
-from tests.compare import assert_same_rows, sql_frame, to_frame
+from tests import brute_force, made_up
+from tests.compare import assert_same_rows, sql_frame, to_frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +94,14 @@ def test_tuning_trees_picks_the_best_out_of_fold_area(spark, made_up_dir, custom
     assert means.min() > 0.8
 
 
+def test_the_fold_of_a_lone_risky_customer_counts_for_trees_only(spark, tmp_path):
+    ledger = made_up.in_file_order({CUSTOMER: f"c{number}", "channel_id": "1"} for number in range(11))
+    folder = made_up.write_tables(tmp_path, {"payment_txns": ledger, "risk_labels": [{CUSTOMER: "c0", LABEL: 1}]})
+    settings = TrainingSettings([Logistic()], [Boosted(trees=1)])
+    assert tuples(training.tune_boosted(spark, folder, settings).select("mean_auc").distinct()) == [(0.5,)]
+    assert tuples(training.tune_logistic(spark, folder, settings).select("mean_auc").distinct()) == [(None,)]
+
+
 def test_the_first_trees_of_a_longer_ensemble_equal_a_shorter_one(customers):
     encoding = classifier_preprocessor().fit(customers)
     vectors, classes = encoding.transform(customers), count_classes(customers)

@@ -1,11 +1,15 @@
 """Applying the feed gives one result, in whatever order it comes and wherever the job is stopped."""
 
+from dataclasses import replace
+
 import pytest
 
 from scoreloom.plans import feed
 from scoreloom.queries.feed_sql import MERGED_LEDGER, REFRESHED_HISTORY
 from scoreloom.schema import CUSTOMER
+from scoreloom.sources.ledger import StoredLedger
 from scoreloom.sources.stored import KeyedTable
+from scoreloom.sources.workspace import Workspace
 from tests import made_up
 from tests.compare import assert_same_rows, sql_table, tuples
 
@@ -34,8 +38,26 @@ def test_a_stop_between_the_ledger_and_the_history_is_made_good(tables, made_up_
     assert_same_rows(history, sql_table(REFRESHED_HISTORY, made_up_dir))
 
 
-def test_only_affected_customers_are_written(spark, tables, workspace):
+def test_late_rows_of_known_batches_count_also_across_a_fold(tables, made_up_dir, workspace, monkeypatch):
+    monkeypatch.setattr(Workspace, "ledger", StoredLedger(replace(workspace.table("ledger"), max_parts=2)))
+    deliveries = tables.read("txn_feed")
+    for arrived in ("delivery_id % 3 = 2", "delivery_id % 3 > 0", "true", "true"):
+        history = feed.refresh_history(tables.ledger(), deliveries.where(arrived), workspace, increments=1)
+    assert_same_rows(history, sql_table(REFRESHED_HISTORY, made_up_dir))
+    assert_same_rows(workspace.ledger.read(), sql_table(MERGED_LEDGER, made_up_dir))
+    assert (workspace.ledger.version(), len(workspace.ledger.stored.current())) == (3, 2)
+
+
+def test_only_affected_customers_are_aggregated_and_written(spark, tables, workspace, nothing_is_small, monkeypatch):
+    aggregated, per_customer = [], feed.per_customer
+
+    def watched(rows, *aggregates):
+        aggregated.extend(tuples(rows.select(CUSTOMER)))
+        return per_customer(rows, *aggregates)
+
+    monkeypatch.setattr(feed, "per_customer", watched)
     moved = {"delivery_id": 1, "batch_no": 1, "transaction_id": "again", CUSTOMER: "newcomer", "amount": 2.0}
     feed.refresh_history(tables.ledger(), made_up.frame(spark, "txn_feed", [moved]), workspace)
-    written = workspace.history.stored.read(after_version=1)
+    assert aggregated == [("newcomer",), *[("steady",)] * 3]
+    written = spark.read.parquet(workspace.history.stored.latest())
     assert tuples(written.select(CUSTOMER, "_deleted")) == [("newcomer", False), ("steady", True)]

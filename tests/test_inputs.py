@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from scoreloom.plans.ingest import ingest_exports
-from scoreloom.queries.profiling import infer_csv_schema
+from scoreloom.queries.profiling import describe_csv_exports, infer_csv_schema
 from scoreloom.schema import LEDGER_TYPES, ROW_ORDER
 from scoreloom.sources.inputs import read_ledger, table_path
 from tests import brute_force
@@ -41,6 +41,24 @@ def test_inferred_types(spark, made_up_dir, lines):
     assert tuples(infer_csv_schema(spark, made_up_dir)) == brute_force.export_column_types(lines)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "made_up_dir", "empty_dir"])
+def test_summaries_of_numeric_columns(spark, request, configure, folder):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = request.getfixturevalue(folder)
+    expected = brute_force.export_summaries(pd.read_parquet(table_path(data_dir, "txn_export_lines")))
+    assert tuples(describe_csv_exports(spark, data_dir)) == [pytest.approx(row) for row in expected]
+
+
+def test_hidden_files_are_reported_and_a_nameless_export_is_read(workspace, tmp_path, caplog):
+    nameless = tmp_path / "exports" / "file_name=__HIVE_DEFAULT_PARTITION__"
+    nameless.mkdir(parents=True)
+    for name in ("part-0", ".part-1", "../_late.csv", "../_SUCCESS"):
+        (nameless / name).write_text("Amount\n5\n")
+    outcomes = ingest_exports(str(nameless.parent), workspace).outcomes().select("file_name", "reject_reason", "amount")
+    assert tuples(outcomes) == [("", None, 5), (".part-1", "hidden_file", None), ("_late.csv", "hidden_file", None)]
+    assert "_late.csv" in caplog.text
+
+
 def test_a_csv_ledger_keeps_its_file_order_and_extra_columns(spark, tmp_path, small_splits):
     path = tmp_path / "ledger.csv"
     path.write_text("Amount,BranchCode,CountryCode\n" + "".join(f"{number},b,007\n" for number in range(500)))

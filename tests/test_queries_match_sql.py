@@ -73,6 +73,7 @@ STATEMENTS = {
     scoring.scorecard_requests: scoring_sql.SCORECARD_ANSWERS,
     scoring.scorecard_portfolio: scoring_sql.SCORECARD_PORTFOLIO,
     scoring.score_contributions: scoring_sql.SCORE_CONTRIBUTIONS,
+    scoring.replay_ledger_job: scoring_sql.REPLAYED_PAYMENTS,
     profiling.preview_rows: profiling_sql.FIRST_ROWS,
     profiling.profile_columns: profiling_sql.COLUMN_OVERVIEW,
     profiling.profile_describe: profiling_sql.NUMERIC_SUMMARY,

@@ -2,9 +2,13 @@
 
 import logging
 
+import pytest
+from pyspark.sql import functions as F
+
 from scoreloom.models.predictors import AmountRules
 from scoreloom.operators.requests import REASON, REQUEST, REQUEST_FIELDS, parse_requests
-from scoreloom.plans.score import publish_history, score_requests
+from scoreloom.plans import score
+from scoreloom.plans.score import REJECTS, publish_history, read_answers, score_requests
 from tests import made_up
 from tests.compare import column, tuples
 
@@ -45,15 +49,26 @@ def test_text_fields_take_strings_and_integers_only(spark):
     assert column(parsed, "country_code", REQUEST) == list(texts.values())
 
 
-def test_an_unreadable_history_makes_every_customer_unknown(spark, tables, workspace, caplog):
+def test_an_unreadable_history_is_empty_for_reports_but_stops_scoring(spark, workspace, caplog):
     arriving = requests(spark, [body(), "{"])
-    publish_history(tables.ledger(), workspace)
-    assert column(score_requests(arriving, AmountRules(), workspace), REASON, REQUEST) == [None, "malformed"]
-
     with workspace.history.stored.committing() as folder:
         arriving.select("body_json").write.text(folder)
     with caplog.at_level(logging.WARNING):
-        answers = score_requests(arriving, AmountRules(), workspace)
+        assert workspace.history_or_empty().isEmpty()
     assert "every customer is unknown" in caplog.text
-    assert column(answers, REASON, REQUEST) == ["unknown_customer", "malformed"]
-    assert column(workspace.rejects.read(), "body_json", REQUEST) == [body(), "{"]
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        score_requests(arriving, AmountRules(), workspace)
+    assert not workspace.answers.exists()
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_answers_whole(spark, tables, workspace, monkeypatch):
+    bodies = [body(), "{", body('"CustomerId": "stranger"'), body('"Amount": 2e19')]
+    publish_history(tables.ledger(), workspace)
+    score_requests(requests(spark, bodies), AmountRules(), workspace)
+
+    monkeypatch.setattr(score, "rejections", lambda rows, _: rows.where(F.raise_error("planned stop").cast("boolean")))
+    with pytest.raises(Exception, match="planned stop"):
+        score_requests(requests(spark, [body()] * 4), AmountRules(), workspace)
+    reasons = column(read_answers(workspace.answers), REASON, REQUEST)
+    assert reasons == [None, "malformed", "unknown_customer", "bad_offer"]
+    assert column(*workspace.answers.read_all({REJECTS: None}), "body_json", REQUEST) == bodies[1:]

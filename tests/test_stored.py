@@ -1,13 +1,17 @@
 """Stored outputs are all or nothing, and a replayed write changes nothing."""
 
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
+from scoreloom import runtime
 from scoreloom.operators.loans import loan_targets
 from scoreloom.operators.run_reports import run_metrics
 from scoreloom.runtime import materialize, small_table
-from scoreloom.sources.stored import KeyedTable, Progress
+from scoreloom.sources import stored
+from scoreloom.sources.stored import MANIFESTS, MAX_PARTS, KeyedTable, Progress, StoredTable
 from tests.compare import tuples
 
 
@@ -32,14 +36,14 @@ def test_a_step_is_appended_once(spark, workspace):
     for step in (0, 0, 1, 1):
         table.append(spark.range(step, step + 1), Progress("stream", step))
     assert tuples(table.read()) == [(0,), (1,)]
-    assert tuples(table.read(after_version=1)) == [(1,)]
+    assert table.version() == 2
 
 
 def test_only_replaced_content_is_listed_for_removal(spark, workspace):
     table = workspace.table("numbers")
     table.replace(spark.range(1))
     table.append(spark.range(1))
-    replaced = [Path(commit.path).name for commit in table.current()]
+    replaced = [Path(part).name for part in table.current()]
     assert workspace.superseded() == []
     table.replace(spark.range(1))
     table.append(spark.range(1))
@@ -47,7 +51,7 @@ def test_only_replaced_content_is_listed_for_removal(spark, workspace):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, workspace):
-    table, expected = KeyedTable(workspace.table("keyed"), ["key"], max_parts=2), {1: "old", 2: "old"}
+    table, expected = KeyedTable(replace(workspace.table("keyed"), max_parts=3), ["key"]), {1: "old", 2: "old"}
     table.replace(small_table(spark, expected.items(), "key int, value string"))
     for key, value in [(1, "new"), (2, None), (3, "added"), (2, "back")]:
         change = small_table(spark, [(key, value, value is None)], "key int, value string, gone boolean")
@@ -70,3 +74,39 @@ def test_the_run_log_keeps_earlier_runs_and_records_each_once(tables, workspace)
         ("metric", "f1", 0.5, None),
         ("param", "c", None, "1"),
     ]
+
+
+def test_merging_parts_changes_no_row_and_forgets_no_step(spark, workspace):
+    table = replace(workspace.table("numbers"), max_parts=3)
+    for step in (*range(9), 2):
+        table.append(spark.range(step, step + 1, numPartitions=1), Progress("stream", step))
+        assert len(table.current()) <= 3
+    assert tuples(table.read()) == [(step,) for step in range(9)]
+    assert len(table.superseded()) == 9 - len(table.current())
+
+
+def test_file_system_calls_do_not_grow_with_the_number_of_commits(workspace, monkeypatch):
+    table, rows, calls = workspace.table("numbers"), MagicMock(), []
+    locate, load = MagicMock(wraps=runtime.hadoop_path), MagicMock()
+    monkeypatch.setattr(StoredTable, "_load", load)
+    for module in (runtime, stored):
+        monkeypatch.setattr(module, "hadoop_path", locate)
+    for step in range(200):
+        locate.reset_mock()
+        table.append(rows, Progress("stream", step))
+        table.read()
+        calls.append(locate.call_count)
+        assert not any("*" in call.args[1] for call in locate.call_args_list)
+    assert max(calls) == calls[1]
+    assert max(len(call.args[0]) for call in load.call_args_list) == MAX_PARTS
+    assert sum(part.writes for part in table.manifest().parts) == 200
+
+
+@pytest.mark.parametrize("hint", ["1", "", "torn"])
+def test_a_stale_or_torn_hint_hides_no_commit(spark, workspace, hint):
+    table = workspace.table("numbers")
+    for _ in range(3):
+        with table.committing():
+            pass
+    runtime.write_file(spark, f"{table.folder}/{MANIFESTS}/hint", hint.encode())
+    assert table.version() == 3

@@ -1,15 +1,23 @@
 """Streams give the batch result, even if they crash after writing a batch and before recording that they did."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
+from scoreloom.models.learners import Boosted
 from scoreloom.operators.scorecard import Scorecard
-from scoreloom.plans.score import publish_history, read_answers
+from scoreloom.plans.score import publish_history, read_answers, score_requests, train_missing_models
+from scoreloom.plans.train import TrainingSettings
 from scoreloom.queries import features_sql, scoring_sql
+from scoreloom.runtime import shared_folder
 from scoreloom.schema import HISTORY_TYPES
 from scoreloom.sources.inputs import read_stream
+from scoreloom.sources.model_store import ModelStore
+from scoreloom.sources.stored import KeyedTable
 from scoreloom.streaming import batches
 from scoreloom.streaming.copies import thin_out_copies
-from scoreloom.streaming.requests import answer_requests, count_outcomes, read_outcomes
+from scoreloom.streaming.requests import answer_requests, answer_with_saved_models, count_outcomes, read_outcomes
 from scoreloom.streaming.transactions import alert_on_outliers, fit_amount_fences, maintain_history, read_alerts
 from tests.compare import assert_same_rows, sql_frame, sql_table, to_frame, tuples
 
@@ -51,7 +59,28 @@ def test_each_request_is_answered_once(tables, made_up_dir, workspace, arriving,
     publish_history(tables.ledger(), workspace)
     requests, scorecard = arriving("score_requests", twice), Scorecard.from_terms(tables.read("scorecard_terms"))
     run_with_crash(lambda: answer_requests(requests, scorecard, workspace))
-    assert_same_rows(read_answers(workspace), sql_table(scoring_sql.SCORECARD_ANSWERS, made_up_dir))
+    assert_same_rows(read_answers(workspace.streamed_answers), sql_table(scoring_sql.SCORECARD_ANSWERS, made_up_dir))
+
+
+def test_saved_models_after_failed_starts_and_beside_batch_runs(spark, tables, workspace, arriving, monkeypatch):
+    publish_history(tables.ledger(), workspace)
+    train_missing_models(tables.ledger(), tables.labels(), workspace, TrainingSettings(regressor=Boosted(trees=2)))
+    requests = arriving("score_requests")
+    for owner, method in ((KeyedTable, "read"), (ModelStore, "load")):
+        with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+            patch.setattr(owner, method, Mock(side_effect=TimeoutError))
+            answer_with_saved_models(requests, workspace)
+
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_tables = set(shared.glob("scoreloom-scratch-*"))
+    answer_with_saved_models(requests, workspace).awaitTermination()
+    assert set(shared.glob("scoreloom-scratch-*")) <= scratch_tables
+
+    predictors = workspace.models.predictors()
+    in_batch = score_requests(tables.read("score_requests"), predictors, workspace)
+    assert score_requests(tables.read("score_requests").where("request_id < 3"), predictors, workspace).count() == 3
+    assert_same_rows(read_answers(workspace.streamed_answers), in_batch)
+    assert in_batch.where("NOT fallback").count() > 200
 
 
 def test_each_request_is_counted_once(tables, made_up_dir, workspace, arriving, run_with_crash):
