@@ -19,8 +19,8 @@ from scoreloom.llm.toxicity import CATEGORY_SEEDS, ClassifierChain
 from scoreloom.llm.word_pieces import Vocabulary, count_tokens
 from scoreloom.runtime import keep_only_result, materialize, temporary_folder
 
-# As many tokens as the corpus has, spread nearly evenly over the sources, of which none is read over four times.
-TRAINING_MIX = MixTarget(entropy=0.95, max_epochs=4.0)
+# As many tokens as the corpus has, spread as evenly as can be without repeating over a quarter of any source.
+TRAINING_MIX = MixTarget(max_epochs=1.25)
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
