@@ -73,7 +73,7 @@ def ship_library(spark: SparkSession) -> None:
     write_file(spark, path, archive.getvalue())
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
 
 
 def _halved(batch: pa.RecordBatch) -> Batches:
