@@ -16,6 +16,7 @@ from scoreloom.llm.spread import spread_join
 from scoreloom.llm.tasks import map_records
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text
 from scoreloom.llm.warc_format import GZIP_WINDOW, MAX_RECORD_BYTES, Record, format_record, salvage, sha1_base32
+from scoreloom.operators.sieve import Sieve
 from scoreloom.runtime import keep_only_result, materialize, shuffle_partitions
 from scoreloom.schema import quoted
 
@@ -73,9 +74,11 @@ def write_archives(
             yield path, records, size
 
     def written() -> DataFrame:
+        revisits = materialize(_revisits(rows, min_revisit_bytes))
+        candidates, others = Sieve.of(revisits, ID).split(rows)
+        marked = others.unionByName(candidates.join(revisits, ID, "left"), allowMissingColumns=True)
         # Sorted rows make a repeated task write the very same files.
-        marked = rows.join(materialize(_revisits(rows, min_revisit_bytes)), ID, "left").sortWithinPartitions(ID)
-        return map_records(marked, write, "path string, records long, bytes long")
+        return map_records(marked.sortWithinPartitions(ID), write, "path string, records long, bytes long")
 
     return keep_only_result(spark, written)
 
@@ -158,8 +161,8 @@ def _page_record(page_id: int, payload: bytes, url: str, original: int | None, d
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if original is None:
         return format_record(fields, http + payload)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{RECORD_ID_PREFIX}{original}>"}
-    return format_record(fields | reference, http)
+    pointer = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{RECORD_ID_PREFIX}{original}>"}
+    return format_record(fields | pointer, http)
 
 
 def _described(record: Record | None, with_payload: bool) -> tuple:
