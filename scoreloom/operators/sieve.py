@@ -26,7 +26,7 @@ class Sieve:
         return cls(words, key)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and those that surely have none."""
+        """The rows that may have one of the keys, and those that surely have none. The key's type must match."""
         tested = rows.join(F.broadcast(self.words), _word(self.key) == F.col("_word"), "left")
         passes = F.col(self.key).isNotNull() & (F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit(self.key)) != 0)
         return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
