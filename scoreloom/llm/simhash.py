@@ -3,9 +3,10 @@
 Fingerprints within k bits of each other, cut into ``k // 2 + 1`` segments, differ by at most one bit in some segment.
 So their values there are equal, or become equal when that bit is replaced by a wildcard.
 
-Copies are reduced to one fingerprint first, and fingerprints to one row per segment value, so a variant is shared by
-at most two rows. The fingerprints behind a value are kept in sorted blocks of bounded size. Tasks verify pairs of
-blocks and pass on only enough links to connect what they found, never all pairs.
+Copies are reduced to one fingerprint first. The fingerprints are then sorted into equal ranges, and those of one range
+that share a segment value form a cell. Variants are indexed per cell, so a crowded value is spread over many tasks. A
+cell is kept in blocks of bounded size. Tasks verify pairs of blocks and pass on only enough links to connect what they
+found, never all pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,8 @@ HASH_SEED = 42
 BLOCK_SIZE = 1024
 COMPARISONS_IN_MEMORY = 1 << 20
 
+_CELL, _OTHER_CELL = ["mask", "value", "piece"], ["mask", "other_value", "other_piece"]
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -91,7 +94,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
 def _blocks(nodes: DataFrame, segments: int, block_size: int) -> DataFrame:
     """The ``members`` that share a ``value`` under a segment's ``mask``, in sorted blocks of at most ``block_size``.
 
-    ``in_all`` and ``in_any`` are the bits that all and that any of a block's members have.
+    A block lies within one ``piece`` of the sorted order. ``in_all`` and ``in_any`` are the bits that all and that any
+    of its members have.
     """
     cuts = [BITS * segment // segments for segment in range(segments + 1)]
     order = ["mask", "value", "fingerprint"]
@@ -100,8 +104,8 @@ def _blocks(nodes: DataFrame, segments: int, block_size: int) -> DataFrame:
         .withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
         .repartitionByRange(*order)
         .sortWithinPartitions(order)
-        .withColumn("row", F.monotonically_increasing_id())
-        .groupBy("mask", "value", F.expr(f"row div {block_size}").alias("run"))
+        .withColumns({"piece": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+        .groupBy(*_CELL, F.expr(f"row div {block_size}").alias("run"))
         .agg(
             F.min("row").alias("block"),
             F.count("*").alias("size"),
@@ -113,41 +117,43 @@ def _blocks(nodes: DataFrame, segments: int, block_size: int) -> DataFrame:
     )
 
 
-def _neighbouring_values(values: DataFrame) -> DataFrame:
-    """Join segment values on their one-wildcard variants: each ``value`` with each ``other`` that has one more bit."""
+def _neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Join cells on their one-wildcard variants: each with every other whose value has just one more bit."""
     variants = (
-        values.withColumn("wildcard", _each_of(1 << bit for bit in range(BITS)))
+        cells.withColumn("wildcard", _each_of(1 << bit for bit in range(BITS)))
         .where(F.expr("(mask & wildcard) != 0"))
-        .withColumns({"variant": F.expr("value & ~wildcard"), "hid": F.expr("value & wildcard")})
+        .withColumn("variant", F.expr("value & ~wildcard"))
     )
     signature = ["variant", "wildcard", "mask"]
-    pairs = variants.where("hid = 0").select(signature).join(variants.where("hid != 0").select(signature), signature)
-    return pairs.select("mask", F.col("variant").alias("value"), F.expr("variant | wildcard").alias("other"))
+    without_bit = variants.where("variant = value").select(*signature, "piece")
+    with_bit = variants.where("variant != value").select(*signature, F.col("piece").alias("other_piece"))
+    pairs = without_bit.join(with_bit, signature)
+    return pairs.selectExpr("mask", "variant AS value", "piece", "variant | wildcard AS other_value", "other_piece")
 
 
-def _each_of(bit_patterns: Iterable[int]) -> Column:
-    """One row for each of some unsigned 64-bit patterns, as Spark's signed integers."""
-    return F.explode(F.lit(np.fromiter(bit_patterns, np.uint64).view(np.int64)))
+def _equal_cells(cells: DataFrame) -> DataFrame:
+    """Each cell with itself, unless it has just one member, and with the cells of its value in later pieces."""
+    values = cells.groupBy("mask", "value").agg(F.sum("size").alias("size"), F.collect_list("piece").alias("pieces"))
+    shared = values.where(F.col("size") > 1).withColumn("piece", F.explode("pieces"))
+    pairs = shared.select(*_CELL, F.col("value").alias("other_value"), F.explode("pieces").alias("other_piece"))
+    return pairs.where("piece <= other_piece")
 
 
 def _candidate_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
     """The ``left`` and ``right`` members of every pair of blocks that may hold a link."""
-    values = blocks.groupBy("mask", "value").agg(F.sum("size").alias("size"))
-    shared = values.where(F.col("size") > 1).select("mask", "value", F.col("value").alias("other"))
-
-    def outlines(side: str, value: str) -> DataFrame:
-        return blocks.select("mask", F.col("value").alias(value), F.struct("block", "in_all", "in_any").alias(side))
+    cells = blocks.groupBy(_CELL).agg(F.sum("size").alias("size"))
+    outlines = blocks.select(*_CELL, F.struct("block", "in_all", "in_any"))
 
     def members(side: str, block: str) -> DataFrame:
         return blocks.select(F.col("block").alias(block), F.col("members").alias(side))
 
     sure_to_differ = F.expr("bit_count((a.in_all & ~b.in_any) | (b.in_all & ~a.in_any))")
     pairs = (
-        _neighbouring_values(values.select("mask", "value"))
-        .union(shared)
-        .join(outlines("a", "value"), ["mask", "value"])
-        .join(outlines("b", "other"), ["mask", "other"])
-        .where(F.expr("value != other OR a.block <= b.block") & (sure_to_differ <= max_distance))
+        _neighbouring_cells(cells)
+        .union(_equal_cells(cells))
+        .join(outlines.toDF(*_CELL, "a"), _CELL)
+        .join(outlines.toDF(*_OTHER_CELL, "b"), _OTHER_CELL)
+        .where(F.expr("value != other_value OR a.block <= b.block") & (sure_to_differ <= max_distance))
         .select(F.col("a.block").alias("a"), F.col("b.block").alias("b"))
     )
     return pairs.join(members("left", "a"), "a").join(members("right", "b"), "b").select("left", "right")
@@ -174,3 +180,8 @@ def _close_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[Edges]:
         distance = np.bitwise_count((left_prints[left] ^ right_prints[right]).view(np.uint64))
         is_link = (distance > 0) & (distance <= max_distance)
         yield left_nodes[left[is_link]], right_nodes[right[is_link]]
+
+
+def _each_of(bit_patterns: Iterable[int]) -> Column:
+    """One row for each of some unsigned 64-bit patterns, as Spark's signed integers."""
+    return F.explode(F.lit(np.fromiter(bit_patterns, np.uint64).view(np.int64)))

@@ -49,7 +49,8 @@ def test_fingerprints_however_a_text_is_cut_into_slabs(monkeypatch, slab_bytes):
 
 
 @pytest.mark.parametrize(("distance", "block_size"), [(3, 7), (0, 1024), (4, 1024)])
-def test_groups_against_all_pairs(spark, distance, block_size):
+def test_groups_against_all_pairs(spark, configure, distance, block_size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     draw = random.Random(distance)
 
     def flipped(bits: int, count: int, among: int = 64) -> int:
@@ -58,6 +59,7 @@ def test_groups_against_all_pairs(spark, distance, block_size):
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(250))]
     values = [*centres, *(flipped(centre, draw.randrange(7)) for centre in centres)]
     values += [flipped(centres[2], draw.choice([0, 4, 4, 6]), among=36) for _ in range(300)]
+    values += [flipped(centres[3], 4, among=22) for _ in range(400)]
     prints = list(enumerate(map(signed, draw.sample(values, len(values)))))
     found = group_fingerprints(small_table(spark, prints, "doc_id long, fingerprint long"), distance, block_size)
     assert tuples(found) == plain_groups(prints, distance)
