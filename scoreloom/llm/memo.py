@@ -1,4 +1,7 @@
-"""Remembering what was worked out for a word, since most words of a corpus come again."""
+"""Remembering what was worked out for a word, since most words of a corpus come again.
+
+A memo lasts for one task. Workers stay alive between stages, and must not hold memory that the next stage needs.
+"""
 
 from collections.abc import Callable
 

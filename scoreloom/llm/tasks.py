@@ -29,6 +29,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
         for columns in function(piece for batch in batches for piece in _halved(batch)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
             yield pa.record_batch(arrays, schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -13,9 +13,9 @@ keeps weight off terms that only happen to stand in toxic texts.
 import json
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -37,6 +37,7 @@ STEM_LENGTHS = range(4, 9)
 WORD_END = "$"
 # A density is a count per DENSITY_WORDS, in a text that counts as PADDING_WORDS longer than it is.
 DENSITY_WORDS, PADDING_WORDS = 400, 40
+REMEMBERED_WORDS = 1 << 18
 
 # Words that assign a text which is known to be toxic to a category, for label sets that have no categories.
 CATEGORY_SEEDS = {
@@ -137,8 +138,9 @@ class ClassifierChain:
 
         def scored(rows: Iterator[tuple]) -> Iterator[tuple]:
             models = [(link.intercept, np.array(link.weights)) for link in self.links]
+            measure = _term_values(self.terms)
             for doc_id, text in rows:
-                features = np.append(_densities(text, self.terms), np.zeros(len(models)))
+                features = np.append(measure(text), np.zeros(len(models)))
                 for intercept, weights in models:
                     features[len(weights)] = sigmoid(intercept + features[: len(weights)] @ weights)
                 yield doc_id, *features[len(self.terms) :].tolist()
@@ -219,8 +221,9 @@ def _examples(sample: DataFrame, terms: tuple[str, ...], n_labels: int) -> tuple
     """The sample's term values, labels and folds, in an order that does not depend on its partitioning."""
 
     def described(rows: Iterator[tuple]) -> Iterator[tuple]:
+        measure = _term_values(terms)
         for text, labels, fold in rows:
-            densities = _densities(text, terms)
+            densities = measure(text)
             yield zlib.crc32(text), np.flatnonzero(densities), densities[densities > 0], labels, fold
 
     schema = "place long, terms array<long>, densities array<double>, labels array<int>, fold int"
@@ -235,25 +238,27 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
-def _densities(text: bytes, terms: tuple[str, ...]) -> np.ndarray:
-    counts, length, terms_of = np.zeros(len(terms)), PADDING_WORDS, _term_numbers(terms).__getitem__
-    for chunks in word_slabs(text):
-        np.add.at(counts, list(chain.from_iterable(filter(None, map(terms_of, chunks)))), 1)
-        length += len(chunks)
-    return np.log1p(counts * (DENSITY_WORDS / length))
-
-
-@lru_cache(maxsize=1)
-def _term_numbers(terms: tuple[str, ...]) -> WordMemo:
-    """The numbers of the terms in a chunk between blanks."""
-    numbers = {term: number for number, term in enumerate(terms)}
+def _term_values(terms: Sequence[str]) -> Callable[[bytes], np.ndarray]:
+    """A function from a text to the value of every term in it."""
+    by_beginning = defaultdict(list)
+    for number, term in enumerate(terms):
+        by_beginning[term[: STEM_LENGTHS.start]].append((number, term))
 
     def find(chunk: bytes) -> tuple[int, ...]:
-        found = (
-            numbers.get(term)
-            for word in _words(chunk)
-            for term in (word + WORD_END, *[word[:length] for length in STEM_LENGTHS if length <= len(word)])
-        )
-        return tuple([number for number in found if number is not None])
-
-    return WordMemo(find)
+        found = []
+        for word in _words(chunk):
+            word += WORD_END
+            if possible := by_beginning.get(word[: STEM_LENGTHS.start]):
+                found += [number for number, term in possible if word.startswith(term)]
+        return tuple(found)
+
+    terms_of = WordMemo(find, REMEMBERED_WORDS).__getitem__
+
+    def measure(text: bytes) -> np.ndarray:
+        counts, length = np.zeros(len(terms)), PADDING_WORDS
+        for chunks in word_slabs(text):
+            np.add.at(counts, list(chain.from_iterable(filter(None, map(terms_of, chunks)))), 1)
+            length += len(chunks)
+        return np.log1p(counts * (DENSITY_WORDS / length))
+
+    return measure

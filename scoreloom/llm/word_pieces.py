@@ -7,7 +7,7 @@ popped tokens.
 import json
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -119,7 +119,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = ID, t
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def counted(rows: Iterator[tuple]) -> Iterator[tuple]:
-        measure = _measures(shared.value).__getitem__
+        measure = WordMemo(partial(_measure, _automaton(shared.value))).__getitem__
         for doc_id, text in rows:
             totals = (0, 0, 0)
             for chunks in word_slabs(text):
@@ -131,12 +131,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = ID, t
 
 
 @lru_cache(maxsize=1)
-def _measures(vocabulary: Vocabulary) -> WordMemo:
-    """Words, tokens and unknown words of a chunk between blanks. A worker builds it once and keeps it across tasks."""
-    automaton = PieceAutomaton(vocabulary)
+def _automaton(vocabulary: Vocabulary) -> PieceAutomaton:
+    """A worker builds the automaton once for all its tasks."""
+    return PieceAutomaton(vocabulary)
 
-    def measure(chunk: bytes) -> tuple[int, int, int]:
-        counts = [automaton.count(word) for word in _WORD.findall(chunk.decode(errors="replace"))]
-        return len(counts), sum(counts) + counts.count(0), counts.count(0)
 
-    return WordMemo(measure)
+def _measure(automaton: PieceAutomaton, chunk: bytes) -> tuple[int, int, int]:
+    """The words, tokens and unknown words of a chunk between blanks."""
+    text = chunk.decode(errors="replace")
+    counts = [automaton.count(word) for word in ((text,) if text.isalnum() else _WORD.findall(text))]
+    return len(counts), sum(counts) + counts.count(0), counts.count(0)
