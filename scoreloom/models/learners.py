@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import PCA, PCAModel, SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ _CLASSIFIER_COLUMNS = {"predictionCol": PREDICTION, "probabilityCol": PROBABILIT
 MAX_SOLVER_ITERATIONS = 1_000
 # Spark's default stops while probabilities are still off in the fourth digit.
 SOLVER_TOLERANCE = 1e-13
+# Rotated positions are dense, so this bounds the cost of a row however wide the vector is.
+ROTATED_POSITIONS = 128
 ANCHOR_DISTANCE = 1e12
 # Every task carries the trees grown since the last checkpoint, so checkpoints come more often than Spark's default.
 _TREE_PARAMS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255, "checkpointInterval": 4, "seed": SEED}
@@ -50,14 +52,20 @@ class Logistic:
 
     @staticmethod
     def fit_grid(grid: Sequence["Logistic"], vectors: DataFrame, classes: ClassCounts, width: int) -> list[Stages]:
-        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts."""
+        """Fit each candidate on vectors of ``width`` positions, whose labels ``classes`` counts.
+
+        One-hot blocks and related amounts are nearly collinear, which would cost the solver six to ten times the
+        passes. So the vectors are rotated once for all candidates, which changes neither the penalty nor the optimum.
+        """
         if not (classes.has_both and width):
             return [constant(classes.bad / max(classes.rows, 1))] * len(grid)
-        rows = for_iterating(vectors.select(VECTOR, LABEL, F.lit(1.0).alias("weight")), classes.rows)
+        rotation = _fit_rotation(vectors.select(VECTOR), width)
+        rotated = rotation.transform(vectors).select("_rotated", LABEL, F.lit(1.0).alias("weight"))
+        rows = for_iterating(rotated, classes.rows)
 
         def fit(candidate: Logistic) -> Stages:
             regression = LogisticRegression(
-                featuresCol=VECTOR,
+                featuresCol="_rotated",
                 labelCol=LABEL,
                 weightCol="weight",
                 regParam=1 / (candidate.c * classes.rows),
@@ -67,7 +75,7 @@ class Logistic:
                 **_CLASSIFIER_COLUMNS,
             )
             anchors = _scale_anchors(rows.sparkSession, width, candidate.c, classes)
-            return [regression.fit(rows.union(anchors))]
+            return [*rotation.stages, regression.fit(rows.union(anchors))]
 
         return run_together(rows.sparkSession, [partial(fit, candidate) for candidate in grid])
 
@@ -125,10 +133,26 @@ def constant(value: float) -> Stages:
 
 def logistic_coefficients(stages: Stages) -> tuple[float, list[float]] | None:
     """The intercept and the coefficient of each vector position of ``Logistic`` stages; None for a constant."""
-    (regression,) = stages
+    *rotation, regression = stages
     if isinstance(regression, SQLTransformer):
         return None
-    return regression.intercept, regression.coefficients.toArray().tolist()
+    coefficients = regression.coefficients.toArray().copy()
+    for axes in (stage.pc.toArray() for stage in rotation if isinstance(stage, PCAModel)):
+        coefficients[: len(axes)] = axes @ coefficients[: len(axes)]
+    return regression.intercept, coefficients.tolist()
+
+
+def _fit_rotation(vectors: DataFrame, width: int) -> PipelineModel:
+    """Stages that turn the first ``ROTATED_POSITIONS`` onto their principal axes, and leave any others sparse."""
+    stages = [PCA(k=width, inputCol=VECTOR, outputCol="_rotated")]
+    if rest := list(range(ROTATED_POSITIONS, width)):
+        stages = [
+            VectorSlicer(inputCol=VECTOR, outputCol="_first", indices=list(range(ROTATED_POSITIONS))),
+            VectorSlicer(inputCol=VECTOR, outputCol="_rest", indices=rest),
+            PCA(k=ROTATED_POSITIONS, inputCol="_first", outputCol="_axes"),
+            VectorAssembler(inputCols=["_axes", "_rest"], outputCol="_rotated"),
+        ]
+    return Pipeline(stages=stages).fit(vectors)
 
 
 def _scale_anchors(spark: SparkSession, width: int, c: float, classes: ClassCounts) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pytest import approx
 
 from scoreloom.functions.scores import CODED_SCALE
+from scoreloom.models import learners
 from scoreloom.models.classifiers import train_classifier
 from scoreloom.models.learners import BOOSTED_GRID, LOGISTIC_GRID, Boosted, Logistic
 from scoreloom.models.points import points_table
@@ -46,7 +47,9 @@ def test_the_logistic_classifier_reaches_the_optimum(spark, made_up_dir, optimal
     np.testing.assert_allclose(fitted.probability, optimal_risks, atol=1e-4)
 
 
-def test_a_customers_points_sum_to_their_score(spark, made_up_dir, entries, optimal_risks):
+@pytest.mark.parametrize("rotated", [learners.ROTATED_POSITIONS, 20])
+def test_a_customers_points_sum_to_their_score(spark, made_up_dir, entries, optimal_risks, monkeypatch, rotated):
+    monkeypatch.setattr(learners, "ROTATED_POSITIONS", rotated)
     terms = to_frame(training.logistic_scorecard(spark, made_up_dir))
     (base,) = terms.points[terms.feature == "intercept"]
     bins = terms.dropna(subset="woe").sort_values("woe")
