@@ -36,8 +36,17 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer, self._added, self._can_cut = _load(definition)
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._added = [token["content"].encode() for token in settings["added_tokens"]]
+        splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
+        self._can_cut = (
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+            and settings["normalizer"] is None
+            and not settings["model"].get("dropout")
+        )
         self._ids = WordMemo(self._encode_piece)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +68,6 @@ class Encoder:
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_ends)] // 4
         return np.frombuffer(ids, np.uint32, ends[-1]), ends
 
-    def close(self) -> None:
-        """Forget the remembered pieces."""
-        self._ids.clear()
-
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._can_cut and text.removeprefix(" ").isalpha() and not self._holds_added_token(piece):
@@ -76,18 +81,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Tokenizer, list[bytes], bool]:
-    """The tokenizer, its added tokens and whether it is a plain byte-level one. A worker loads it once."""
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
-    is_plain = (
-        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-        and settings["normalizer"] is None
-        and not settings["model"].get("dropout")
-    )
-    return tokenizer, [token["content"].encode() for token in settings["added_tokens"]], is_plain
+def encoder_for(definition: str) -> Encoder:
+    """One encoder per worker, so that what it remembers, under 100 MB, serves all of the worker's tasks."""
+    return Encoder(definition)
 
 
 def _sure_cuts(data: bytes) -> np.ndarray:

@@ -1,7 +1,4 @@
-"""Remembering what was worked out for a word, since most words of a corpus come again.
-
-A memo lasts for one task. Workers stay alive between stages, and must not hold memory that the next stage needs.
-"""
+"""Remembering what was worked out for a word, since most words of a corpus come again."""
 
 from collections.abc import Callable
 
@@ -9,7 +6,10 @@ MAX_KEY_BYTES = 48
 
 
 class WordMemo(dict):
-    """``memo[word]`` is ``compute(word)``. Long words are not kept and a full memo starts afresh, which bounds it."""
+    """``memo[word]`` is ``compute(word)``.
+
+    Long words are not kept, and a full memo forgets its newest quarter. Frequent words turn up early, so they stay.
+    """
 
     def __init__(self, compute: Callable[[bytes], object], capacity: int = 1 << 19) -> None:
         super().__init__()
@@ -19,6 +19,7 @@ class WordMemo(dict):
         value = self._compute(word)
         if len(word) <= MAX_KEY_BYTES:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4 + 1):
+                    self.popitem()
             self[word] = value
         return value
