@@ -3,7 +3,6 @@
 import json
 import string
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +79,6 @@ class Encoder:
         return any(map(text.__contains__, self._added))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker, so that what it remembers, under 100 MB, serves all of the worker's tasks."""
-    return Encoder(definition)
-
-
 def _sure_cuts(data: bytes) -> np.ndarray:
     """For every offset, whether the split pattern ends a match there and does not look across it.
 

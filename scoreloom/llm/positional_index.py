@@ -1,7 +1,7 @@
 """A positional inverted index with phrase and proximity search, in DataFrame operations only.
 
-The index is sharded by document: every task sorts the postings of its own documents by term. Building it therefore
-takes no shuffle, and the list of a very common word is spread over all shards.
+The index is sharded by document: every task sorts the postings of its own documents by term. Only texts are
+shuffled, never their far larger postings, and the list of a very common word is spread over all shards.
 """
 
 import math
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.texts import ID, TEXT, alphanumeric_words, id_and_text, once
 from scoreloom.operators.sieve import Sieve
-from scoreloom.runtime import materialize
+from scoreloom.runtime import materialize, shuffle_partitions
 
 RAREST_LISTS = 2
+# Postings take about ten times the memory of their text while they are sorted, so they get more tasks than texts do.
+SHARDS_PER_PARTITION = 4
 # Phrases are searched in blocks of about this many words, which bounds everything that is broadcast.
 BLOCK_WORDS = 4_000_000
 
@@ -31,7 +33,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, folder: str, id_col: str = ID, text_col: str = TEXT) -> "PositionalIndex":
         """Store the postings of all ``alphanumeric_words``. A text without words gets one posting with no position."""
         words = F.posexplode_outer(alphanumeric_words(F.col(TEXT))).alias("position", "word")
-        occurrences = id_and_text(docs, id_col, text_col).select(ID, words)
+        shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+        occurrences = id_and_text(docs, id_col, text_col).repartition(shards, ID).select(ID, words)
         postings = occurrences.select(F.xxhash64("word").alias("term"), ID, "position")
         postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings")
         return cls.open(docs, folder, id_col, text_col)

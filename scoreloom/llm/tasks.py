@@ -5,8 +5,10 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
+from typing import Any, TypeVar
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ BATCH_BYTES = 2 << 20
 BATCH_ROWS = 4096
 
 Batches = Iterator[pa.RecordBatch]
+T = TypeVar("T")
+
+_stage_state: dict[int, Any] = {}
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
@@ -26,6 +31,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        _forget_other_stages()
         for columns in function(piece for batch in batches for piece in _halved(batch)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
             yield pa.record_batch(arrays, schema=layout)
@@ -51,6 +57,13 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[
     return map_batches(rows, run, schema)
 
 
+def kept_for_stage(build: Callable[[], T]) -> T:
+    """One object that a worker's tasks of this stage share. Workers outlive stages, so the next stage frees it."""
+    if (stage := TaskContext.get().stageId()) not in _stage_state:
+        _stage_state[stage] = build()
+    return _stage_state[stage]
+
+
 def records_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch as tuples. A list of numbers becomes a NumPy array, which is empty for a null."""
 
@@ -77,6 +90,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
 
 
+def _forget_other_stages() -> None:
+    if TaskContext.get().stageId() not in _stage_state:
+        _stage_state.clear()
+
+
 def _halved(batch: pa.RecordBatch) -> Batches:
     if batch.nbytes > BATCH_BYTES and batch.num_rows > 1:
         yield from _halved(batch[: batch.num_rows // 2])

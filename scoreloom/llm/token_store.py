@@ -28,10 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scoreloom.llm.encoding import encoder_for
+from scoreloom.llm.encoding import Encoder
 from scoreloom.llm.files import FileReader, atomic_file, full_address, mapped_file, new_output_folder
 from scoreloom.llm.perfect_hash import ABSENT, PerfectHash
-from scoreloom.llm.tasks import Batches, map_batches, map_records
+from scoreloom.llm.tasks import Batches, kept_for_stage, map_batches, map_records
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text
 from scoreloom.runtime import read_file, write_file
 from scoreloom.schema import quoted
@@ -157,9 +157,10 @@ def _write_shards(corpus: DataFrame, folder: str, definition: str, id_type: str,
         if (first := next(batches, None)) is None:
             return
         shard, written = TaskContext.get().partitionId(), 0
+        encoder = kept_for_stage(lambda: Encoder(shared.value))
         with atomic_file(_shard_file(folder, shard)) as file:
             for batch in chain([first], batches):
-                ids, ends = encoder_for(shared.value).encode(batch[TEXT].to_pylist())
+                ids, ends = encoder.encode(batch[TEXT].to_pylist())
                 file.write(np.insert(ids.astype(id_type), ends, end_id).tobytes())
                 lengths = np.diff(ends, prepend=0) + 1
                 yield batch[ID], np.full(len(lengths), shard), written + np.cumsum(lengths) - lengths, lengths
