@@ -44,9 +44,10 @@ def test_a_response_takes_halves_to_even_and_flags_on_the_exact_risk(spark):
 
 
 def test_amount_rules(spark):
-    requests = small_table(spark, enumerate([100.0, 50_000.0, None]), "id int, amount double")
+    requests = small_table(spark, enumerate([100.0, 50_000.0, None, 2e19]), "id int, amount double")
     assert tuples(AmountRules().respond(requests, "id")) == [
-        (0, 0.02, 0.02, 0, 850, "Very Low Risk", 80.0, 80, True),
-        (1, 0.99, 0.99, 1, 481, "High Risk", 40_000.0, 40_000, True),
-        (2, 0.01, 0.01, 0, 850, "Very Low Risk", 100.0, 100, True),
+        (0, 0.02, 0.02, 0, 850, "Very Low Risk", 80.0, 80, True, None),
+        (1, 0.99, 0.99, 1, 481, "High Risk", 40_000.0, 40_000, True, None),
+        (2, 0.01, 0.01, 0, 850, "Very Low Risk", 100.0, 100, True, None),
+        (3, 0.99, 0.99, 1, 481, "High Risk", 1.6e19, None, True, "bad_offer"),
     ]
