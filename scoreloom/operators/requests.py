@@ -10,7 +10,6 @@ from scoreloom.operators.columns import computed_once
 from scoreloom.operators.features import with_date_parts
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.sieve import Sieve
-from scoreloom.runtime import materialize
 from scoreloom.schema import CATEGORIES, CUSTOMER, CUSTOMER_STATS, FEATURES, MONEY, SOURCE_NAMES, TIME, TIME_TEXT
 
 REQUEST, BODY, REASON = "request_id", "body_json", "reject_reason"
@@ -68,8 +67,8 @@ def accepted_features(screened: DataFrame) -> DataFrame:
 
 
 def rejections(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The requests to which ``verdicts`` gives a reason, once each and as received. Other bodies are not shuffled."""
-    reasons = materialize(verdicts.where(~is_accepted()).select(REQUEST, REASON))
+    """The requests that the stored ``verdicts`` reject, once each and as received. Other bodies are not shuffled."""
+    reasons = verdicts.where(~is_accepted()).select(REQUEST, REASON)
     candidates, _ = Sieve.of(reasons, REQUEST).split(requests.select(REQUEST, "received_at", BODY))
     return candidates.distinct().join(reasons, REQUEST)
 

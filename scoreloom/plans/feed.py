@@ -10,7 +10,7 @@ from scoreloom.operators.features import amount_statistics, clean_transactions,
 from scoreloom.operators.rfm import MEASURES, measure_rfm
 from scoreloom.operators.segments import Segmentation
 from scoreloom.operators.sieve import rows_with_keys
-from scoreloom.runtime import scratch_scope
+from scoreloom.runtime import materialize, scratch_scope
 from scoreloom.schema import CUSTOMER
 from scoreloom.sources.ledger import BATCH, OPENING, StoredLedger
 from scoreloom.sources.stored import Progress
@@ -22,12 +22,13 @@ WRITER = "ledger"
 
 
 def pending_increments(feed: DataFrame, ledger: StoredLedger, increments: int = INCREMENTS) -> Iterator[DataFrame]:
-    """The batches that hold a delivery which the ledger lacks, in at most ``increments`` runs of whole batches."""
-    first, last = ledger.unapplied(feed).agg(F.min(BATCH), F.max(BATCH)).first()
+    """The deliveries that the ledger lacks, even if it knows their batch, in at most ``increments`` runs of batches."""
+    pending = materialize(ledger.unapplied(feed))
+    first, last = pending.agg(F.min(BATCH), F.max(BATCH)).first()
     if first is not None:
         step = math.ceil((last - first + 1) / increments)
         for start in range(first, last + 1, step):
-            yield feed.where(F.col(BATCH).between(start, start + step - 1))
+            yield pending.where(F.col(BATCH).between(start, start + step - 1))
 
 
 def merge_feed(raw: DataFrame, feed: DataFrame, workspace: Workspace, increments: int = INCREMENTS) -> DataFrame:
@@ -37,7 +38,7 @@ def merge_feed(raw: DataFrame, feed: DataFrame, workspace: Workspace, increments
     """
     workspace.ledger.open(raw)
     for increment in pending_increments(feed, workspace.ledger, increments):
-        workspace.ledger.upsert(increment)
+        workspace.ledger.apply(increment)
     return workspace.ledger.read()
 
 
@@ -49,7 +50,7 @@ def refresh_history(raw: DataFrame, feed: DataFrame, workspace: Workspace, incre
     workspace.ledger.open(raw)
     catch_up_history(workspace)
     for increment in pending_increments(feed, workspace.ledger, increments):
-        workspace.ledger.upsert(increment)
+        workspace.ledger.apply(increment)
         catch_up_history(workspace)
     return workspace.history.read()
 

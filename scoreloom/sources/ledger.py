@@ -39,16 +39,20 @@ class StoredLedger:
         return self.stored.version() - 1
 
     def unapplied(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries whose id the ledger has not seen. Stored ids below the lowest of them are not even read."""
+        """Once each, the deliveries whose id the ledger lacks. Stored ids below the lowest of them are not read."""
         (lowest,) = deliveries.agg(F.min(DELIVERY)).first()
         applied = self._unresolved().where((F.col("origin") == FEED) & (F.col("origin_id") >= lowest))
-        return lookup_join(deliveries, applied.select(F.col("origin_id").alias(DELIVERY)), DELIVERY, "left_anti")
+        new = lookup_join(deliveries, applied.select(F.col("origin_id").alias(DELIVERY)), DELIVERY, "left_anti")
+        copy = F.row_number().over(Window.partitionBy(DELIVERY).orderBy(DELIVERY))
+        return new.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Apply deliveries as one atomic increment. Each id counts once, whatever its batch and whenever it comes."""
-        copy = F.row_number().over(Window.partitionBy(DELIVERY).orderBy(DELIVERY))
-        distinct = self.unapplied(deliveries).withColumn("_copy", copy).where(F.col("_copy") == 1)
-        arriving = _as_stored(distinct, FEED, DELIVERY, self.version() + 1)
+        self.apply(self.unapplied(deliveries))
+
+    def apply(self, unapplied: DataFrame) -> None:
+        """As ``upsert``, for rows that ``unapplied`` has already picked."""
+        arriving = _as_stored(unapplied, FEED, DELIVERY, self.version() + 1)
         if self.stored.is_full():
             self._fold(arriving)
         else:

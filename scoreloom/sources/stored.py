@@ -61,9 +61,9 @@ class CommitFolder:
 
     def manifest(self) -> Manifest:
         """The newest manifest. A hint file tells where to start looking; a stale or torn one only costs more probes."""
-        version = 0
+        version, hint = 0, self._manifest_file("hint")
         with suppress(Py4JJavaError, ValueError):
-            version = int(read_file(self.spark, self._manifest_file("hint")))
+            version = int(read_file(self.spark, hint)) if path_exists(self.spark, hint) else 0
         while path_exists(self.spark, self._manifest_file(version + 1)):
             version += 1
         if not version:
