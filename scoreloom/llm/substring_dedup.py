@@ -1,16 +1,18 @@
 """Removing passages that occurred before, found through the symbols that recompression gives them.
 
+A later copy of a whole text holds nothing but repeats, so the search runs over the first copy of each text.
+
 1. Every window of words is anchored on a high-level symbol in its interior. Neighbouring windows share an anchor, so
    there are several times fewer anchors than words.
 2. Spark counts the anchors by name. A name that occurs once clears all its windows: none of them can be a repeat.
 3. The windows of shared names, and those without an anchor, are verified by a 128-bit digest of their words, and the
-   earliest of each digest is found. A later copy of a whole text holds no earliest window, so it is passed over.
+   earliest of each digest is found.
 
 Both groupings only count and take minima, so a passage in a third of all documents is reduced before each shuffle.
 What flows back to a document is its own cleared and earliest windows; every other window of it is a repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from scoreloom.llm.recompression import NO_ANCHOR, window_anchors
 from scoreloom.llm.tasks import Batches, map_batches, map_records, records_of
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text, word_slabs
-from scoreloom.runtime import materialize
 
 WINDOW_WORDS = 20
 WINDOWS_IN_MEMORY = 1 << 16
@@ -43,16 +44,19 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, id_col: str =
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
-    corpus = as_bytes(id_and_text(docs, id_col, text_col))
+    # Some of the joins below imply this filter. Stating it makes their inputs alike, so they share one shuffle.
+    corpus = as_bytes(id_and_text(docs, id_col, text_col)).where(F.col(ID).isNotNull())
+    originals = corpus.groupBy(F.unhex(F.sha2(TEXT, 256))).agg(F.min(ID).alias(ID)).select(ID)
+
+    def of_originals(rows: DataFrame, work: Callable[[Batches, int], Iterator[tuple]], schema: str) -> DataFrame:
+        return map_batches(rows.join(originals, ID, "left_semi"), partial(work, window=window), schema)
 
-    anchors = map_batches(corpus, partial(_anchors, window=window), "name long, doc_id long, windows long")
+    anchors = of_originals(corpus, _anchors, "name long, doc_id long, windows long")
     names = anchors.groupBy("name").agg(F.count("*").alias("n"), F.min(ID).alias(ID), F.min("windows").alias("windows"))
     cleared = names.where(F.col("n") == 1).groupBy(ID).agg(F.collect_list("windows").alias("cleared"))
-    screened = corpus.join(materialize(cleared), ID, "left")
+    screened = corpus.join(cleared, ID, "left")
 
-    originals = corpus.groupBy(F.sha2(TEXT, 256)).agg(F.min(ID).alias(ID)).select(ID)
-    distinct = screened.join(originals, ID, "left_semi")
-    suspects = map_batches(distinct, partial(_digests, window=window), "high long, low long, doc_id long, start int")
+    suspects = of_originals(screened, _digests, "high long, low long, doc_id long, start int")
     places = suspects.groupBy("high", "low").agg(F.min(F.struct(ID, "start")).alias("place")).select("place.*")
     earliest = places.groupBy(ID).agg(F.collect_list("start").alias("earliest"))
 

@@ -64,3 +64,18 @@ def test_against_a_walk_over_all_windows(spark, window):
     found = tuples(remove_repeats(documents(spark, [*rows, (None, long)]), window=window), "doc_id")
     spelled_out = [(*counts, [at for span in spans for at in range(*span)], kept) for *counts, spans, kept in found]
     assert spelled_out == plain_removal(rows, window)
+
+
+def test_whole_copies_lose_every_window_and_texts_are_shuffled_once(spark, nothing_is_small):
+    draw = random.Random(8)
+    copied, other = prose(draw, 80), prose(draw, 80)
+    quoting = " ".join([*copied.split()[10:40], other])
+    rows = [(1, quoting), (2, copied), (2, copied), (3, copied.replace(" ", "\n")), (4, "too short"), (5, "too short")]
+    rows += [(key, copied) for key in range(6, 60)]
+
+    cut = remove_repeats(documents(spark, rows))
+    found = sorted((row.doc_id, row.n_words, row.n_removed, row.kept_text) for row in cut.collect())
+    assert found == [(*counts, kept) for *counts, _, kept in plain_removal(rows, 20)]
+
+    final_plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan") == 2 and final_plan.count("MapInArrow") == 3
