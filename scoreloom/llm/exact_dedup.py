@@ -6,13 +6,14 @@ So every bucket is a range of keys, and one task owns it. Hashes only route: the
 that share a key, and gives different ones different places in the key's chain.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.spread import spread_join
 from scoreloom.llm.texts import ID, TEXT, ascii_lower, id_and_text
+from scoreloom.operators.sieve import rows_with_keys
 from scoreloom.runtime import materialize, scratch_scope, shuffle_partitions
 
 KEY_BITS = 62
@@ -21,6 +22,8 @@ BUCKET_BYTES = 1 << 18
 MAX_DEPTH = 20
 ROW_OVERHEAD_BYTES = 64
 
+_ENTRY = ["bucket", "key", "chain", ID, "keep_id", "group_size", "kept", "text_sha256", "load"]
+
 
 @dataclass(frozen=True)
 class ExtendibleHashIndex:
@@ -49,24 +52,35 @@ class ExtendibleHashIndex:
         index = cls(docs.sparkSession, folder)
         with scratch_scope(index.spark):
             keyed = _keyed(docs, hash_bits, id_col, text_col)
-            load = F.sum(F.octet_length(TEXT).cast("long") + ROW_OVERHEAD_BYTES).alias("load")
-            loads = materialize(keyed.groupBy("key").agg(load, F.count("*").alias("copies")))
-            total = loads.agg(F.sum("load")).first()[0] or 0
-
-            # A key with over a quarter of a task's share is dealt into lanes; there are at most four such keys a task.
-            lane_bytes = total // (4 * shuffle_partitions(index.spark)) + 1
-            lanes = F.least(F.ceil(F.col("load") / lane_bytes), F.col("copies")).alias("lanes")
-            hot = loads.select("key", lanes).where(F.col("lanes") > 1)
-
-            depth_limit = min(MAX_DEPTH, (total // bucket_bytes).bit_length() + 3)
-            directory = _directory(loads, bucket_bytes, depth_limit).withColumn("hash_bits", F.lit(hash_bits))
-            directory.coalesce(1).write.parquet(f"{folder}/directory")
-
-            routed = index._with_bucket(keyed).join(F.broadcast(hot), "key", "left")
-            claims = materialize(_chain(routed.withColumn("lane", F.pmod(F.xxhash64(ID), F.col("lanes")))))
-            _merge_lanes(claims).write.parquet(f"{folder}/buckets")
+            loads = materialize(_loads(keyed))
+            index._write_directory(loads, bucket_bytes, hash_bits)
+            index._settle(keyed, loads).select(_ENTRY).write.parquet(f"{folder}/buckets")
         return index
 
+    def extend(
+        self, added: DataFrame, docs: DataFrame, folder: str, id_col: str = ID, text_col: str = TEXT
+    ) -> "ExtendibleHashIndex":
+        """Write the index that ``build`` would give for the indexed ``docs`` and the ``added`` ones to a new folder.
+
+        Buckets that overflow are split. The owners get the added texts and one copy of each indexed text whose key
+        they meet; no other text is shuffled. ``docs`` need hold only the rows that were kept, and lacking one that is
+        met raises ``ValueError``. A row that is added again counts again. This index stays readable and unchanged.
+        """
+        settings, grown = self.directory().first(), replace(self, folder=folder)
+        with scratch_scope(self.spark):
+            new = _keyed(added, settings.hash_bits, id_col, text_col)
+            new_loads = materialize(new.select("key", "load"))
+            all_loads = self.entries().select("key", "load").union(new_loads)
+            grown._write_directory(all_loads, settings.bucket_bytes, settings.hash_bits)
+
+            met = self._stored_texts(new_loads, docs, id_col, text_col)
+            loads = materialize(_loads(met.select("key", "load").union(new_loads)))
+            settled = materialize(grown._settle(new.unionByName(met, allowMissingColumns=True), loads))
+            earlier = grown._with_bucket(_revised(self.entries().drop("bucket"), settled.dropna(subset="link")))
+            entries = earlier.select(_ENTRY).union(settled.where(F.col("link").isNull()).select(_ENTRY))
+            entries.write.parquet(f"{folder}/buckets")
+        return grown
+
     def directory(self) -> DataFrame:
         """All ``2 ** depth`` slots, each with its ``bucket``, named by its first key, and that bucket's depth."""
         return self.spark.read.parquet(f"{self.folder}/directory")
@@ -75,19 +89,44 @@ class ExtendibleHashIndex:
         """One row per indexed document.
 
         ``bucket``, ``key`` and ``chain`` place its text. ``keep_id`` is the document that stays for the text,
-        ``group_size`` its number of rows, ``kept`` whether this row stays, and ``text_sha256`` the digest of the
-        lower-cased text.
+        ``group_size`` its number of rows, ``kept`` whether this row stays, ``text_sha256`` the digest of the
+        lower-cased text, and ``load`` the bytes with which the row counts towards its bucket.
         """
         return self.spark.read.parquet(f"{self.folder}/buckets")
 
     def find(self, probes: DataFrame, docs: DataFrame, id_col: str = ID, text_col: str = TEXT) -> DataFrame:
         """The ``doc_id`` of each probe whose text is among the indexed ``docs``, with that text's ``keep_id``."""
-        asked = self._with_bucket(_keyed(probes, self.directory().first()["hash_bits"], id_col, text_col))
-        chains = self.entries().where("kept").join(asked.select("bucket", "key").distinct(), ["bucket", "key"])
-        texts = id_and_text(docs, id_col, text_col).join(chains.select(ID, "key"), ID)
-        stored = texts.select("key", F.col(ID).alias("keep_id"), ascii_lower(F.col(TEXT)).alias("stored")).distinct()
-        candidates = spread_join(asked, materialize(stored), "key", ID)
-        return candidates.where(F.col(TEXT) == F.col("stored")).select(ID, "keep_id")
+        asked = _keyed(probes, self.directory().first()["hash_bits"], id_col, text_col)
+        stored = self._stored_texts(asked, docs, id_col, text_col)
+        stored = stored.select("key", F.col(ID).alias("keep_id"), F.col(TEXT).alias("stored"))
+        return spread_join(asked, stored, "key", ID).where(F.col(TEXT) == F.col("stored")).select(ID, "keep_id")
+
+    def _stored_texts(self, keys: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """The kept copy of each text under one of the keys, with its ``link`` in the chain and its group's ``rows``."""
+        links = materialize(rows_with_keys(self.entries().where("kept"), keys, "key"))
+        texts = rows_with_keys(id_and_text(docs, id_col, text_col), links, ID)
+        texts = texts.withColumn(TEXT, ascii_lower(F.col(TEXT))).distinct().withColumn("text_sha256", F.sha2(TEXT, 256))
+        found = texts.join(links, [ID, "text_sha256"])
+        found = materialize(found.select(ID, TEXT, "key", "load", _link(), F.col("group_size").alias("rows")))
+        if missing := links.count() - found.count():
+            raise ValueError(f"{missing} indexed documents are missing or have changed")
+        return found
+
+    def _write_directory(self, loads: DataFrame, bucket_bytes: int, hash_bits: int) -> None:
+        depth_limit = min(MAX_DEPTH, (_total(loads) // bucket_bytes).bit_length() + 3)
+        settings = {"hash_bits": F.lit(hash_bits), "bucket_bytes": F.lit(bucket_bytes)}
+        directory = _directory(loads, bucket_bytes, depth_limit).withColumns(settings)
+        directory.coalesce(1).write.parquet(f"{self.folder}/directory")
+
+    def _settle(self, keyed: DataFrame, loads: DataFrame) -> DataFrame:
+        """Send the texts to the owners of their buckets, and return their entries."""
+        # A key with over a quarter of a task's share is dealt into lanes; there are at most four such keys a task.
+        lane_bytes = _total(loads) // (4 * shuffle_partitions(self.spark)) + 1
+        lanes = F.least(F.ceil(F.col("load") / lane_bytes), F.col("copies")).alias("lanes")
+        hot = loads.select("key", lanes).where(F.col("lanes") > 1)
+        routed = self._with_bucket(keyed).join(F.broadcast(hot), "key", "left")
+        dealt = routed.withColumn("lane", F.pmod(F.xxhash64(ID), F.col("lanes"))).drop("lanes")
+        return _merge_lanes(materialize(_chain(dealt)))
 
     def _with_bucket(self, keyed: DataFrame) -> DataFrame:
         directory = self.directory()
@@ -98,7 +137,29 @@ class ExtendibleHashIndex:
 def _keyed(docs: DataFrame, hash_bits: int, id_col: str, text_col: str) -> DataFrame:
     folded = id_and_text(docs, id_col, text_col).withColumn(TEXT, ascii_lower(F.col(TEXT)))
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(TEXT), 64 - hash_bits), KEY_BITS - hash_bits)
-    return folded.withColumn("key", key)
+    load = F.octet_length(TEXT).cast("long") + ROW_OVERHEAD_BYTES
+    return folded.withColumns({"key": key, "load": load, "rows": F.lit(1).cast("long")})
+
+
+def _loads(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("key").agg(F.sum("load").alias("load"), F.count("*").alias("copies"))
+
+
+def _total(loads: DataFrame) -> int:
+    return loads.agg(F.sum("load")).first()[0] or 0
+
+
+def _link() -> Column:
+    return F.struct("key", "chain").alias("link")
+
+
+def _revised(entries: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pass what was settled for the kept copy of a text on to all entries of its earlier ``link``."""
+    shared = ["chain", "keep_id", "group_size"]
+    changes = materialize(settled.select("link", F.struct(*shared, "kept").alias("now")))
+    joined = spread_join(entries.select("*", _link()), changes, "link", ID, "left")
+    joined = joined.withColumn("kept", F.col("kept") & F.coalesce("now.kept", F.lit(True)))
+    return joined.withColumns({name: F.coalesce(f"now.{name}", name) for name in shared})
 
 
 def _directory(loads: DataFrame, bucket_bytes: int, depth_limit: int) -> DataFrame:
@@ -139,13 +200,14 @@ def _chain(routed: DataFrame) -> DataFrame:
         .withColumn("chain", F.count_if("kept").over(by_bytes.rowsBetween(Window.unboundedPreceding, 0)) - 1)
         .withColumn("text_sha256", F.sha2(TEXT, 256))
         .withColumn(TEXT, F.when(F.col("kept") & F.col("lane").isNotNull(), F.col(TEXT)))
-        .withColumns({"keep_id": F.max(ID).over(same_text), "group_size": F.count("*").over(same_text)})
+        .withColumns({"keep_id": F.max(ID).over(same_text), "group_size": F.sum("rows").over(same_text)})
+        .drop("rows")
     )
 
 
 def _merge_lanes(claims: DataFrame) -> DataFrame:
     """Join up the lanes of hot keys by comparing one copy of each text per lane."""
-    columns = ["bucket", "key", "chain", ID, "keep_id", "group_size", "kept", "text_sha256"]
+    columns = claims.drop(TEXT, "lane").columns
     hot = claims.where(F.col("lane").isNotNull()).withColumnRenamed("chain", "lane_chain")
     same_text = Window.partitionBy("key", "chain")
     merged = (

@@ -47,3 +47,27 @@ def test_exactly_the_overfull_buckets_are_split(spark, tmp_path):
         differing_bits = entries.key.to_numpy() ^ bucket
         own, with_sibling = ((differing_bits >> (KEY_BITS - local_depth + up) == 0).sum() for up in (0, 1))
         assert len(slots) == 2 ** (depth - local_depth) and own <= 32 < with_sibling
+
+
+@pytest.mark.parametrize("hash_bits", [KEY_BITS, 4])
+def test_an_extended_index_equals_one_built_at_once(spark, tmp_path, only_native, nothing_is_small, hash_bits):
+    first = [(key, "Hot" if key % 3 else f"text {key % 50}") for key in range(100, 200)] + [(7, None), (7, None)]
+    added = [(key, f"TEXT {key % 400}") for key in (*range(10, 30), *range(440, 790))]
+    added += [(1, "HOT"), (8, ""), first[-3], (None, "hot")]
+    settings = {"bucket_bytes": 8000, "hash_bits": hash_bits}
+    index = ExtendibleHashIndex.build(documents(spark, first), str(tmp_path / "first"), **settings)
+    kept = documents(spark, first).join(index.entries().where("kept"), "doc_id", "left_semi")
+
+    grown = index.extend(documents(spark, added), kept, str(tmp_path / "grown"))
+    whole = ExtendibleHashIndex.build(documents(spark, first + added), str(tmp_path / "whole"), **settings)
+    assert tuples(grown.entries()) == tuples(whole.entries())
+    assert tuples(grown.directory()) == tuples(whole.directory())
+    assert grown.directory().count() > index.directory().count() and index.entries().count() == len(first)
+
+
+def test_extending_from_nothing_and_with_a_changed_document(spark, tmp_path):
+    nothing, docs = documents(spark, []), documents(spark, [(1, "one"), (2, "ONE")])
+    index = ExtendibleHashIndex.build(nothing, str(tmp_path / "empty")).extend(docs, nothing, str(tmp_path / "two"))
+    assert tuples(index.entries().select("doc_id", "keep_id", "group_size")) == [(1, 2, 2), (2, 2, 2)]
+    with pytest.raises(ValueError, match="missing or have changed"):
+        index.extend(docs, documents(spark, [(2, "other")]), str(tmp_path / "refused"))
