@@ -7,6 +7,9 @@ Copies are reduced to one fingerprint first. The fingerprints are then sorted in
 that share a segment value form a cell. Variants are indexed per cell, so a crowded value is spread over many tasks. A
 cell is kept in blocks of bounded size. Tasks verify pairs of blocks and pass on only enough links to connect what they
 found, never all pairs.
+
+Cells and blocks always meet in sort-merge joins. Spark sizes them by their compressed files and takes no account of the
+dozens of variants per cell, so it would otherwise gather millions of rows on the driver to broadcast them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -127,7 +130,7 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     signature = ["variant", "wildcard", "mask"]
     without_bit = variants.where("variant = value").select(*signature, "piece")
     with_bit = variants.where("variant != value").select(*signature, F.col("piece").alias("other_piece"))
-    pairs = without_bit.join(with_bit, signature)
+    pairs = without_bit.join(with_bit.hint("merge"), signature)
     return pairs.selectExpr("mask", "variant AS value", "piece", "variant | wildcard AS other_value", "other_piece")
 
 
@@ -145,14 +148,14 @@ def _candidate_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
     outlines = blocks.select(*_CELL, F.struct("block", "in_all", "in_any"))
 
     def members(side: str, block: str) -> DataFrame:
-        return blocks.select(F.col("block").alias(block), F.col("members").alias(side))
+        return blocks.select(F.col("block").alias(block), F.col("members").alias(side)).hint("merge")
 
     sure_to_differ = F.expr("bit_count((a.in_all & ~b.in_any) | (b.in_all & ~a.in_any))")
     pairs = (
         _neighbouring_cells(cells)
         .union(_equal_cells(cells))
-        .join(outlines.toDF(*_CELL, "a"), _CELL)
-        .join(outlines.toDF(*_OTHER_CELL, "b"), _OTHER_CELL)
+        .join(outlines.toDF(*_CELL, "a").hint("merge"), _CELL)
+        .join(outlines.toDF(*_OTHER_CELL, "b").hint("merge"), _OTHER_CELL)
         .where(F.expr("value != other_value OR a.block <= b.block") & (sure_to_differ <= max_distance))
         .select(F.col("a.block").alias("a"), F.col("b.block").alias("b"))
     )

@@ -40,6 +40,11 @@ def column(rows: DataFrame, name: str, order: str) -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark would start to compute the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check names, types and rows in any order. Doubles may differ by 1e-9, but null and NaN are told apart."""
     actual, expected = _normalized(actual), _normalized(expected)

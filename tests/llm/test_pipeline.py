@@ -3,10 +3,11 @@
 from collections import Counter
 
 import corpus_pipeline
+from scoreloom.llm import simhash
 from scoreloom.llm.tables import read_table
 from scoreloom.llm.token_store import TokenStore
 from scoreloom.runtime import materialize
-from tests.compare import to_frame
+from tests.compare import physical_plan, to_frame
 from tests.llm import corpus
 
 
@@ -32,6 +33,19 @@ def test_stage_by_stage(spark, corpus_dir):
     assert list(records.start) == list(records.n_tokens.cumsum() - records.n_tokens)
 
 
+def test_near_copies_are_linked_without_a_broadcast(spark, corpus_dir, monkeypatch):
+    plans, connect = [], simhash.connected_components
+
+    def watched(links):
+        plans.append(physical_plan(links))
+        return connect(links)
+
+    monkeypatch.setattr(simhash, "connected_components", watched)
+    kept = corpus_pipeline.drop_near_duplicates(spark, read_table(spark, corpus_dir, "documents"), corpus_dir)
+    assert not {row.doc_id for row in kept.collect()} & set(corpus.COPIES)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_whole_run_leaves_a_store_that_can_be_opened(spark, sample_dir):
     record = corpus_pipeline.run(spark, sample_dir).first()
     assert len(TokenStore.open(spark, record.store).get(record.doc_id)) == record.n_tokens
