@@ -8,11 +8,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from scoreloom.llm import components, texts
+from scoreloom.llm import components, simhash, texts
 from scoreloom.llm.simhash import fingerprint, group_fingerprints, near_duplicates
 from scoreloom.llm.spread import spread_join
-from scoreloom.runtime import small_table
-from tests.compare import assert_same_rows, tuples
+from scoreloom.runtime import materialize, small_table
+from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -74,6 +74,12 @@ def test_near_copies_and_odd_rows(spark, nothing_is_small):
     assert {group for key, _, group in found if key in (0, 1, 2, 8, 9)} == {0, 8}
 
 
+def test_variants_and_blocks_are_not_broadcast_however_small_their_files(spark):
+    nodes = spark.range(200).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    blocks = materialize(simhash._blocks(nodes, 2, simhash.BLOCK_SIZE))
+    assert "Broadcast" not in physical_plan(simhash._candidate_blocks(blocks, simhash.MAX_DISTANCE))
+
+
 def test_components_of_edges_that_no_task_holds_together(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_IN_MEMORY", 50)
     edges = [*((node, node + 1) for node in range(-150, 150)), *((500, leaf) for leaf in range(400, 480)), (900, 900)]
