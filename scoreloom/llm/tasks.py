@@ -1,20 +1,15 @@
 """Running Python inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
-from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import scoreloom
-from scoreloom.runtime import hadoop_path, scratch_folder, write_file
+from scoreloom.runtime import ship_library
 
 BATCH_BYTES = 2 << 20
 BATCH_ROWS = 4096
@@ -76,20 +71,6 @@ def records_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*map(values, batch.columns), strict=True)
 
 
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors through the shared folder, so they need no installed copy."""
-    package, archive = Path(scoreloom.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
-        for file in sorted(package.rglob("*.py")):
-            sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}.zip"
-    write_file(spark, path, archive.getvalue())
-    file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
-    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-
-
 def _forget_other_stages() -> None:
     if TaskContext.get().stageId() not in _stage_state:
         _stage_state.clear()
