@@ -13,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
 from scoreloom.models import boosting
+from scoreloom.models.classifiers import CrossValidation
 from scoreloom.models.learners import PREDICTION, PROBABILITIES, Boosted
 from scoreloom.models.predictors import predict
 from scoreloom.models.preprocessor import VECTOR
@@ -85,3 +86,11 @@ def test_regressors_share_their_passes_and_leave_no_blocks_behind(spark, vectors
     jobs = count_jobs(spark, lambda: Boosted(trees).fit_regressors(vectors, ["amount", "days"], ROWS, WIDTH, ONE_HOT))
     assert 5 * trees <= jobs < 2 * 5 * trees
     assert held() <= before
+
+
+def test_all_folds_and_rates_and_the_refit_share_their_passes(tables, monkeypatch):
+    served, run = [], boosting._sum_histograms
+    monkeypatch.setattr(boosting, "_sum_histograms", lambda *given: served.append(len(given[-1])) or run(*given))
+    validation = CrossValidation(tables.customers(), folds=2)
+    validation.refit(validation.search([Boosted(1, 0.05), Boosted(1, 0.1)]).best)
+    assert len(served) <= 5 and served[0] == 3 * 2
