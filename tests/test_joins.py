@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators import joins, sieve
+from scoreloom.operators.enrichment import Enrichment
 from scoreloom.operators.joins import hot_keys, lookup_join
-from tests.compare import assert_same_rows
+from scoreloom.schema import LABEL
+from tests.compare import assert_same_rows, physical_plan
 
 ROWS = 120_000
 
@@ -58,3 +60,17 @@ def test_a_sieve_loses_no_row_however_full_it_is(rows, table, nothing_is_small,
     passing, others = sieve.Sieve.of(table, "key").split(rows)
     assert ROWS - others.count() == passing.count() < most_passing * ROWS
     assert_same_rows(sieve.rows_with_keys(rows, table, "key"), rows.where("key < 4000"))
+
+
+def test_rows_are_sorted_only_if_the_table_is_too_large_to_hash(rows, table, nothing_is_small, monkeypatch):
+    hashed = lookup_join(rows, table, "key")
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 1)
+    merged = lookup_join(rows, table, "key")
+    assert "Sort" not in physical_plan(hashed)
+    assert "SortMergeJoin" in physical_plan(merged)
+    assert_same_rows(hashed, merged)
+
+
+def test_labelled_features_are_listed_without_sorting(tables, nothing_is_small):
+    listed = Enrichment.of(tables.transactions()).with_labels(tables.labels()).list_features(label=LABEL)
+    assert "Sort" not in physical_plan(listed.table)
