@@ -43,6 +43,7 @@ OPTIONS = {
     "risky-segment": {"choices": tuple(LABEL_RULES), "default": "most_engaged", "help": "segment to label high risk"},
     "holdout-by": {"choices": (ROW_ORDER, CUSTOMER), "default": ROW_ORDER, "help": "hold out rows or whole customers"},
     "strict-times": {"action": "store_true", "help": "stop, and save nothing, if a payment has an invalid time"},
+    "gzip": {"action": "store_true", "help": "compress the files, which is advisable for a large ledger"},
     "time-column": {"default": USUAL_COLUMNS.time, "help": "column of the transactions' time"},
     "customer-column": {"default": USUAL_COLUMNS.customer, "help": "column of the transactions' customer"},
     "amount-column": {"default": USUAL_COLUMNS.amount, "help": "column of the transactions' amount"},
@@ -80,7 +81,7 @@ def _prepare(args: Namespace, workspace: Workspace) -> None:
 
 def _export(args: Namespace, workspace: Workspace) -> None:
     """Write the processed table as CSV, and print the folder of the files."""
-    prepare.export_csv(workspace.processed.read(), workspace)
+    prepare.export_csv(workspace.processed.read(), workspace, args.gzip)
     print(workspace.processed_csv.latest())
 
 
@@ -209,7 +210,7 @@ COMMANDS = {
     "describe-exports": (_describe_exports, "exports"),
     "profile": (_profile, *_LEDGER),
     "prepare": (_prepare, *_LEDGER, "risky-segment"),
-    "export": (_export,),
+    "export": (_export, "gzip"),
     "train": (_train, *_LEDGER),
     "train-classifiers": (_train_classifiers, *_LEDGER, "labels"),
     "train-loans": (_train_loans, *_LEDGER, "holdout-by", "strict-times", *_COLUMNS),

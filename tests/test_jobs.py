@@ -1,6 +1,8 @@
 """The end-to-end jobs: what they return, save and log. Short grids and few trees keep the tests short."""
 
+import gzip
 import math
+from pathlib import Path
 
 import pytest
 from pytest import approx
@@ -11,7 +13,7 @@ from scoreloom.models.regressors import PREDICTED
 from scoreloom.operators.features import collapse_processed
 from scoreloom.operators.splits import holdout_side
 from scoreloom.plans import train
-from scoreloom.plans.prepare import PREPROCESSOR
+from scoreloom.plans.prepare import PREPROCESSOR, export_csv
 from scoreloom.plans.profile import profile_ledger, read_section
 from scoreloom.queries import encoding_sql, evidence_sql, features_sql, profiling_sql, scoring, segments, training
 from scoreloom.queries.scoring_sql import SCREENED_REQUESTS
@@ -93,6 +95,15 @@ def test_scoring_prefers_boosted_then_logistic_then_the_rules(spark, trained, wo
     assert store.predictors().name == "logistic"
 
 
+def test_an_export_is_the_same_csv_in_a_fraction_of_the_space(tables, workspace):
+    plain = export_csv(tables.enriched(), workspace, gzip=False)
+    assert_same_rows(export_csv(tables.enriched(), workspace), plain)
+    files = [file.read_bytes() for file in Path(workspace.processed_csv.latest()).glob("*.csv.gz")]
+    texts = [gzip.decompress(file) for file in files]
+    assert all(text.startswith(b'"') and ROW_ORDER.encode() in text.splitlines()[0] for text in texts)
+    assert 0 < sum(map(len, files)) < sum(map(len, texts)) / 3
+
+
 def test_a_failed_challenger_is_logged_and_leaves_the_logistic_model(spark, made_up_dir, workspace, monkeypatch):
     monkeypatch.setattr(Workspace, "fresh", lambda *arguments: workspace)
     impossible = train.TrainingSettings(SHORT.logistic_grid, [Boosted(learning_rate=-1.0)])
