@@ -76,7 +76,7 @@ def changed_customers(ledger: StoredLedger, after_version: int) -> DataFrame:
     is_opening, is_current = F.col("origin") == OPENING, ~F.col("outdated")
     status = F.when(~F.some(is_opening), "new").when(F.some(is_opening != is_current), "touched")
     return per_customer(
-        rows_with_keys(rows, ledger.affected_customers(after_version), CUSTOMER),
+        rows_with_keys(rows, ledger.affected_customers(after_version), CUSTOMER, key_source=ledger.holders()),
         *amount_statistics(F.when(is_current, F.col("amount"))),
         status.otherwise("untouched").alias(STATUS),
         (~F.some(is_current)).alias("is_gone"),

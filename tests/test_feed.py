@@ -4,14 +4,16 @@ from dataclasses import replace
 
 import pytest
 
+from scoreloom.operators import joins
 from scoreloom.plans import feed
 from scoreloom.queries.feed_sql import MERGED_LEDGER, REFRESHED_HISTORY
 from scoreloom.schema import CUSTOMER
+from scoreloom.sources import ledger as ledger_module
 from scoreloom.sources.ledger import StoredLedger
 from scoreloom.sources.stored import KeyedTable
 from scoreloom.sources.workspace import Workspace
 from tests import made_up
-from tests.compare import assert_same_rows, sql_table, tuples
+from tests.compare import assert_same_rows, physical_plan, sql_table, tuples
 
 
 def test_batches_out_of_order_and_replayed(tables, made_up_dir, workspace):
@@ -61,3 +63,17 @@ def test_only_affected_customers_are_aggregated_and_written(spark, tables, works
     assert aggregated == [("newcomer",), *[("steady",)] * 3]
     written = spark.read.parquet(workspace.history.stored.latest())
     assert tuples(written.select(CUSTOMER, "_deleted")) == [("newcomer", False), ("steady", True)]
+
+
+def test_preparing_a_refresh_sends_no_sieve_through_the_driver(tables, workspace, nothing_is_small, monkeypatch):
+    feed.merge_feed(tables.ledger(), tables.read("txn_feed"), workspace, increments=1)
+    plans = []
+
+    def watched(action):
+        return lambda rows, *arguments: plans.append(physical_plan(rows)) or action(rows, *arguments)
+
+    monkeypatch.setattr(joins, "hot_keys", watched(joins.hot_keys))
+    monkeypatch.setattr(ledger_module, "materialize", watched(ledger_module.materialize))
+    feed.changed_customers(workspace.ledger, 0)
+    assert len(plans) == 4
+    assert not any("Broadcast" in plan for plan in plans)
