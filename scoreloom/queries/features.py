@@ -51,7 +51,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last known value of every column, in file order."""
     transactions = Tables(spark, data_dir).transactions()
-    return features.per_customer(transactions, *features.last_known(transactions.drop(ROW_ORDER, CUSTOMER).columns))
+    return features.last_known(transactions, transactions.drop(ROW_ORDER, CUSTOMER).columns)
 
 
 def attach_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,18 @@ def test_last_known_values_follow_file_order_column_by_column(transactions):
     assert (customer.amount, customer.product_category, customer.txn_day) == (-50.0, "tv", 2)
 
 
+def test_only_rows_with_a_last_known_value_are_sorted(spark, monkeypatch):
+    aggregated, aggregate = [], features.per_customer
+    monkeypatch.setattr(features, "per_customer", lambda rows, *each: aggregated.append(rows) or aggregate(rows, *each))
+    rows = spark.range(3001).selectExpr(
+        f"nullif(id, 3000) AS {ROW_ORDER}",
+        f"string(id div 1000) AS {CUSTOMER}",
+        "if(id < 1500, string(id), NULL) AS memo",
+    )
+    assert tuples(features.last_known(rows, ["memo"])) == [("0", "999"), ("1", "1499"), ("2", None), ("3", None)]
+    assert aggregated[-1].count() < 10
+
+
 def test_collapsing_enriched_rows_equals_aggregating_raw_ones(tables):
     processed = features.enrich_with_labels(tables.transactions(), tables.labels())
     assert_same_rows(features.collapse_processed(processed), tables.customers())
