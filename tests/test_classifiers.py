@@ -78,6 +78,32 @@ def test_each_fold_is_scored_by_a_model_and_an_encoding_that_never_saw_it(spark,
         assert (row.fold_customers, row.roc_auc) == (held_out.sum(), approx(area, abs=1e-3))
 
 
+def test_large_logistic_fits_store_sparse_rows_and_take_turns(customers, monkeypatch):
+    stored, running, together = [], [], []
+    store, solve = learners.for_iterating, learners.LogisticRegression.fit
+
+    def watched_store(rows, row_count):
+        stored.append(store(rows, row_count))
+        return stored[-1]
+
+    def watched_solve(regression, rows):
+        running.append(regression)
+        together.append(len(running))
+        model = solve(regression, rows)
+        running.remove(regression)
+        return model
+
+    monkeypatch.setattr(learners, "SOLVER_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(learners, "for_iterating", watched_store)
+    monkeypatch.setattr(learners.LogisticRegression, "fit", watched_solve)
+    encoding = classifier_preprocessor().fit(customers)
+    rows = learners.TrainingSet(encoding.transform(customers), count_classes(customers), encoding.width)
+    Logistic.fit_sets(LOGISTIC_GRID[:2], [rows, rows])
+    assert together == [1] * 4
+    most = encoding.numeric_width + len(encoding.one_hot)
+    assert max(row[0].numNonzeros() for table in stored for row in table.collect()) <= most < encoding.width
+
+
 def test_boosted_trees_rank_held_out_customers(spark, made_up_dir):
     scored = to_frame(training.train_boosted(spark, made_up_dir, Boosted(trees=5)))
     test = scored[scored.side == "test"]
