@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import scramble
-from scoreloom.llm.spread import spread_join
+from scoreloom.llm.spread import salted_join
 from scoreloom.llm.tasks import Batches, map_batches
 from scoreloom.runtime import materialize
 
@@ -22,23 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every task shrinks the edges it holds to stars. Stars that share a node become the edges of the next
     pass, so the graph loses a constant share of its nodes each time, and a huge component never meets in one task.
+    Nothing is broadcast: ids take many times more room on the driver than in the files by which Spark sizes them.
     """
     levels = []
     edges = materialize(edges.select("left", "right"))
     while size := edges.count():
         stars = materialize(_stars(edges.coalesce(math.ceil(size / EDGES_IN_MEMORY)), seed=len(levels)))
         levels.append(materialize(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("label"))))
-        bridges = spread_join(stars, levels[-1], "node", "centre").where(F.col("centre") != F.col("label"))
+        bridges = salted_join(stars, levels[-1], "node", "centre").where(F.col("centre") != F.col("label"))
         edges = materialize(bridges.select(F.col("centre").alias("left"), F.col("label").alias("right")).distinct())
     if not levels:
         return edges.toDF("node", "component")
 
     labels = levels.pop()
     for level in reversed(levels):
-        joined = spread_join(level, labels.toDF("label", "final"), "label", "node", "left")
+        joined = salted_join(level, labels.toDF("label", "final"), "label", "node", "left")
         labels = materialize(joined.select("node", F.coalesce("final", "label").alias("label")))
     smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return spread_join(labels, smallest, "label", "node").select("node", "component")
+    return salted_join(labels, smallest, "label", "node").select("node", "component")
 
 
 def shrink_to_stars(edges: Iterable[Edges], seed: int = 0) -> Iterator[Edges]:

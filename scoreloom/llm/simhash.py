@@ -9,7 +9,8 @@ cell is kept in blocks of bounded size. Tasks verify pairs of blocks and pass on
 found, never all pairs.
 
 Cells and blocks always meet in sort-merge joins. Spark sizes them by their compressed files and takes no account of the
-dozens of variants per cell, so it would otherwise gather millions of rows on the driver to broadcast them.
+dozens of variants per cell, so it would otherwise gather millions of rows on the driver to broadcast them. The same
+holds for the links and groups, which in a corpus full of copies are as many as its documents.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import ranges
 from scoreloom.llm.components import Edges, connected_components, shrink_to_stars
-from scoreloom.llm.spread import spread_join
+from scoreloom.llm.spread import salted_join
 from scoreloom.llm.tasks import Batches, map_batches, map_records
 from scoreloom.llm.texts import ID, TEXT, as_bytes, id_and_text, word_slabs
 from scoreloom.runtime import keep_only_result, materialize
@@ -87,10 +88,11 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
         nodes = materialize(prints.groupBy("fingerprint").agg(F.min(ID).alias("node"), F.count("*").alias("copies")))
         blocks = materialize(_blocks(nodes, max_distance // 2 + 1, block_size))
         components = connected_components(_links(_candidate_blocks(blocks, max_distance), max_distance))
-        placed = nodes.join(components, "node", "left").where((F.col("copies") > 1) | F.col("component").isNotNull())
-        return placed.select("fingerprint", F.coalesce("component", "node").alias("component"))
+        placed = nodes.join(components.hint("merge"), "node", "left")
+        shared = placed.where((F.col("copies") > 1) | F.col("component").isNotNull())
+        return shared.select("fingerprint", F.coalesce("component", "node").alias("component"))
 
-    placed = spread_join(prints, keep_only_result(prints.sparkSession, shared_fingerprints), "fingerprint", ID, "left")
+    placed = salted_join(prints, keep_only_result(prints.sparkSession, shared_fingerprints), "fingerprint", ID, "left")
     return placed.select(ID, "fingerprint", F.coalesce("component", ID).alias("component_id"))
 
 

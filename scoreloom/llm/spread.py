@@ -10,11 +10,23 @@ from scoreloom.runtime import shuffle_partitions
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which the rows of one key are dealt over all tasks by their ``spread_by`` column.
 
-    A table within Spark's broadcast threshold is joined as it is. Otherwise each of its rows is copied to just those
-    salts that its key has in ``rows``, so a rare key costs one copy and no list of hot keys is needed.
+    A table within Spark's broadcast threshold is joined as it is, and any other by ``salted_join``.
     """
-    if fits_broadcast(table):
-        return rows.join(table, key, how)
+    return rows.join(table, key, how) if fits_broadcast(table) else salted_join(rows, table, key, spread_by, how, True)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", may_broadcast: bool = False
+) -> DataFrame:
+    """As ``spread_join``, for a table that grows with the input. Unless allowed, no side passes through the driver.
+
+    Each row of the table is copied to just those salts that its key has in ``rows``, so a rare key costs one copy and
+    no list of hot keys is needed.
+    """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(key, "_salt").distinct().join(hinted(table), key)
+    return salted.join(hinted(copies), [key, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from scoreloom import runtime
 from scoreloom.llm import components, simhash, texts
 from scoreloom.llm.simhash import fingerprint, group_fingerprints, near_duplicates
 from scoreloom.llm.spread import spread_join
@@ -80,6 +81,21 @@ def test_variants_and_blocks_are_not_broadcast_however_small_their_files(spark):
     assert "Broadcast" not in physical_plan(simhash._candidate_blocks(blocks, simhash.MAX_DISTANCE))
 
 
+def test_links_and_groups_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    plans, store = [], runtime.keep_only_result
+
+    def planned(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    for module in (runtime, simhash):
+        monkeypatch.setattr(module, "keep_only_result", lambda _, compute: store(spark, lambda: planned(compute())))
+    prints = list(enumerate([0, 0, 1, 3, 255, -1, -2]))
+    found = planned(group_fingerprints(small_table(spark, prints, "doc_id long, fingerprint long")))
+    assert tuples(found) == plain_groups(prints, 3)
+    assert sum("Join" in plan for plan in plans) >= 4 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_of_edges_that_no_task_holds_together(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_IN_MEMORY", 50)
     edges = [*((node, node + 1) for node in range(-150, 150)), *((500, leaf) for leaf in range(400, 480)), (900, 900)]
