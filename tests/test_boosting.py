@@ -17,6 +17,7 @@ from scoreloom.models.classifiers import CrossValidation
 from scoreloom.models.learners import PREDICTION, PROBABILITIES, Boosted
 from scoreloom.models.predictors import predict
 from scoreloom.models.preprocessor import VECTOR
+from scoreloom.models.trees import Binning, Packing
 from scoreloom.operators.splits import count_classes
 from scoreloom.runtime import materialize
 from scoreloom.schema import LABEL
@@ -94,3 +95,25 @@ def test_all_folds_and_rates_and_the_refit_share_their_passes(tables, monkeypatc
     validation = CrossValidation(tables.customers(), folds=2)
     validation.refit(validation.search([Boosted(1, 0.05), Boosted(1, 0.1)]).best)
     assert len(served) <= 5 and served[0] == 3 * 2
+
+
+@pytest.mark.parametrize("bits, word_count", [(8, 4), (12, 3)])
+def test_counting_a_few_words_gives_the_histogram_of_every_column(bits, word_count):
+    draw, sizes = np.random.default_rng(5), [255, 1, 4, 24, 5000, 2, 9, 7]
+    bins, packing = np.array([draw.integers(size, size=3000) for size in sizes]), Packing(sizes, bits)
+    words = zip(packing.pack(bins), packing.word_bits, strict=True)
+    by_word = [np.bincount(word, minlength=2**used)[None] for word, used in words]
+    expected = [np.bincount(each, minlength=size) for each, size in zip(bins, sizes, strict=True)]
+    assert len(by_word) == word_count
+    np.testing.assert_array_equal(packing.by_bin(by_word)[0], np.concatenate(expected))
+
+
+def test_tasks_get_equal_shares_of_few_sets_and_grow_the_same_trees(vectors, monkeypatch):
+    sets = [boosting.Examples(vectors, ROWS, VECTOR, WIDTH, ONE_HOT, [LABEL], (1.0, 2.0))] * 3
+    ((alone,),) = boosting.boost(sets[:1], 2, [0.1])
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 3 * ROWS // 4)
+    layouts = boosting._lay_out(sets, [Binning([], ONE_HOT)] * 3, cores=4)
+    assert [layout.shares for layout in layouts] == [{0: 1125, 1: 375}, {1: 750, 2: 750}, {2: 375, 3: 1125}]
+    for (ensemble,) in boosting.boost(sets, 2, [0.1]):
+        assert [tree.splits for tree in ensemble.trees] == [tree.splits for tree in alone.trees]
+        assert [tree.sums[1][0] for tree in ensemble.trees] == [ROWS] * 2
