@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 
 from scoreloom.models import boosting
 from scoreloom.models.classifiers import CrossValidation
@@ -117,3 +117,12 @@ def test_tasks_get_equal_shares_of_few_sets_and_grow_the_same_trees(vectors, mon
     for (ensemble,) in boosting.boost(sets, 2, [0.1]):
         assert [tree.splits for tree in ensemble.trees] == [tree.splits for tree in alone.trees]
         assert [tree.sums[1][0] for tree in ensemble.trees] == [ROWS] * 2
+
+
+def test_trees_are_wrapped_for_python_only_on_request(vectors, monkeypatch):
+    wrapped, wrap = [], DecisionTreeRegressionModel.__init__
+    monkeypatch.setattr(DecisionTreeRegressionModel, "__init__", lambda *given: wrapped.append(wrap(*given)))
+    _, (classifier,) = Boosted.fit_grid([Boosted(1), Boosted(2)], vectors, count_classes(vectors), WIDTH, ONE_HOT)
+    ((regressor,),) = Boosted(1).fit_regressors(vectors, ["amount"], ROWS, WIDTH, ONE_HOT)
+    assert not wrapped
+    assert (len(classifier.trees), len(regressor.trees), len(wrapped)) == (2, 1, 3)
