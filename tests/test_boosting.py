@@ -17,7 +17,7 @@ from scoreloom.models.classifiers import CrossValidation
 from scoreloom.models.learners import PREDICTION, PROBABILITIES, Boosted
 from scoreloom.models.predictors import predict
 from scoreloom.models.preprocessor import VECTOR
-from scoreloom.models.trees import Binning, Packing
+from scoreloom.models.trees import Binning, Packing, Split
 from scoreloom.operators.splits import count_classes
 from scoreloom.runtime import materialize
 from scoreloom.schema import LABEL
@@ -126,3 +126,19 @@ def test_trees_are_wrapped_for_python_only_on_request(vectors, monkeypatch):
     ((regressor,),) = Boosted(1).fit_regressors(vectors, ["amount"], ROWS, WIDTH, ONE_HOT)
     assert not wrapped
     assert (len(classifier.trees), len(regressor.trees), len(wrapped)) == (2, 1, 3)
+
+
+def test_a_large_set_takes_a_byte_for_eight_bits_of_bins():
+    binning = Binning([np.arange(254.0)] * 6, [15, 15])
+    (layout,) = boosting._lay_out([boosting.Examples(None, 10**8, VECTOR, 36, [15, 15], ["amount"])], [binning], 8)
+    assert layout.packing.pack(np.zeros((8, 1), np.uint8)).nbytes == 7
+
+
+@pytest.mark.parametrize("nodes", [[3], [5, 6], [7, 4, 6, 5]])
+def test_rows_are_located_in_just_the_nodes_asked_for(nodes):
+    draw, sizes = np.random.default_rng(7), [255, 5, 9]
+    bins, packing = np.array([draw.integers(size, size=1003) for size in sizes]), Packing(sizes, 8)
+    splits = {1: Split(0, 100, 254, 0, 0.0), 2: Split(1, 2, 2, 0, 0.0), 3: Split(2, 4, 8, 0, 0.0)}
+    leaves = np.where(bins[0] >= 100, 6 + (bins[2] >= 4), 4 + (bins[1] == 2))
+    expected = sum(place * ((leaves == node) | (leaves // 2 == node)) for place, node in enumerate(nodes, start=1))
+    np.testing.assert_array_equal(packing.locate(packing.pack(bins), splits, nodes), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.models.preprocessor import MAX_DENSE_WIDTH, VECTOR, PreprocessorModel
 from scoreloom.operators.categories import Vocabulary
 from scoreloom.operators.scaling import Scaling
+from scoreloom.operators.value_counts import count_related_values, count_values
 from scoreloom.runtime import SEED, materialize, small_table
 from tests.compare import physical_plan
 
@@ -60,3 +61,15 @@ def test_a_saved_encoding_stays_dense(rows, tmp_path):
 def test_rows_are_drawn_before_they_are_encoded(rows):
     plan = physical_plan(encoding(SCALINGS, 30).as_arrays(rows).where(F.rand(SEED) < 0.5))
     assert plan.index("Project") < plan.index("Filter")
+
+
+def test_plain_fields_hold_each_number_and_the_slot_of_each_category(rows):
+    fields = encoding(SCALINGS, 30).as_fields(rows).orderBy("product").collect()
+    assert [tuple(row[VECTOR]) for row in fields] == [(2.0, 8, 31), (0.0, 1, 31), (2.0, 30, 31), (-2.0, -1, -1)]
+
+
+def test_counting_columns_in_groups_gives_the_counts_of_each(rows):
+    repeated, texts = rows.union(rows), ["product", "channel"]
+    grouped, apart = count_related_values(repeated, [["amount"]], [texts]), count_values(repeated, ["amount"], texts)
+    assert grouped.series == apart.series
+    assert sorted(grouped.table.collect(), key=str) == sorted(apart.table.collect(), key=str)

@@ -3,6 +3,7 @@
 import gzip
 import math
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pytest import approx
@@ -155,6 +156,18 @@ def test_requests_are_answered_by_models_trained_on_the_way(spark, made_up_dir):
     assert brute_force.roc_area(requests[LABEL][accepted], answers.probability[accepted]) > 0.7
 
 
+def test_the_regressors_do_not_wait_for_preparation(tables, workspace, monkeypatch):
+    started = Event()
+
+    def prepare(*arguments):
+        raise InterruptedError(started.wait(10))
+
+    monkeypatch.setattr(train, "prepare", prepare)
+    monkeypatch.setattr(train, "train_loans", lambda *arguments: started.set())
+    with pytest.raises(InterruptedError, match="True"):
+        train.train_all(tables.ledger(), workspace, SHORT)
+
+
 def test_training_on_no_transactions_gives_models_without_figures(spark, empty_dir):
     figures = training.train_all_job(spark, empty_dir).select("model", "train_rows", "test_rows", "roc_auc", "r2")
     assert tuples(figures) == [(name, 0, 0, None, None) for name in ("boosted", *PREDICTED, "logistic")]
