@@ -78,3 +78,11 @@ def test_constants_bare_roots_and_deep_trees_are_predicted_too(encoding, rows):
     models = {output: fitted(learner, encoding, rows) for output, learner in learners.items()}
     models["fixed"] = PipelineModel([encoding, *constant(2.0)])
     assert_equals_spark_ml(predict_each(models, rows), models)
+
+
+def test_a_reloaded_store_predicts_with_all_its_models_in_one_step(models, rows, workspace):
+    for name, model in zip(("boosted", "loan_amount", "loan_duration"), models.values(), strict=True):
+        workspace.models.save(name, model)
+    scored = workspace.models.predictors().predict(rows)
+    assert_one_batch_step(scored)
+    assert_equals_spark_ml(scored, models)
