@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from scoreloom.models.classifiers import train_classifier
 from scoreloom.models.derivation import split_derivation
 from scoreloom.models.learners import Logistic
-from scoreloom.models.predictors import predict
+from scoreloom.models.predictors import predict_each
 from scoreloom.models.regressors import PREDICTED
 from scoreloom.operators.columns import ensure_columns
 from scoreloom.operators.features import clean_transactions, customer_features, customer_history, labelled_customers
@@ -79,13 +79,13 @@ def predict_loans(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
     Features are derived once, unless the two regressors were saved for different column names.
     """
-    derived_with = None
+    derived_with, waiting = None, {}
     for target, output in PREDICTED.items():
         deriving, model = split_derivation(workspace.models.load(target))
         if derived_with != (names := [stage.explainParams() for stage in deriving.stages]):
-            raw, derived_with = deriving.transform(raw), names
-        raw = predict(model, raw, output)
-    return raw
+            raw, derived_with, waiting = deriving.transform(predict_each(waiting, raw)), names, {}
+        waiting[output] = model
+    return predict_each(waiting, raw)
 
 
 def score_portfolio(raw: DataFrame, scorecard: Scorecard, workspace: Workspace) -> DataFrame:

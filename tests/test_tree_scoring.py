@@ -6,12 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
+from scoreloom.models.derivation import deriving_stages
 from scoreloom.models.learners import PREDICTION, PROBABILITIES, constant
 from scoreloom.models.predictors import predict, predict_each
 from scoreloom.models.preprocessor import VECTOR, PreprocessorModel
 from scoreloom.operators.categories import Vocabulary
 from scoreloom.operators.scaling import Scaling
+from scoreloom.plans.score import predict_loans
 from scoreloom.runtime import materialize, small_table
+from scoreloom.schema import RawColumns
 from tests.compare import physical_plan, to_frame
 
 SCHEMA = "amount double, product string, channel string, offer double, days double, label int"
@@ -86,3 +89,13 @@ def test_a_reloaded_store_predicts_with_all_its_models_in_one_step(models, rows,
     scored = workspace.models.predictors().predict(rows)
     assert_one_batch_step(scored)
     assert_equals_spark_ml(scored, models)
+
+
+def test_raw_rows_get_both_loan_predictions_in_one_step(models, rows, workspace):
+    deriving = deriving_stages(RawColumns(time="paid_at", customer="channel", amount="amount"))
+    for target, output in (("loan_amount", "raw_amount"), ("loan_duration", "raw_duration")):
+        workspace.models.save(target, PipelineModel([*deriving, *models[output].stages]))
+    scored = predict_loans(rows.selectExpr("*", "'2024-05-01T10:00:00Z' AS paid_at"), workspace)
+    expected = {"predicted_amount": models["raw_amount"], "predicted_duration": models["raw_duration"]}
+    assert_one_batch_step(scored)
+    assert_equals_spark_ml(scored, expected)
