@@ -136,6 +136,15 @@ def test_loan_models_log_the_errors_of_their_test_rows(spark, made_up_dir, works
         assert logged[target, "r2"] == approx(brute_force.r_squared(sides["test"][target], sides["test"][predicted]))
 
 
+def test_training_loan_models_predicts_only_the_test_rows_until_all_are_read(tables, workspace, monkeypatch):
+    stored, store = [], train.materialize
+    monkeypatch.setattr(train, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    loans = train.train_loans(tables.ledger(), workspace, SHORT)
+    sizes = {side: loans.figures["loan_amount"][f"{side}_rows"] for side in ("train", "test")}
+    assert [table.count() for table in stored] == [sizes["test"]]
+    assert to_frame(loans.predictions).dropna().side.value_counts().to_dict() == sizes
+
+
 def test_loan_models_predict_for_customers_they_never_saw(spark, made_up_dir):
     customers = to_frame(training.loan_models_by_customer(spark, made_up_dir, SHORT)).set_index(CUSTOMER)
     expected = sql_frame(features_sql.LOAN_TRAINING_SET, made_up_dir).groupby(CUSTOMER).size()
